@@ -18,6 +18,11 @@ def _c(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def try_cast(c: Column | str, dtype: str) -> Column:
+    """Cast that gives NULL instead of failing on values that do not convert."""
+    return _c(c).try_cast(dtype)
+
+
 def strip_ws(c: Column | str) -> Column:
     """Remove outer whitespace (spaces, tabs, newlines), unlike ``trim``."""
     return F.btrim(_c(c), F.lit(WHITESPACE))
@@ -56,7 +61,7 @@ def id_to_text(c: Column | str, pad: int | None = None) -> Column:
     is opt-in and never truncates a longer value.
     """
     as_text = F.nullif(strip_ws(_c(c).cast("string")), F.lit(""))
-    digits = F.try_cast(F.try_cast(as_text, "decimal(38,10)"), "bigint").cast("string")
+    digits = try_cast(try_cast(as_text, "decimal(38,10)"), "bigint").cast("string")
     if pad:
         digits = F.when(F.length(digits) >= pad, digits).otherwise(F.lpad(digits, pad, "0"))
     return digits
@@ -90,9 +95,9 @@ def iso_date(c: Column | str) -> Column:
 def to_measure(c: Column | str, kind: str) -> Column:
     """Days to a truncated integer, money to an exact decimal; NULL kept."""
     if kind == "days":
-        return F.try_cast(F.try_cast(_c(c).cast("string"), "decimal(38,10)"), "bigint")
+        return try_cast(try_cast(_c(c).cast("string"), "decimal(38,10)"), "bigint")
     if kind == "money":
-        return F.try_cast(_c(c), "decimal(18,2)")
+        return try_cast(_c(c), "decimal(18,2)")
     raise ValueError(f"unknown measure kind {kind!r}")
 
 
@@ -251,7 +256,7 @@ def sparse_json(*cols: Column | str) -> Column:
 
 def as_int_text(c: Column | str) -> Column:
     """Code text read as an integer ('04' and '4' agree); non-numeric gives NULL."""
-    return F.try_cast(F.trim(_c(c)), "bigint")
+    return try_cast(F.trim(_c(c)), "bigint")
 
 
 def is_digits(c: Column | str) -> Column:
