@@ -134,9 +134,9 @@ def clear_fields(target: DataFrame, where: Column, cols: Sequence[str], key: str
     """Set ``cols`` to NULL on managed rows where ``where`` holds."""
     hit = F.col(key).isNotNull() & F.coalesce(where, F.lit(False))
     types = dict(target.dtypes)
-    out = target.withColumns({c: F.when(hit, F.lit(None).cast(types[c])).otherwise(F.col(c)) for c in cols})
-    if flag:
-        out = out.withColumn(flag, hit)
+    tagged = target.withColumn("__hit", hit)
+    out = tagged.withColumns({c: F.when(F.col("__hit"), F.lit(None).cast(types[c])).otherwise(F.col(c)) for c in cols})
+    out = out.withColumnRenamed("__hit", flag) if flag else out.drop("__hit")
     return Mutation(out)
 
 

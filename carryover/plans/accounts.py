@@ -160,9 +160,11 @@ class BlockedLoad(RuntimeError):
 
 
 def run_account_load(spark: SparkSession, base: str, target_root: str, rejects_path: str,
-                     cutoff: int = CUTOFF, batch_size: int = 500) -> LoadResult:
+                     cutoff: int = CUTOFF, batch_size: int = 500, allow_critical: bool = False) -> LoadResult:
     """Validate, upsert into the account table, write rejects and reconcile.
 
+    Any CRITICAL validation issue stops the load before anything is written,
+    unless ``allow_critical`` is set by an operator who accepts those rows.
     The new target version is written beside the current one; the current
     version is read, never overwritten.
     """
@@ -171,7 +173,7 @@ def run_account_load(spark: SparkSession, base: str, target_root: str, rejects_p
     src = Sources(spark, base)
     cand = account_candidates(src, cutoff)
     issues = validate_account_rows(map_accounts(cand, owners=F.col("owner_perform_tradework")))
-    if val.is_blocking(issues):
+    if not allow_critical and val.is_blocking(issues):
         raise BlockedLoad("validation found critical issues; the load is stopped")
     rows = map_accounts(cand)
     table = TableVersions(spark, target_root)
