@@ -7,9 +7,9 @@ The score of a (column, field) pair is a weighted sum of four parts:
 * pattern - bonus from value patterns whose cue appears in the field name,
 * synonym - 1 when a word of one name has a synonym in the other name.
 
-Every part is a native column expression: the name similarity computes a
-longest common subsequence with nested ``aggregate`` over the characters,
-so no Python runs per pair. Pattern shares come from one scan of each
+Every part is a native column expression except the longest common
+subsequence inside the name similarity, which is a small vectorised pandas
+UDF (bit-parallel, Arrow batches). Pattern shares come from one scan of each
 source table over all of its values.
 """
 
@@ -17,6 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -114,25 +115,29 @@ def target_bucket(ftype: Column) -> Column:
             .otherwise("other"))
 
 
-def lcs_length(a: Column, b: Column) -> Column:
-    """Length of the longest common character subsequence of two strings.
+def lcs_bits(a: str, b: str) -> int:
+    """Length of the longest common character subsequence (bit-parallel).
 
-    Dynamic programming row by row: the outer ``aggregate`` walks the
-    characters of ``a`` and the inner one builds the next row over ``b``.
+    One bit per character of ``a``; each character of ``b`` updates the row
+    with a few integer operations, so the cost is O(len(b)) big-integer steps.
     """
-    lb = F.length(b)
-    chars = F.filter(F.split(a, ""), lambda ch: ch != "")
+    if not a or not b:
+        return 0
+    masks: dict[str, int] = {}
+    for i, ch in enumerate(a):
+        masks[ch] = masks.get(ch, 0) | (1 << i)
+    full = (1 << len(a)) - 1
+    row = full
+    for ch in b:
+        u = row & masks.get(ch, 0)
+        row = ((row + u) | (row - u)) & full
+    return len(a) - bin(row).count("1")
 
-    def next_row(prev, ca):
-        def cell(cur, j):
-            hit = ca == F.substring(b, j, 1)
-            val = F.when(hit, F.get(prev, j - 1) + 1).otherwise(F.greatest(F.get(prev, j), F.get(cur, j - 1)))
-            return F.concat(cur, F.array(val))
-        return F.aggregate(F.sequence(F.lit(1), lb), F.array(F.lit(0)), cell)
 
-    init = F.array_repeat(F.lit(0), lb + 1)
-    result = F.aggregate(chars, init, next_row)
-    return F.when((F.length(a) == 0) | (lb == 0), F.lit(0)).otherwise(F.get(result, lb))
+@F.pandas_udf(T.IntegerType())
+def lcs_length(a: pd.Series, b: pd.Series) -> pd.Series:
+    """Vectorised LCS length of two string columns (NULL counts as empty)."""
+    return pd.Series([lcs_bits(x or "", y or "") for x, y in zip(a, b)], dtype="int32")
 
 
 def ratio(a: Column, b: Column) -> Column:
@@ -162,6 +167,43 @@ def token_set_ratio(a: Column, b: Column) -> Column:
             .otherwise(best))
 
 
+def add_name_score(df: DataFrame, a: str, b: str, out: str = "name") -> DataFrame:
+    """Add the token-set similarity of columns ``a`` and ``b`` as ``out``.
+
+    Same result as :func:`token_set_ratio`, computed in stages so that every
+    string and every LCS is evaluated once per row.
+    """
+    def tokens(x):
+        return F.array_distinct(F.filter(F.split(F.lower(F.col(x)), r"\s+"), lambda t: t != ""))
+    staged = df.withColumns({"__ta": tokens(a), "__tb": tokens(b)})
+    staged = staged.withColumns({
+        "__i": F.array_sort(F.array_intersect("__ta", "__tb")),
+        "__da": F.array_sort(F.array_except("__ta", "__tb")),
+        "__db": F.array_sort(F.array_except("__tb", "__ta")),
+    })
+    has_i = F.size("__i") > 0
+    si, sa, sb = F.array_join("__i", " "), F.array_join("__da", " "), F.array_join("__db", " ")
+    staged = staged.withColumns({
+        "__si": si, "__sa": sa, "__sb": sb,
+        "__fa": F.when(has_i & (F.size("__da") > 0), F.concat_ws(" ", si, sa)).when(has_i, si).otherwise(sa),
+        "__fb": F.when(has_i & (F.size("__db") > 0), F.concat_ws(" ", si, sb)).when(has_i, si).otherwise(sb),
+        "__empty": (F.size("__ta") == 0) | (F.size("__tb") == 0),
+        "__subset": has_i & ((F.size("__da") == 0) | (F.size("__db") == 0)),
+        "__has_i": has_i,
+    })
+    staged = staged.withColumns({
+        "__r1": ratio(F.col("__sa"), F.col("__sb")),
+        "__r2": F.when(F.col("__has_i"), ratio(F.col("__si"), F.col("__fa"))),
+        "__r3": F.when(F.col("__has_i"), ratio(F.col("__si"), F.col("__fb"))),
+        "__r4": F.when(F.col("__has_i"), ratio(F.col("__fa"), F.col("__fb"))),
+    })
+    score = (F.when(F.col("__empty"), F.lit(0.0)).when(F.col("__subset"), F.lit(1.0))
+             .otherwise(F.greatest("__r1", "__r2", "__r3", "__r4")))
+    helpers = ["__ta", "__tb", "__i", "__da", "__db", "__si", "__sa", "__sb", "__fa", "__fb", "__empty",
+               "__subset", "__has_i", "__r1", "__r2", "__r3", "__r4"]
+    return staged.withColumn(out, score).drop(*helpers)
+
+
 def synonym_bonus(column: Column, field: Column) -> Column:
     """1 when a head word on one side has a synonym among the words of the other side."""
     cw = F.split(F.lower(column), "_")
@@ -204,12 +246,11 @@ def score_pairs(columns: DataFrame, shares: DataFrame, fields: DataFrame, weight
     """
     w = weights or WEIGHTS
     cols = columns.join(shares.drop("values"), ["table_name", "column_name"], "left")
-    pairs = cols.crossJoin(F.broadcast(fields))
-    name = token_set_ratio(F.col("column_name"), F.col("field"))
+    pairs = add_name_score(cols.crossJoin(F.broadcast(fields)), "column_name", "field", "name")
     typ = F.when(source_bucket(F.col("data_type")) == target_bucket(F.col("field_type")), 1.0).otherwise(0.0)
     pat = pattern_bonus({p: F.col(p) for p in PATTERNS}, F.col("field"), F.col("field_type"))
     syn = synonym_bonus(F.col("column_name"), F.col("field"))
-    scored = pairs.select("table_name", "column_name", "field", name.alias("name"), typ.alias("type"),
+    scored = pairs.select("table_name", "column_name", "field", "name", typ.alias("type"),
                           pat.alias("pattern"), syn.alias("synonym"))
     total = (w["name"] * F.col("name") + w["type"] * F.col("type") + w["pattern"] * F.col("pattern")
              + w["synonym"] * F.col("synonym"))

@@ -82,8 +82,7 @@ def type_score(spark: SparkSession, base: str, fields: DataFrame, tables=MAPPED_
 def name_score(spark: SparkSession, base: str, fields: DataFrame, tables=MAPPED_TABLES) -> DataFrame:
     """Token-set similarity of each source column name with each target field name."""
     pairs = pair_catalog(spark, base, fields, tables)
-    return pairs.select("table_name", "column_name", "field",
-                        m.token_set_ratio(F.col("column_name"), F.col("field")).alias("score"))
+    return m.add_name_score(pairs, "column_name", "field", "score").select("table_name", "column_name", "field", "score")
 
 
 def pattern_bonus(spark: SparkSession, base: str, fields: DataFrame, tables=MAPPED_TABLES) -> DataFrame:

@@ -471,11 +471,29 @@ def register_key_overlap(spark: SparkSession, base: str) -> DataFrame:
     return j.select("abn", side.alias("side"))
 
 
-def approx_workers_per_employer(spark: SparkSession, base: str, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct workers per employer (HyperLogLog++, relative error ``rsd``)."""
+def sketch_key(field) -> "Column":
+    """Column in a type the HLL sketch accepts (text, integers); others as text."""
+    from pyspark.sql import types as T
+    c = prof.q(field.name)
+    if isinstance(field.dataType, (T.StringType, T.LongType, T.IntegerType)):
+        return c
+    return c.cast("string")
+
+
+def approx_distinct(col, lg_k: int = 14):
+    """Mergeable HyperLogLog estimate (relative standard error about 1.04 / sqrt(2^lg_k))."""
+    return F.hll_sketch_estimate(F.hll_sketch_agg(col, lg_k)).cast("double")
+
+
+def approx_workers_per_employer(spark: SparkSession, base: str, lg_k: int = 14) -> DataFrame:
+    """Approximate distinct workers per employer from one HyperLogLog sketch per employer.
+
+    Sketches are built map-side and merged, so an employer with a large share
+    of spells costs one small sketch per task, not a shuffle of its workers.
+    """
     ep = Sources(spark, base).employment_period
     return (ep.where(F.col("employer_id").isNotNull()).groupBy("employer_id")
-            .agg(F.approx_count_distinct("worker_id", rsd).cast("double").alias("workers_estimate")))
+            .agg(approx_distinct(F.col("worker_id"), lg_k).alias("workers_estimate")))
 
 
 def approx_wage_quantiles(spark: SparkSession, base: str, qs=(0.5, 0.9, 0.99), accuracy: int = 10_000) -> DataFrame:
@@ -502,15 +520,16 @@ def approx_busy_officers(spark: SparkSession, base: str, share: float = 0.01) ->
             .select("officer_code", F.col("rows").cast("double").alias("rows_estimate")))
 
 
-def approx_distinct_profile(spark: SparkSession, base: str, tables=("service", "wsr", "worker"), rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct non-NULL values of every column of the largest tables."""
+def approx_distinct_profile(spark: SparkSession, base: str, tables=("service", "wsr", "worker"), lg_k: int = 14) -> DataFrame:
+    """Approximate distinct non-NULL values of every column of the largest tables (one scan per table)."""
     src = Sources(spark, base)
     parts = []
     for t in tables:
         df = src[t]
-        wide = df.agg(*[F.approx_count_distinct(prof.q(c), rsd).alias(f"__d{i}") for i, c in enumerate(df.columns)])
-        structs = [F.struct(F.lit(t).alias("table_name"), F.lit(c).alias("column_name"),
-                            F.col(f"__d{i}").cast("double").alias("distinct_estimate")) for i, c in enumerate(df.columns)]
+        fields = df.schema.fields
+        wide = df.agg(*[approx_distinct(sketch_key(f), lg_k).alias(f"__d{i}") for i, f in enumerate(fields)])
+        structs = [F.struct(F.lit(t).alias("table_name"), F.lit(f.name).alias("column_name"),
+                            F.col(f"__d{i}").alias("distinct_estimate")) for i, f in enumerate(fields)]
         parts.append(wide.select(F.inline(F.array(*structs))))
     return union_all(parts)
 

@@ -48,6 +48,9 @@ def test_lcs_and_token_set_ratio(spark):
     for r in got:
         assert r["l"] == lcs(r["a"], r["b"]), (r["a"], r["b"])
         assert abs(r["s"] - token_set(r["a"], r["b"])) < 1e-9, (r["a"], r["b"])
+    staged = M.add_name_score(df, "a", "b", "s").collect()
+    for r in staged:
+        assert abs(r["s"] - token_set(r["a"], r["b"])) < 1e-9, (r["a"], r["b"])
 
 
 def test_synonym_bonus(spark):
