@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.window import Window
 
 from carryover.functions.columns import composite_key, id_to_text, period_month, percent
 from carryover.operators.delivery import pack_requests as pack_parents
@@ -143,7 +144,7 @@ def validate_returns(spark: SparkSession, base: str, cutoff: int = CUTOFF) -> Da
     over = over.crossJoin(wide.select("__rows")).select(
         F.lit("overflow").alias("metric"), F.col("column_name").alias("column"), F.col("over").alias("value"),
         percent(F.col("over"), F.col("__rows")).alias("percent"),
-        F.format_string("%.2f", F.col("max_value")).alias("detail"))
+        F.col("max_value").cast("decimal(38,2)").cast("string").alias("detail"))
     return union_all([pop, rep, over])
 
 
@@ -208,32 +209,39 @@ def pack_requests(spark: SparkSession, base: str, cutoff: int = CUTOFF, max_ops:
 def family_operations(packed: DataFrame, parents: DataFrame, children: DataFrame) -> DataFrame:
     """One row per operation: the parent upsert first, then its children by service_id.
 
-    ``packed`` has wsr_id, request (NULL when rejected); ``parents`` has
-    wsr_id; ``children`` has the child lines. op_index is the position in the
-    request, counted over the parents of the request in wsr_id order.
+    ``packed`` has wsr_id and request (NULL when the family is rejected);
+    ``parents`` has wsr_id; ``children`` has the child lines. op_index is the
+    position in the request, counted over the request's parents in wsr_id
+    order. Positions are computed only inside packed requests (at most 25
+    operations each); rows of rejected families get no position, so no
+    window ever spans an oversize family or all rejected rows.
     """
     par = packed.join(parents.select("wsr_id"), "wsr_id", "inner")
     kids = children.select("wsr_id", "service_id", "worker", "days_worked", "wages", "period_end").dropDuplicates()
     nk = kids.groupBy(F.col("wsr_id").alias("__w")).agg(F.count(F.lit(1)).alias("__n"))
     par = par.join(nk, par["wsr_id"] == nk["__w"], "left").withColumn("__n", F.coalesce(F.col("__n"), F.lit(0)))
-    from pyspark.sql.window import Window
+    packed_par = par.where(F.col("request").isNotNull())
     before = Window.partitionBy("request").orderBy("wsr_id").rowsBetween(Window.unboundedPreceding, -1)
-    par = par.withColumn("__start", F.coalesce(F.sum(F.col("__n") + 1).over(before), F.lit(0)).cast("int"))
-    parent_ops = par.select(
-        "request", F.col("__start").alias("op_index"), F.lit("parent").alias("kind"),
-        id_to_text("wsr_id").alias("external_id"), F.lit(None).cast("string").alias("parent_external_id"),
-        F.lit(None).cast("string").alias("worker_external_id"), F.lit(None).cast("bigint").alias("days_worked"),
-        F.lit(None).cast("decimal(18,2)").alias("wages"), F.lit(None).cast("int").alias("service_period"),
-        F.col("request").isNull().alias("rejected"))
-    kw = Window.partitionBy("wsr_id").orderBy("service_id")
-    child = (kids.withColumn("__pos", F.row_number().over(kw))
-             .join(par.select(F.col("wsr_id").alias("__pw"), "request", "__start"), F.col("wsr_id") == F.col("__pw")))
-    child_ops = child.select(
-        "request", (F.col("__start") + F.col("__pos")).cast("int").alias("op_index"), F.lit("child").alias("kind"),
-        composite_key("wsr_id", "service_id").alias("external_id"), id_to_text("wsr_id").alias("parent_external_id"),
-        id_to_text("worker").alias("worker_external_id"), "days_worked",
-        F.col("wages").cast("decimal(18,2)").alias("wages"), F.col("period_end").alias("service_period"),
-        F.col("request").isNull().alias("rejected"))
+    starts = packed_par.withColumn("__start", F.coalesce(F.sum(F.col("__n") + 1).over(before), F.lit(0)).cast("int"))
+    par = starts.unionByName(par.where(F.col("request").isNull()).withColumn("__start", F.lit(None).cast("int")))
+
+    def ops(df, kind, op_index, external_id, parent_id, worker_id, days, wages, period):
+        return df.select(
+            "request", op_index.cast("int").alias("op_index"), F.lit(kind).alias("kind"),
+            external_id.alias("external_id"), parent_id.cast("string").alias("parent_external_id"),
+            worker_id.cast("string").alias("worker_external_id"), days.cast("bigint").alias("days_worked"),
+            wages.cast("decimal(18,2)").alias("wages"), period.cast("int").alias("service_period"),
+            F.col("request").isNull().alias("rejected"))
+    parent_ops = ops(par, "parent", F.col("__start"), id_to_text("wsr_id"), F.lit(None), F.lit(None), F.lit(None),
+                     F.lit(None), F.lit(None))
+    placed = kids.join(par.select(F.col("wsr_id").alias("__pw"), "request", "__start"), F.col("wsr_id") == F.col("__pw"))
+    in_request = placed.where(F.col("request").isNotNull()).withColumn(
+        "__pos", F.row_number().over(Window.partitionBy("wsr_id").orderBy("service_id")))
+    rejected = placed.where(F.col("request").isNull()).withColumn("__pos", F.lit(None).cast("int"))
+    child = in_request.unionByName(rejected)
+    child_ops = ops(child, "child", F.col("__start") + F.col("__pos"), composite_key("wsr_id", "service_id"),
+                    id_to_text("wsr_id"), id_to_text("worker"), F.col("days_worked"), F.col("wages"),
+                    F.col("period_end"))
     return parent_ops.unionByName(child_ops)
 
 
