@@ -71,28 +71,39 @@ def size_bands(sizes: DataFrame, size_col: str, edges: Sequence[tuple[str, int,
     return expr
 
 
-def exact_median(df: DataFrame, groups: Sequence[str], value: str) -> DataFrame:
-    """Exact median per group without holding a group's values in memory.
-
-    Values are first counted per (group, value) - a distributed, partially
-    aggregated step - then a running count over the distinct values of each
-    group finds the middle position(s). The window sort is external, so a
-    large group spills instead of failing.
+def exact_median(df: DataFrame, groups: Sequence[str], value: str, accuracy: int = 10_000) -> DataFrame:
+    """Exact median per group; no task ever sorts a whole group.
+
+    1. Per group: the row count and two approximate quantiles that bracket
+       the middle (``percentile_approx`` keeps its rank error under
+       n / accuracy, so the bracket 0.5 -+ 2/accuracy always holds it).
+    2. Exact count of values below the bracket (a plain aggregate).
+    3. Only the values inside the bracket - about 4/accuracy of the group -
+       are counted per value and ranked with a running count, which locates
+       the middle position(s) exactly. Even counts average the two middle
+       values.
     """
-    vc = df.where(F.col(value).isNotNull()).groupBy(*groups, value).agg(F.count(F.lit(1)).alias("__c"))
-    w = Window.partitionBy(*groups).orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    wn = Window.partitionBy(*groups)
-    ranked = (vc.withColumn("__hi", F.sum("__c").over(w))
-              .withColumn("__n", F.sum("__c").over(wn))
-              .withColumn("__lo", F.col("__hi") - F.col("__c") + 1))
-    lo_pos = F.floor((F.col("__n") + 1) / 2)
-    hi_pos = F.floor(F.col("__n") / 2) + 1
-    hit_lo = (F.col("__lo") <= lo_pos) & (lo_pos <= F.col("__hi"))
-    hit_hi = (F.col("__lo") <= hi_pos) & (hi_pos <= F.col("__hi"))
-    return (ranked.where(hit_lo | hit_hi)
-            .groupBy(*groups)
-            .agg(F.avg(F.when(hit_lo, F.col(value).cast("double"))).alias("__a"),
-                 F.avg(F.when(hit_hi, F.col(value).cast("double"))).alias("__b"))
+    eps = 2.0 / accuracy
+    v = F.col(value).cast("double")
+    present = df.where(F.col(value).isNotNull()).select(*groups, v.alias("__v"))
+    bounds = present.groupBy(*groups).agg(
+        F.count(F.lit(1)).alias("__n"),
+        F.percentile_approx("__v", [max(0.0, 0.5 - eps), min(1.0, 0.5 + eps)], accuracy).alias("__b"))
+    bounds = bounds.select(*groups, "__n", F.get("__b", 0).alias("__lo"), F.get("__b", 1).alias("__hi"))
+    tagged = present.join(bounds, list(groups))
+    below = tagged.groupBy(*groups).agg(F.count_if(F.col("__v") < F.col("__lo")).alias("__below"))
+    inside = (tagged.where((F.col("__v") >= F.col("__lo")) & (F.col("__v") <= F.col("__hi")))
+              .groupBy(*groups, "__v").agg(F.count(F.lit(1)).alias("__c")))
+    w = Window.partitionBy(*groups).orderBy("__v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = (inside.join(below, list(groups)).join(bounds.select(*groups, "__n"), list(groups))
+              .withColumn("__hi_pos", F.col("__below") + F.sum("__c").over(w))
+              .withColumn("__lo_pos", F.col("__hi_pos") - F.col("__c") + 1))
+    k1 = F.floor((F.col("__n") + 1) / 2)
+    k2 = F.floor(F.col("__n") / 2) + 1
+    hit1 = (F.col("__lo_pos") <= k1) & (k1 <= F.col("__hi_pos"))
+    hit2 = (F.col("__lo_pos") <= k2) & (k2 <= F.col("__hi_pos"))
+    return (ranked.where(hit1 | hit2).groupBy(*groups)
+            .agg(F.max(F.when(hit1, F.col("__v"))).alias("__a"), F.max(F.when(hit2, F.col("__v"))).alias("__b"))
             .select(*groups, ((F.col("__a") + F.col("__b")) / 2).alias("median")))
 
 

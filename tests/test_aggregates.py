@@ -15,6 +15,8 @@ def test_exact_median_matches_statistics(spark):
     data += [(9, None)]
     df = spark.createDataFrame(data, "g int, v double").repartition(3)
     got = {r["g"]: r["median"] for r in A.exact_median(df, ["g"], "v").collect()}
+    coarse = {r["g"]: r["median"] for r in A.exact_median(df, ["g"], "v", accuracy=20).collect()}
+    assert coarse == got
     want = {}
     for g in {d[0] for d in data}:
         vals = [v for k, v in data if k == g and v is not None]
@@ -27,3 +29,11 @@ def test_count_keys(spark):
     df = spark.createDataFrame([(1,), (1,), (2,), (None,), (None,)], "k bigint")
     r = A.count_keys(df, "k").first()
     assert (r["rows"], r["distinct_keys"], r["repeated_keys"]) == (5, 2, 1)
+
+
+def test_exact_median_large_group_with_ties(spark):
+    rnd = random.Random(4)
+    vals = [float(rnd.randint(0, 50)) for _ in range(20001)] + [float(rnd.random()) for _ in range(5000)]
+    df = spark.createDataFrame([(1, v) for v in vals], "g int, v double").repartition(8)
+    got = A.exact_median(df, ["g"], "v", accuracy=100).first()["median"]
+    assert got == statistics.median(vals)
