@@ -18,6 +18,7 @@ from carryover.operators import validate as val
 from carryover.operators.joins import code_values, decode, join_roles, resolve_code_set, top_per_key
 from carryover.operators.target import derive_relations as relations_of
 from carryover.plans.cohort import CUTOFF, active_headcount
+from carryover.session import cut_lineage
 from carryover.sources.tables import Sources
 
 # Code sets of the decoded contact fields.
@@ -229,7 +230,7 @@ def reconcile_contacts_report(source: DataFrame, target: DataFrame, relations: D
 def reconcile_contacts(spark: SparkSession, base: str, cutoff: int = CUTOFF) -> DataFrame:
     """Reconcile the contact load upserted into an empty target."""
     from carryover.operators.target import upsert
-    contacts = build_contacts(Sources(spark, base), cutoff)
+    contacts = cut_lineage(build_contacts(Sources(spark, base), cutoff))
     empty = spark.createDataFrame([], contacts.schema)
     target = upsert(empty, contacts, "external_id").state
     relations = relations_of(target, "account_external_id", "external_id")

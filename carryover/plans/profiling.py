@@ -19,6 +19,7 @@ from carryover.operators import aggregates as agg
 from carryover.operators import profile as prof
 from carryover.operators.joins import code_values, orphan_keys
 from carryover.operators.validate import check_overflow
+from carryover.session import cut_lineage
 from carryover.sources.tables import KEYS, SCHEMAS, SOURCE_TABLES, Sources, union_all
 
 PHONE_COLUMNS = ["telephone1_no", "telephone2_no", "mobile_phone_no"]
@@ -158,6 +159,7 @@ def wage_summary(spark: SparkSession, base: str) -> DataFrame:
     long = svc.select(period_year("period_end").alias("year"), F.inline(F.array(
         F.struct(F.lit("wages").alias("measure"), F.col("wages").cast("double").alias("v")),
         F.struct(F.lit("days_worked").alias("measure"), F.col("days_worked").cast("double").alias("v")))))
+    long = cut_lineage(long)
     stats = long.groupBy("year", "measure").agg(
         F.count("v").alias("values"), F.min("v").alias("min"), F.max("v").alias("max"),
         F.avg("v").alias("mean"), F.stddev_samp("v").alias("stddev"))

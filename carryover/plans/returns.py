@@ -18,6 +18,7 @@ from carryover.operators.delivery import pack_requests as pack_parents
 from carryover.operators.joins import top_per_key
 from carryover.operators.validate import check_overflow, split_invalid
 from carryover.plans.cohort import CREDITS_ACCOUNT, CUTOFF
+from carryover.session import cut_lineage
 from carryover.sources.tables import Sources, union_all
 
 # Largest value of the target's currency fields.
@@ -259,6 +260,7 @@ def load_return_families(spark: SparkSession, base: str, cutoff: int = CUTOFF, m
     """Returns and their service lines as parent-child requests linked by external id."""
     src = Sources(spark, base)
     parents, children = family_inputs(src, cutoff)
+    children = cut_lineage(children)
     packed = pack_parents(family_costs(parents, children, children), "wsr_id", "cost", max_ops, max_parents)
     return family_operations(packed, parents, children)
 

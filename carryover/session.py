@@ -66,3 +66,21 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run of one job under the shared folder."""
     base = shared_dir(spark).rstrip("/")
     return f"{base}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def cut_lineage(df):
+    """Materialise ``df`` in the shared checkpoint folder when the cluster names one.
+
+    Used where an expensive intermediate (an aggregate over the largest
+    table) is read by several later passes: it is computed once, written
+    reliably, and survives the loss of the executors that produced it.
+    Without a checkpoint folder the frame is returned unchanged and is
+    recomputed by each pass.
+    """
+    sc = df.sparkSession.sparkContext
+    if sc.getCheckpointDir() is None:
+        conf_dir = df.sparkSession.conf.get("spark.checkpoint.dir", None)
+        if not conf_dir:
+            return df
+        sc.setCheckpointDir(conf_dir)
+    return df.checkpoint(eager=True)
