@@ -73,7 +73,7 @@ def check_status(kind: str, expected: Column, actual: Column) -> Column:
     """Status rules of the acceptance checks.
 
     exact: equal PASS, more WARN, fewer FAIL; min: actual >= expected PASS,
-    else FAIL; zero: actual = 0 PASS else FAIL.
+    else FAIL.
     """
     if kind == "exact":
         return F.when(actual == expected, "PASS").when(actual > expected, "WARN").otherwise("FAIL")
@@ -94,3 +94,8 @@ def top_ranked(df: DataFrame, order: Sequence[Column], n: int, rank: str = "rank
     """The first ``n`` rows under ``order`` with their rank (a per-partition top-n, then a final one)."""
     w = Window.orderBy(*order)
     return df.orderBy(*order).limit(n).withColumn(rank, F.row_number().over(w).cast("int"))
+
+
+def link_outcomes(links: DataFrame, outcome: str = "outcome") -> DataFrame:
+    """Links set, skipped as unchanged, stale and missing, counted by outcome."""
+    return links.groupBy(outcome).agg(F.count(F.lit(1)).alias("rows"))

@@ -149,3 +149,19 @@ def split_invalid(df: DataFrame, rules: Sequence[tuple[str, Column]], reason: st
 
 def stripped_length(col: str) -> Column:
     return F.length(strip_ws(col))
+
+
+def check_contract(fields: DataFrame, expected: DataFrame, key_field: str) -> DataFrame:
+    """Expected target fields against a field catalog, and the upsert key's flag.
+
+    ``fields``: field, external_id (boolean), as from the flattened object
+    descriptions. ``expected``: field. One row per expected field: present,
+    and for the key field whether it is flagged as an external id; ``ok``
+    is false for a missing field or an unflagged key.
+    """
+    cat = fields.select(F.col("field").alias("__f"), F.coalesce(F.col("external_id"), F.lit(False)).alias("__x"))
+    j = expected.select("field").distinct().join(cat, F.col("field") == F.col("__f"), "left")
+    is_key = F.col("field") == key_field
+    return j.select("field", F.col("__f").isNotNull().alias("present"),
+                    F.when(is_key, F.coalesce(F.col("__x"), F.lit(False))).alias("key_is_external_id"),
+                    (F.col("__f").isNotNull() & (~is_key | F.coalesce(F.col("__x"), F.lit(False)))).alias("ok"))

@@ -328,3 +328,41 @@ def validate_contacts(spark: SparkSession, base: str) -> DataFrame:
                val.Unique("email_address", val.WARNING, F.lower(strip_ws("email_address")))]
     return val.validate(w, rules, uniques).drop("longest")
 
+
+
+# ---------------------------------------------------------------- the load
+
+
+class KeyNotExternal(RuntimeError):
+    """Raised when the target's key field is missing or not an external id."""
+
+
+def run_contact_load(spark: SparkSession, base: str, target_root: str, rejects_path: str,
+                     target_fields: DataFrame, key_field: str = "external_id", cutoff: int = CUTOFF,
+                     batch_size: int = 500) -> DataFrame:
+    """Check the key field, upsert contacts in batches, derive relations, write rejects, reconcile.
+
+    ``target_fields`` is the target's field catalog (field, external_id).
+    Account links that do not resolve stay NULL. Returns the reconciliation
+    report over every key.
+    """
+    from carryover.operators.delivery import assign_batches
+    from carryover.operators.target import TableVersions, upsert
+    from carryover.sources.files import sink_csv
+    from carryover.operators.validate import check_contract
+
+    expected = spark.createDataFrame([(key_field,)], "field string")
+    ok = check_contract(target_fields, expected, key_field).agg(F.bool_and("ok").alias("ok")).first()["ok"]
+    if not ok:
+        raise KeyNotExternal(f"{key_field} is not an external id field of the target")
+    rows = cut_lineage(build_contacts(Sources(spark, base), cutoff))
+    table = TableVersions(spark, target_root)
+    current = table.read()
+    if current is None:
+        current = spark.createDataFrame([], rows.schema)
+    mutation = upsert(current, rows, "external_id")
+    version = table.publish(mutation.state)
+    rejects = assign_batches(mutation.rejects.select("external_id", "error"), "external_id", batch_size, text_order=True)
+    sink_csv(rejects, rejects_path, ["batch", "idx", "external_id", "error"])
+    loaded = table.read(version)
+    return reconcile_contacts_report(rows, loaded, relations_of(loaded, "account_external_id", "external_id"))

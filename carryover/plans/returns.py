@@ -351,3 +351,32 @@ def rollup_return_service(spark: SparkSession, base: str) -> DataFrame:
 
 def recent_returns_ids(src: Sources, cutoff: int = CUTOFF) -> DataFrame:
     return returns_since(src, cutoff).select("wsr_id")
+
+
+def run_return_load(spark: SparkSession, base: str, target_root: str, rejects_path: str,
+                    cutoff: int = CUTOFF) -> tuple[DataFrame, DataFrame]:
+    """Warn on overflowing amounts, set aside returns without an account, upsert the rest.
+
+    Returns (overflow warnings, set-aside rows). Overflow is measured on the
+    stored decimals before any narrowing; set-aside rows are written with a
+    reason beside the new target version.
+    """
+    from carryover.operators.target import TableVersions, upsert
+    from carryover.sources.files import sink_csv
+
+    src = Sources(spark, base)
+    chosen = returns_since(src, cutoff)
+    warnings = check_overflow(chosen, ["employer_total_wages", "contribution_amount"], CURRENCY_LIMIT)
+    rows = cut_lineage(map_returns(src, chosen))
+    aside = rows.where(~F.col("accepted")).select("external_id", "employer_external_id",
+                                                  F.lit("no account for the employer").alias("reason"))
+    accepted = rows.where(F.col("accepted")).drop("accepted")
+    table = TableVersions(spark, target_root)
+    current = table.read()
+    if current is None:
+        current = spark.createDataFrame([], accepted.schema)
+    mutation = upsert(current, accepted, "external_id")
+    table.publish(mutation.state)
+    rejected = mutation.rejects.select("external_id", "employer_external_id", F.col("error").alias("reason"))
+    sink_csv(aside.unionByName(rejected), rejects_path, ["external_id", "employer_external_id", "reason"])
+    return warnings, aside

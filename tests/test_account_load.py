@@ -59,3 +59,25 @@ def test_resumable_upsert_skips_delivered_batches(spark, sf_small, tmp_path):
     assert sorted(r["version"] for r in progress.select("version").distinct().collect()) == [1, 2]
     final = spark.read.parquet(f"{root}/t/v2").drop("batch")
     assert ordered(final) == ordered(rows)
+
+
+def test_contact_load_checks_key_and_reconciles(spark, sf_small, tmp_path):
+    from carryover.plans import contacts
+    good = spark.createDataFrame([("external_id", True)], "field string, external_id boolean")
+    report = contacts.run_contact_load(spark, sf_small, str(tmp_path / "contact"), str(tmp_path / "rej"), good)
+    got = {r["metric"]: (r["count"], r["status"]) for r in report.collect()}
+    assert got["missing_in_target"] == (0, "PASS")
+    assert got["target_managed_rows"][1] == "PASS"
+    bad = spark.createDataFrame([("external_id", False)], "field string, external_id boolean")
+    with pytest.raises(contacts.KeyNotExternal):
+        contacts.run_contact_load(spark, sf_small, str(tmp_path / "c2"), str(tmp_path / "r2"), bad)
+
+
+def test_return_load_sets_aside_unknown_employers(spark, odd_dir, tmp_path):
+    from carryover.plans import returns
+    warnings, aside = returns.run_return_load(spark, odd_dir, str(tmp_path / "ret"), str(tmp_path / "rej"))
+    rows = returns.load_returns(spark, odd_dir)
+    assert aside.count() == rows.where(~F.col("accepted")).count()
+    loaded = TableVersions(spark, str(tmp_path / "ret")).read()
+    assert loaded.count() == rows.where(F.col("accepted")).select("external_id").distinct().count()
+    assert {r["column_name"] for r in warnings.collect()} == {"employer_total_wages", "contribution_amount"}

@@ -91,3 +91,18 @@ def test_classify_keywords(spark):
     assert one(spark, expr, "Reporting not required") == "Not Required"
     assert one(spark, expr, "Report monthly") == "Required"
     assert one(spark, expr, "Other") == "?"
+
+
+def test_dates_measures_labels_and_json(spark):
+    assert one(spark, C.iso_date("v"), "2024-03-05 10:00:00") == "2024-03-05"
+    assert one(spark, C.iso_date("v"), "not a date") is None
+    assert one(spark, C.to_measure("v", "days"), "12.9") == 12
+    assert str(one(spark, C.to_measure("v", "money"), "10.5")) == "10.50"
+    df = spark.createDataFrame([("number", None, 11, 0), ("varchar2", 80, None, None), ("date", None, None, None)],
+                               "t string, l int, p int, s int")
+    got = [r[0] for r in df.select(C.type_label("t", "l", "p", "s")).collect()]
+    assert got == ["NUMBER(11,0)", "VARCHAR2(80)", "DATE"]
+    row = spark.createDataFrame([("7", None)], "a string, b string")
+    assert row.select(C.sparse_json("a", "b")).first()[0] == '{"a":"7"}'
+    assert one(spark, C.spell_status("v"), None, "v timestamp") == "Active"
+    assert one(spark, C.display_name(F.lit("Ann"), F.col("v")), None) == "Ann"

@@ -80,3 +80,22 @@ def test_flatten_descriptions(spark):
     got = {r["field"]: (r["required"], r["custom"], r["external_id"]) for r in flatten_descriptions(df).collect()}
     assert got == {"Name": (True, False, False), "Status__c": (False, True, False),
                    "External_Id__c": (False, True, True)}
+
+
+def test_check_contract_and_link_outcomes(spark):
+    from carryover.operators.reconcile import link_outcomes
+    from carryover.operators.validate import check_contract
+    fields = spark.createDataFrame([("External_Id__c", True), ("Name", False)], "field string, external_id boolean")
+    expected = spark.createDataFrame([("External_Id__c",), ("Name",), ("Missing__c",)], "field string")
+    got = {r["field"]: (r["present"], r["key_is_external_id"], r["ok"])
+           for r in check_contract(fields, expected, "External_Id__c").collect()}
+    assert got == {"External_Id__c": (True, True, True), "Name": (True, None, True), "Missing__c": (False, None, False)}
+    links = spark.createDataFrame([("set",), ("set",), ("stale",)], "outcome string")
+    assert {r[0]: r[1] for r in link_outcomes(links).collect()} == {"set": 2, "stale": 1}
+
+
+def test_scan_registry_aliases_awkward_names(spark):
+    from carryover.sources.files import scan_registry
+    raw = spark.createDataFrame([(51824753556, "Active"), (None, "Active")], "`Australian Business Number` bigint, `ABN-Status` string")
+    out = scan_registry(raw, {"Australian Business Number": "abn", "ABN-Status": "status"}, "abn")
+    assert [tuple(r) for r in out.collect()] == [("51824753556", "Active")]
