@@ -63,13 +63,6 @@ def assign_batches(df: DataFrame, key: str, size: int = 500, text_order: bool =
             .drop("__total"))
 
 
-# Merge (request-local) state of the next-fit packer over one slice's parents.
-_PACK_STATE = T.StructType([
-    T.StructField("req", T.IntegerType()), T.StructField("used", T.LongType()),
-    T.StructField("out", T.ArrayType(T.IntegerType())),
-])
-
-
 def pack_requests(parents: DataFrame, key: str, cost: str, max_ops: int = 25, max_parents: int = 5) -> DataFrame:
     """Pack parents into requests of at most ``max_ops`` operations and ``max_parents`` parents.
 
@@ -110,9 +103,6 @@ def pack_requests(parents: DataFrame, key: str, cost: str, max_ops: int = 25, ma
                       F.when(F.col("r") == 0, F.lit("oversize")).alias("reason"))
 
 
-RESULT_SCHEMA = "ok boolean, error string"
-
-
 def deliver_batches(df: DataFrame, send: Callable[[pd.DataFrame], pd.DataFrame], batch: str = "batch",
                     key: str = "external_id", max_parallel: int | None = None) -> DataFrame:
     """Send each batch through ``send`` and record one result per row.
@@ -141,6 +131,3 @@ def deliver_batches(df: DataFrame, send: Callable[[pd.DataFrame], pd.DataFrame],
     grouped = df.repartition(max_parallel, batch) if max_parallel else df
     return grouped.groupBy(batch).applyInPandas(run, schema)
 
-
-def all_ok(col: Column) -> Column:
-    return F.coalesce(F.bool_and(col), F.lit(True))

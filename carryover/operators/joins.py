@@ -2,8 +2,8 @@
 
 Spark chooses broadcast-hash or sort-merge joins from size statistics
 (``spark.sql.autoBroadcastJoinThreshold``) and adaptive execution re-plans at
-runtime; explicit ``broadcast`` hints appear only on code tables and staff
-lists, whose size is fixed and checked by :func:`bounded_broadcast`.
+runtime; explicit ``broadcast`` hints appear only on code tables, staff
+lists and one-row aggregates, whose size is fixed by the domain.
 """
 
 from __future__ import annotations
@@ -16,21 +16,6 @@ from pyspark.sql.window import Window
 
 from carryover.functions.columns import as_int_text, normalize_key
 
-# Lookup tables with at most this many rows may be broadcast by hint.
-BROADCAST_ROW_LIMIT = 100_000
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT, known_rows: int | None = None) -> DataFrame:
-    """Broadcast ``df`` only when its size bound is known to be small.
-
-    ``known_rows`` is a bound the caller can prove (a fixed code table, an
-    aggregate over a bounded domain). Without one the frame is returned
-    unchanged and the planner decides from statistics.
-    """
-    if known_rows is not None and known_rows <= max_rows:
-        return F.broadcast(df)
-    return df
-
 
 def join_inner(base: DataFrame, steps: Sequence[tuple[DataFrame, Column | str | list]]) -> DataFrame:
     """Chain of inner equi-joins."""

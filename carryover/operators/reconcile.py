@@ -15,9 +15,6 @@ from pyspark.sql.window import Window
 
 from carryover.functions.columns import is_blank, percent
 
-REPORT_COLUMNS = ["metric", "count", "percentage", "status"]
-
-
 def grade(pct: Column, pass_at: float = 95.0, warn_at: float = 80.0) -> Column:
     """PASS at or above ``pass_at``, WARN at or above ``warn_at``, else FAIL."""
     return (F.when(pct >= pass_at, F.lit("PASS")).when(pct >= warn_at, F.lit("WARN"))

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from carryover.functions.columns import is_blank, strip_ws, try_cast
+from carryover.functions.columns import is_blank, try_cast
 
 CRITICAL = "CRITICAL"
 WARNING = "WARNING"
@@ -147,9 +147,6 @@ def split_invalid(df: DataFrame, rules: Sequence[tuple[str, Column]], reason: st
     return df.withColumn(reason, expr)
 
 
-def stripped_length(col: str) -> Column:
-    return F.length(strip_ws(col))
-
 
 def check_contract(fields: DataFrame, expected: DataFrame, key_field: str) -> DataFrame:
     """Expected target fields against a field catalog, and the upsert key's flag.

@@ -14,7 +14,7 @@ from pyspark.sql.window import Window
 
 from carryover.functions.columns import make_alias, make_username
 from carryover.operators import reconcile as rec
-from carryover.operators.joins import match_by_substring, top_per_key
+from carryover.operators.joins import match_by_substring
 from carryover.plans.cohort import CUTOFF
 from carryover.sources.tables import Sources
 
@@ -212,9 +212,3 @@ def retry_officers(rejects: DataFrame, visits: DataFrame, crosswalk: DataFrame)
                     F.when(F.col("__c").isNotNull(), F.col("user_id")).alias("user_id"),
                     F.when(F.col("__c").isNotNull(), "Mapped").otherwise("Not Found").alias("result"))
 
-
-def top_officer_visits(visits: DataFrame) -> DataFrame:
-    return top_per_key(coded_visits(visits), ["officer_code"], [F.col("created_when").desc_nulls_last()])
-
-
-

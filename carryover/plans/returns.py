@@ -83,7 +83,8 @@ def load_returns(spark: SparkSession, base: str, cutoff: int = CUTOFF) -> DataFr
     return build_returns(Sources(spark, base), cutoff)
 
 
-def quarantine_rules(employers: DataFrame, limit: str = CURRENCY_LIMIT) -> list[tuple[str, Column]]:
+def quarantine_rules(limit: str = CURRENCY_LIMIT) -> list[tuple[str, Column]]:
+    """Set-aside rules in order; ``__known`` marks returns whose employer exists."""
     month = period_month("period_end")
     return [
         ("null_key", F.col("wsr_id").isNull()),
@@ -99,7 +100,7 @@ def quarantine(src: Sources, wsr: DataFrame | None = None) -> DataFrame:
     wsr = src.wsr if wsr is None else wsr
     known = src.employer.select(F.col("customer_id").alias("__known")).distinct()
     j = wsr.join(known, wsr["employer_id"] == known["__known"], "left")
-    return split_invalid(j, quarantine_rules(known)).drop("__known")
+    return split_invalid(j, quarantine_rules()).drop("__known")
 
 
 def quarantine_returns(spark: SparkSession, base: str) -> DataFrame:
@@ -349,9 +350,6 @@ def rollup_return_service(spark: SparkSession, base: str) -> DataFrame:
     return rollup_totals(src.wsr, src.service)
 
 
-def recent_returns_ids(src: Sources, cutoff: int = CUTOFF) -> DataFrame:
-    return returns_since(src, cutoff).select("wsr_id")
-
 
 def run_return_load(spark: SparkSession, base: str, target_root: str, rejects_path: str,
                     cutoff: int = CUTOFF) -> tuple[DataFrame, DataFrame]:

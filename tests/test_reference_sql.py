@@ -1,6 +1,5 @@
 """Every job with a reference SQL file must return the same rows in Spark."""
 
-import importlib
 
 import pytest
 
