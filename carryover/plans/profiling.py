@@ -570,3 +570,44 @@ def dependent_counts(spark: SparkSession, base: str, status: str = "C") -> DataF
         parts.append(refs.agg(F.count(F.lit(1)).alias("rows"), F.count_distinct("__d").alias("parents"))
                      .select(F.lit(table).alias("child_table"), "rows", "parents"))
     return union_all(parts)
+
+
+def employers_by_start_year(spark: SparkSession, base: str, floor: str = "1900-01-01") -> DataFrame:
+    """Employers per year of first employed workers, placeholder dates up to the floor left out."""
+    emp = Sources(spark, base).employer
+    real = emp.where(F.col("first_employed_workers_date") > F.lit(floor).cast("timestamp_ntz"))
+    return real.groupBy(F.year("first_employed_workers_date").alias("year")).agg(
+        F.count(F.lit(1)).alias("employers"))
+
+
+# Australian state and territory abbreviations accepted as standard.
+STATES = ["NSW", "VIC", "QLD", "SA", "WA", "TAS", "NT", "ACT"]
+# Country codes that mean Australia.
+AUSTRALIA = ["AU", "AUS"]
+
+
+def address_quality(spark: SparkSession, base: str) -> DataFrame:
+    """Address rows by data-quality check: postcode shape, state and country spelling, street presence.
+
+    One scan of the address table; each check is a count with its share of
+    all address rows.
+    """
+    a = Sources(spark, base).address
+    pc = strip_ws("postcode")
+    st = F.upper(strip_ws("state"))
+    cc = F.upper(strip_ws("country_code"))
+    checks = {
+        "postcode_4_digits": F.coalesce(pc.rlike(r"^[0-9]{4}$"), F.lit(False)),
+        "postcode_other": F.col("postcode").isNotNull() & ~F.coalesce(pc.rlike(r"^[0-9]{4}$"), F.lit(False)),
+        "postcode_missing": F.col("postcode").isNull(),
+        "postcode_padded": F.coalesce(F.col("postcode") != pc, F.lit(False)),
+        "state_standard": F.coalesce(st.isin(STATES), F.lit(False)),
+        "state_needs_cleaning": F.coalesce(st.isin(STATES) & (F.col("state") != st), F.lit(False)),
+        "state_unknown": ~F.coalesce(st.isin(STATES), F.lit(False)),
+        "country_australia": F.coalesce(cc.isin(AUSTRALIA), F.lit(False)),
+        "street_missing": is_blank("street"),
+    }
+    wide = a.agg(F.count(F.lit(1)).alias("__rows"), *[F.count_if(c).alias(n) for n, c in checks.items()])
+    return wide.select(F.inline(F.array(*[
+        F.struct(F.lit(n).alias("check"), F.col(n).alias("rows"), percent(F.col(n), F.col("__rows")).alias("pct"))
+        for n in checks])))

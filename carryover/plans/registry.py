@@ -49,4 +49,5 @@ JOBS.update({name: getattr(profiling, name) for name in [
     "check_source_schema", "title_gender_shares", "unknown_codes", "duplicate_emails", "missing_required_fields",
     "contact_channel_coverage", "register_key_overlap", "approx_workers_per_employer", "approx_wage_quantiles",
     "approx_busy_officers", "approx_distinct_profile", "full_addresses", "recent_period_activity", "dependent_counts",
+    "employers_by_start_year", "address_quality",
 ]})
