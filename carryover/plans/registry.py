@@ -33,6 +33,8 @@ JOBS = {
     "pack_requests": returns.pack_requests,
     "build_requests": returns.build_requests,
     "rollup_return_service": returns.rollup_return_service,
+    "late_service_lines": returns.late_service_lines,
+    "invoice_coverage": returns.invoice_coverage,
     "officer_workload": officers.officer_workload,
     "officer_roster_summary": officers.officer_roster_summary,
     "orphan_officer_codes": officers.orphan_officer_codes,

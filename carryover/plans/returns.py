@@ -378,3 +378,39 @@ def run_return_load(spark: SparkSession, base: str, target_root: str, rejects_pa
     rejected = mutation.rejects.select("external_id", "employer_external_id", F.col("error").alias("reason"))
     sink_csv(aside.unionByName(rejected), rejects_path, ["external_id", "employer_external_id", "reason"])
     return warnings, aside
+
+
+def late_service_lines(spark: SparkSession, base: str, days: int = 365) -> DataFrame:
+    """Per employer: distinct service lines, those arriving more than ``days`` after their period's month end, and their wages.
+
+    Lines are aggregated per return first, so a bulk return holding a large
+    share of the lines is reduced map-side before the join to its employer.
+    """
+    from carryover.streaming.service_streams import is_late
+    src = Sources(spark, base)
+    lines = src.service.dropDuplicates()
+    late = is_late(F.col("created_when"), F.col("period_end"), days)
+    per_return = lines.groupBy("wsr_id").agg(
+        F.count(F.lit(1)).alias("__lines"), F.count_if(late).alias("__late"),
+        F.sum(F.when(late, F.col("wages"))).alias("__late_wages"))
+    j = per_return.join(src.wsr.select("wsr_id", "employer_id"), "wsr_id")
+    out = j.groupBy("employer_id").agg(
+        F.sum("__lines").cast("bigint").alias("lines"), F.sum("__late").cast("bigint").alias("late_lines"),
+        F.coalesce(F.sum("__late_wages"), F.lit(0)).cast("decimal(28,2)").alias("late_wages"))
+    return out.withColumn("late_pct", percent(F.col("late_lines"), F.col("lines")))
+
+
+def invoice_coverage(spark: SparkSession, base: str, cutoff: int = CUTOFF) -> DataFrame:
+    """Returns since the cutoff that find an invoice by (employer, period), by return id, both or neither."""
+    src = Sources(spark, base)
+    wsr = returns_since(src, cutoff).select("wsr_id", "employer_id", "period_end")
+    by_period = (src.invoice_line.select(F.col("customer_id").alias("employer_id"), F.col("wsr_period").alias("period_end"))
+                 .distinct().withColumn("__p", F.lit(True)))
+    by_id = src.invoice_line.select("wsr_id").where(F.col("wsr_id").isNotNull()).distinct().withColumn("__i", F.lit(True))
+    j = wsr.join(by_period, ["employer_id", "period_end"], "left").join(by_id, "wsr_id", "left")
+    p, i = F.coalesce(F.col("__p"), F.lit(False)), F.coalesce(F.col("__i"), F.lit(False))
+    wide = j.agg(F.count(F.lit(1)).alias("returns"), F.count_if(p).alias("by_period"), F.count_if(i).alias("by_return"),
+                 F.count_if(p & i).alias("both"), F.count_if(~p & ~i).alias("neither"))
+    return wide.select(F.inline(F.array(*[
+        F.struct(F.lit(m).alias("metric"), F.col(m).alias("returns"), percent(F.col(m), F.col("returns")).alias("pct"))
+        for m in ["returns", "by_period", "by_return", "both", "neither"]])))
