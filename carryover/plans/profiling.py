@@ -487,15 +487,25 @@ def approx_distinct(col, lg_k: int = 14):
     return F.hll_sketch_estimate(F.hll_sketch_agg(col, lg_k)).cast("double")
 
 
+# Estimates below this are replaced by exact counts (well above the exact-below-100 promise).
+EXACT_BELOW = 120
+
+
 def approx_workers_per_employer(spark: SparkSession, base: str, lg_k: int = 14) -> DataFrame:
     """Approximate distinct workers per employer from one HyperLogLog sketch per employer.
 
     Sketches are built map-side and merged, so an employer with a large share
-    of spells costs one small sketch per task, not a shuffle of its workers.
+    of spells costs one small sketch per task. Employers whose estimate is
+    small get an exact count instead: only their (employer, worker) pairs are
+    deduplicated, which is cheap because each such group is small.
     """
-    ep = Sources(spark, base).employment_period
-    return (ep.where(F.col("employer_id").isNotNull()).groupBy("employer_id")
-            .agg(approx_distinct(F.col("worker_id"), lg_k).alias("workers_estimate")))
+    ep = Sources(spark, base).employment_period.where(F.col("employer_id").isNotNull())
+    est = ep.groupBy("employer_id").agg(approx_distinct(F.col("worker_id"), lg_k).alias("__est"))
+    small = est.where(F.col("__est") < EXACT_BELOW).select("employer_id")
+    exact = (ep.join(small, "employer_id", "left_semi").select("employer_id", "worker_id").distinct()
+             .groupBy("employer_id").agg(F.count("worker_id").cast("double").alias("__exact")))
+    return (est.join(exact, "employer_id", "left")
+            .select("employer_id", F.coalesce(F.col("__exact"), F.col("__est")).alias("workers_estimate")))
 
 
 def approx_wage_quantiles(spark: SparkSession, base: str, qs=(0.5, 0.9, 0.99), accuracy: int = 10_000) -> DataFrame:
@@ -523,16 +533,27 @@ def approx_busy_officers(spark: SparkSession, base: str, share: float = 0.01) ->
 
 
 def approx_distinct_profile(spark: SparkSession, base: str, tables=("service", "wsr", "worker"), lg_k: int = 14) -> DataFrame:
-    """Approximate distinct non-NULL values of every column of the largest tables (one scan per table)."""
+    """Approximate distinct non-NULL values of every column of the largest tables.
+
+    One scan per table builds a HyperLogLog sketch per column. Columns whose
+    estimate is small are then counted exactly with ``collect_set``, which is
+    bounded because those columns hold few distinct values; the decision uses
+    only the per-column estimates (a few numbers per table).
+    """
     src = Sources(spark, base)
     parts = []
     for t in tables:
         df = src[t]
         fields = df.schema.fields
         wide = df.agg(*[approx_distinct(sketch_key(f), lg_k).alias(f"__d{i}") for i, f in enumerate(fields)])
-        structs = [F.struct(F.lit(t).alias("table_name"), F.lit(f.name).alias("column_name"),
-                            F.col(f"__d{i}").alias("distinct_estimate")) for i, f in enumerate(fields)]
-        parts.append(wide.select(F.inline(F.array(*structs))))
+        estimates = wide.first()
+        small = [i for i, _ in enumerate(fields) if estimates[f"__d{i}"] < EXACT_BELOW]
+        exact = {}
+        if small:
+            row = df.agg(*[F.size(F.collect_set(prof.q(fields[i].name))).alias(f"__e{i}") for i in small]).first()
+            exact = {i: float(row[f"__e{i}"]) for i in small}
+        rows = [(t, f.name, exact.get(i, float(estimates[f"__d{i}"]))) for i, f in enumerate(fields)]
+        parts.append(spark.createDataFrame(rows, "table_name string, column_name string, distinct_estimate double"))
     return union_all(parts)
 
 
