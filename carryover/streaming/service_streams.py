@@ -8,9 +8,9 @@ answer is a batch query over the per-batch outputs, which are small partial
 aggregates or candidate rows, never the whole stream held in state.
 
 Duplicate lines (same service_id, identical rows) are removed with a
-watermark on the arrival time, so the deduplication state only holds the
-recent window. Rows are never dropped as late: arrival time is the event
-time of the stream itself.
+watermark on the time they reach the stream, so the deduplication state only
+holds the recent window, and no line is ever dropped as late: that time only
+moves forward.
 """
 
 from __future__ import annotations
@@ -25,8 +25,9 @@ from carryover.plans.cohort import CREDITS_ACCOUNT, CUTOFF
 from carryover.session import new_run_dir
 from carryover.sources.tables import SCHEMAS, Sources, table_path
 
-# Repeated service lines are identical rows; they arrive within this delay.
-DEDUP_DELAY = "1 day"
+# Repeated service lines are identical rows; copies reaching the stream within
+# this time of each other are counted once.
+DEDUP_DELAY = "7 days"
 
 
 @dataclass
@@ -47,12 +48,25 @@ def run_for(spark: SparkSession, name: str, root: str | None) -> StreamRun:
     return StreamRun(root or new_run_dir(spark, name))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(p) and fs.getFileStatus(p).isDirectory()
+
+
 def read_stream(spark: SparkSession, base: str, table: str, files_per_trigger: int = 1) -> DataFrame:
-    """A source extract as a stream of newly arriving files (explicit schema)."""
+    """A source extract as a stream of newly arriving files (explicit schema).
+
+    A table stored as a folder streams every file added to it; a table stored
+    as one file streams that file.
+    """
     path = table_path(base, table)
+    reader = spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_trigger)
+    if is_folder(spark, path):
+        return reader.parquet(path)
     folder, name = path.rsplit("/", 1)
-    return (spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_trigger)
-            .option("pathGlobFilter", name).option("recursiveFileLookup", "true").parquet(folder))
+    return reader.option("pathGlobFilter", name).option("recursiveFileLookup", "true").parquet(folder)
 
 
 def batch_writer(path: str, transform):
@@ -96,9 +110,16 @@ def read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 
 def deduplicated_lines(stream: DataFrame) -> DataFrame:
-    """Service lines with identical repeats removed (bounded state via the watermark)."""
-    timed = stream.withColumn("__event", F.col("created_when").cast("timestamp"))
-    return timed.withWatermark("__event", DEDUP_DELAY).dropDuplicates(["service_id", "__event"]).drop("__event")
+    """Service lines with repeats removed; no line is ever dropped as late.
+
+    The watermark runs on the time a line reaches the stream, which only moves
+    forward, so an old line (by its own dates) arriving after newer ones is
+    still counted. Repeats of a line are dropped while they arrive within
+    ``DEDUP_DELAY`` of the first copy, which bounds the state to that window.
+    """
+    timed = stream.withColumn("__arrival", F.current_timestamp())
+    return (timed.withWatermark("__arrival", DEDUP_DELAY)
+            .dropDuplicatesWithinWatermark(["service_id"]).drop("__arrival"))
 
 
 # ------------------------------------------------------------------ cohort

@@ -48,3 +48,27 @@ def test_return_upsert_stream_equals_accepted_returns(spark, odd_dir, tmp_path):
     got = S.stream_return_upsert(spark, odd_dir, str(tmp_path / "upsert"))
     want = returns.load_returns(spark, odd_dir).where(F.col("accepted")).select(*got.columns)
     same_rows(got, want.dropDuplicates())
+
+
+def test_resume_with_new_files_counts_each_line_once(spark, sf_small, tmp_path):
+    import shutil
+
+    import pyarrow.parquet as pq
+
+    from carryover.sources.tables import SOURCE_TABLES
+    src = tmp_path / "src"
+    src.mkdir()
+    for t in SOURCE_TABLES:
+        if t != "service":
+            shutil.copy(f"{sf_small}/{t}.parquet", src / f"{t}.parquet")
+    lines = pq.read_table(f"{sf_small}/service.parquet")
+    half = lines.num_rows // 2
+    (src / "service.parquet").mkdir()
+    pq.write_table(lines.slice(0, half), src / "service.parquet" / "part-0.parquet")
+    root = str(tmp_path / "run")
+    S.stream_return_totals(spark, str(src), root)
+    pq.write_table(lines.slice(half), src / "service.parquet" / "part-1.parquet")
+    final = S.stream_return_totals(spark, str(src), root)
+    assert_same(final, sf_small, sql("stream_return_totals"))
+    again = S.stream_active_employers(spark, str(src), str(tmp_path / "active"))
+    same_rows(again, cohort.active_employers(spark, sf_small))
