@@ -134,3 +134,26 @@ def filter_funnel(df: DataFrame, steps: Sequence[tuple[str, Column]], key: str)
     return wide.select(F.inline(F.array(*[
         F.struct(F.lit(i + 1).alias("step"), F.lit(n).alias("name"), F.col(f"__r{i}").alias("rows"),
                  F.col(f"__d{i}").alias("keys")) for i, (n, _) in enumerate(steps)])))
+
+
+def trim_strings(df: DataFrame) -> DataFrame:
+    """Strip outer whitespace (spaces, tabs, newlines) from every text column."""
+    from pyspark.sql import types as T
+
+    from carryover.functions.columns import strip_ws
+    return df.withColumns({f.name: strip_ws(F.col(f"`{f.name}`")) for f in df.schema.fields
+                           if isinstance(f.dataType, T.StringType)})
+
+
+def sort_rows(df: DataFrame, keys: Sequence[Column]) -> DataFrame:
+    """Multi-key sort with explicit directions and NULL placement (range-partitioned, not one task)."""
+    return df.orderBy(*keys)
+
+
+def cap_rows(df: DataFrame, n: int | None, key: str) -> DataFrame:
+    """Optional cap for trial loads, applied after ordering by key (never before deduplication).
+
+    ``n=None`` keeps every row; a cap is a deliberate trial-load feature, not
+    a way to shrink a production run.
+    """
+    return df if n is None else df.orderBy(F.col(key)).limit(n)

@@ -99,3 +99,11 @@ def test_scan_registry_aliases_awkward_names(spark):
     raw = spark.createDataFrame([(51824753556, "Active"), (None, "Active")], "`Australian Business Number` bigint, `ABN-Status` string")
     out = scan_registry(raw, {"Australian Business Number": "abn", "ABN-Status": "status"}, "abn")
     assert [tuple(r) for r in out.collect()] == [("51824753556", "Active")]
+
+
+def test_trim_sort_and_cap(spark):
+    df = spark.createDataFrame([(" a\t", 2), ("b\n", 1), (None, 3)], "s string, k int")
+    assert [r["s"] for r in X.trim_strings(df).orderBy("k").collect()] == ["b", "a", None]
+    assert [r["k"] for r in X.sort_rows(df, [F.col("s").asc_nulls_first()]).collect()] == [3, 2, 1]
+    assert [r["k"] for r in X.cap_rows(df, 2, "k").collect()] == [1, 2]
+    assert X.cap_rows(df, None, "k").count() == 3
