@@ -54,24 +54,30 @@ def upsert(target: DataFrame, changes: DataFrame, key: str = "external_id") -> M
     Columns present only in the target keep their values; columns present
     only in the changes are added. Running the same upsert on its own
     result changes nothing.
+
+    The target is split by the change keys: rows whose key is not changed
+    pass through an anti-join untouched, and only the touched rows are
+    merged with the changes. When the change set is small the planner
+    broadcasts its keys, so the target itself is never shuffled.
     """
     accepted, rejects = unique_changes(changes, key)
     managed, unmanaged = split_managed(target, key)
     t_cols = [c for c in target.columns if c != key]
     c_cols = [c for c in accepted.columns if c != key]
-    t = managed.select(F.col(key).alias("__tk"), *[F.col(c).alias(f"__t_{c}") for c in t_cols])
-    c = accepted.select(F.col(key).alias("__ck"), *[F.col(x).alias(f"__c_{x}") for x in c_cols])
-    j = t.join(c, t["__tk"] == c["__ck"], "full_outer")
-    out_cols = [F.coalesce(F.col("__ck"), F.col("__tk")).alias(key)]
-    for col in t_cols:
-        if col in c_cols:
-            out_cols.append(F.coalesce(F.col(f"__c_{col}"), F.col(f"__t_{col}")).alias(col))
-        else:
-            out_cols.append(F.col(f"__t_{col}").alias(col))
-    out_cols += [F.col(f"__c_{x}").alias(x) for x in c_cols if x not in t_cols]
-    merged = j.select(*out_cols)
-    order = [key] + t_cols + [x for x in c_cols if x not in t_cols]
-    state = merged.select(*order).unionByName(unmanaged, allowMissingColumns=True)
+    extra = [x for x in c_cols if x not in t_cols]
+    order = [key] + t_cols + extra
+    types = dict(accepted.dtypes)
+    keys = accepted.select(F.col(key).alias("__ck"))
+    untouched = (managed.join(keys, managed[key] == keys["__ck"], "left_anti")
+                 .withColumns({x: F.lit(None).cast(types[x]) for x in extra}).select(*order))
+    touched = managed.join(keys, managed[key] == keys["__ck"], "left_semi")
+    old = touched.select(F.col(key).alias("__tk"), *[F.col(c).alias(f"__t_{c}") for c in t_cols])
+    j = accepted.join(old, accepted[key] == old["__tk"], "left")
+    merged = j.select(
+        F.col(key),
+        *[(F.coalesce(F.col(c), F.col(f"__t_{c}")) if c in c_cols else F.col(f"__t_{c}")).alias(c) for c in t_cols],
+        *[F.col(x) for x in extra])
+    state = untouched.unionByName(merged).unionByName(unmanaged, allowMissingColumns=True)
     return Mutation(state, rejects)
 
 
