@@ -122,3 +122,25 @@ def test_roster_summary_adds_up(spark, base):
     top = sorted(work.items(), key=lambda kv: (-kv[1], kv[0]))[:5]
     got = sorted((r["rank"], r["name"], r["members"]) for r in summary if r["kind"] == "top")
     assert got == [(i + 1, k, v) for i, (k, v) in enumerate(top)]
+
+
+def test_pack_requests_job_matches_brute_force(spark, base):
+    from tests.test_delivery import pack_brute
+    lines = collections.defaultdict(set)
+    for r in table(base, "service"):
+        lines[r["wsr_id"]].add(r["service_id"])
+    parents = {r["wsr_id"] for r in table(base, "wsr") if r["period_end"] is not None and r["period_end"] >= 202301}
+    costs = {w: 1 + len(lines.get(w, ())) for w in parents}
+    want = pack_brute(costs)
+    got = {r["wsr_id"]: (r["request"], r["reason"]) for r in returns.pack_requests(spark, base).collect()}
+    assert got == want
+
+
+def test_requests_render_every_packed_operation(spark, base):
+    fam = [r for r in returns.load_return_families(spark, base).collect() if r["request"] is not None]
+    reqs = returns.build_requests_of(returns.load_return_families(spark, base)).collect()
+    assert sum(r["n_operations"] for r in reqs) == len(fam)
+    for r in reqs:
+        ops = r["operations"]
+        assert [o["op_index"] for o in ops] == list(range(len(ops)))
+        assert ops[0]["kind"] == "parent" and ops[0]["method"] == "PATCH"
