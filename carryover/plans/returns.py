@@ -208,20 +208,27 @@ def pack_requests(spark: SparkSession, base: str, cutoff: int = CUTOFF, max_ops:
     return pack_parents(costs, "wsr_id", "cost", max_ops, max_parents)
 
 
-def family_operations(packed: DataFrame, parents: DataFrame, children: DataFrame) -> DataFrame:
+def family_operations(packed: DataFrame, parents: DataFrame | None, children: DataFrame) -> DataFrame:
     """One row per operation: the parent upsert first, then its children by service_id.
 
     ``packed`` has wsr_id and request (NULL when the family is rejected);
-    ``parents`` has wsr_id; ``children`` has the child lines. op_index is the
+    ``parents`` has wsr_id; ``children`` has the child lines. When ``packed``
+    comes straight from packing the parents' costs over distinct children,
+    pass ``parents=None`` to reuse those costs instead of recounting. op_index is the
     position in the request, counted over the request's parents in wsr_id
     order. Positions are computed only inside packed requests (at most 25
     operations each); rows of rejected families get no position, so no
     window ever spans an oversize family or all rejected rows.
     """
-    par = packed.join(parents.select("wsr_id"), "wsr_id", "inner")
-    kids = children.select("wsr_id", "service_id", "worker", "days_worked", "wages", "period_end").dropDuplicates()
-    nk = kids.groupBy(F.col("wsr_id").alias("__w")).agg(F.count(F.lit(1)).alias("__n"))
-    par = par.join(nk, par["wsr_id"] == nk["__w"], "left").withColumn("__n", F.coalesce(F.col("__n"), F.lit(0)))
+    if "cost" in packed.columns and parents is None:
+        # The packed frame already holds every parent with its cost (1 + its distinct children).
+        par = packed.withColumn("__n", F.col("cost") - 1)
+        kids = children.select("wsr_id", "service_id", "worker", "days_worked", "wages", "period_end")
+    else:
+        par = packed.join(parents.select("wsr_id"), "wsr_id", "inner")
+        kids = children.select("wsr_id", "service_id", "worker", "days_worked", "wages", "period_end").dropDuplicates()
+        nk = kids.groupBy(F.col("wsr_id").alias("__w")).agg(F.count(F.lit(1)).alias("__n"))
+        par = par.join(nk, par["wsr_id"] == nk["__w"], "left").withColumn("__n", F.coalesce(F.col("__n"), F.lit(0)))
     packed_par = par.where(F.col("request").isNotNull())
     before = Window.partitionBy("request").orderBy("wsr_id").rowsBetween(Window.unboundedPreceding, -1)
     starts = packed_par.withColumn("__start", F.coalesce(F.sum(F.col("__n") + 1).over(before), F.lit(0)).cast("int"))
@@ -263,7 +270,7 @@ def load_return_families(spark: SparkSession, base: str, cutoff: int = CUTOFF, m
     parents, children = family_inputs(src, cutoff)
     children = cut_lineage(children)
     packed = pack_parents(family_costs(parents, children, children), "wsr_id", "cost", max_ops, max_parents)
-    return family_operations(packed, parents, children)
+    return family_operations(packed, None, children)
 
 
 def build_requests_of(ops: DataFrame) -> DataFrame:
