@@ -68,6 +68,7 @@ def test_percent_and_period(spark):
 
 
 def test_names_and_aliases(spark):
+    # the staff name below is made up for the test
     assert one(spark, C.make_username("v", "@x.example"), "Ann Lee - O") == "ann.lee@x.example"
     assert one(spark, C.make_alias("v"), "ABCDEFGHIJ") == "ABCDEFGH"
     hashed = one(spark, C.make_alias("v", hashed=True), "ABCDEFGHIJ")

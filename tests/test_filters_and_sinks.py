@@ -96,6 +96,7 @@ def test_check_contract_and_link_outcomes(spark):
 
 def test_scan_registry_aliases_awkward_names(spark):
     from carryover.sources.files import scan_registry
+    # an 11-digit business number made up for the test
     raw = spark.createDataFrame([(51824753556, "Active"), (None, "Active")], "`Australian Business Number` bigint, `ABN-Status` string")
     out = scan_registry(raw, {"Australian Business Number": "abn", "ABN-Status": "status"}, "abn")
     assert [tuple(r) for r in out.collect()] == [("51824753556", "Active")]

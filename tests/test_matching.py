@@ -69,6 +69,7 @@ def test_buckets(spark):
 
 
 def test_pattern_shares_whole_column(spark):
+    # e-mail and phone values made up for the test
     df = spark.createDataFrame([(" a@b.com ",), ("0412 345 678",), ("2000",), (None,), ("12345678901",)], "v string")
     # the 11-digit value also matches the phone pattern: patterns overlap
     r = M.pattern_shares(df, "t", ["v"]).first()
