@@ -30,6 +30,8 @@ def global_index(df: DataFrame, key: str, text_order: bool = False, rows_per_buc
     count of the buckets before it, which is computed over the small table
     of bucket counts. No step places all rows in one partition.
     """
+    if out in ("__b", "__i", "__off") or {"__b", "__i", "__off"} & set(df.columns):
+        raise ValueError("global_index uses the column names __b, __i and __off internally")
     k = F.col(key)
     if text_order:
         keyed = df.withColumn("__b", F.substring(k.cast("string"), 1, prefix_len))
