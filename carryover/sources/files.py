@@ -9,6 +9,8 @@
 * ``scan_crosswalk``  - a headed CSV lookup from a legacy code to an id.
 * ``sink_csv`` / ``sink_json`` - reports, rejects, sheets and nested errors,
                          one output folder per run.
+* ``stage_partitioned`` / ``read_staged`` - fact extracts partitioned by
+                         period year, so period cutoffs prune folders.
 """
 
 from __future__ import annotations
@@ -97,3 +99,28 @@ def sink_json(df: DataFrame, path: str, single_file: bool = False) -> str:
     out = df.coalesce(1) if single_file else df
     out.write.mode("errorifexists").json(path)
     return path
+
+
+def stage_partitioned(df: DataFrame, path: str, period_col: str = "period_end", out_col: str = "period_year",
+                      max_rows: int = 5_000_000) -> str:
+    """Stage a fact extract as Parquet partitioned by the year of its period.
+
+    Jobs filter facts by a period cutoff; with the year as a partition column
+    those filters prune whole folders at planning time. Each task writes its
+    own files per year (no shuffle by year, which would send a whole year to
+    one task), and files are capped at ``max_rows`` rows.
+    """
+    staged = df.withColumn(out_col, F.floor(F.col(period_col) / 100).cast("int"))
+    (staged.write.mode("errorifexists").option("maxRecordsPerFile", max_rows)
+     .partitionBy(out_col).parquet(path))
+    return path
+
+
+def read_staged(spark: SparkSession, path: str, schema: T.StructType, since_period: int | None = None,
+                period_col: str = "period_end", out_col: str = "period_year") -> DataFrame:
+    """Read a staged fact table; a period cutoff also prunes the year folders."""
+    part = T.StructType(list(schema.fields) + [T.StructField(out_col, T.IntegerType())])
+    df = spark.read.schema(part).parquet(path)
+    if since_period is not None:
+        df = df.where((F.col(out_col) >= since_period // 100) & (F.col(period_col) >= since_period))
+    return df.drop(out_col)

@@ -108,3 +108,15 @@ def test_trim_sort_and_cap(spark):
     assert [r["k"] for r in X.sort_rows(df, [F.col("s").asc_nulls_first()]).collect()] == [3, 2, 1]
     assert [r["k"] for r in X.cap_rows(df, 2, "k").collect()] == [1, 2]
     assert X.cap_rows(df, None, "k").count() == 3
+
+
+def test_staged_facts_prune_year_folders(spark, sf_small, tmp_path):
+    from carryover.sources.files import read_staged, stage_partitioned
+    from carryover.sources.tables import SCHEMAS, read_source
+    service = read_source(spark, sf_small, "service")
+    path = stage_partitioned(service, str(tmp_path / "service"))
+    recent = read_staged(spark, path, SCHEMAS["service"], since_period=202301)
+    plan = recent._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(period_year" in plan and "(period_year#" in plan
+    assert recent.count() == service.where(F.col("period_end") >= 202301).count()
+    assert sorted(recent.columns) == sorted(service.columns)
