@@ -45,14 +45,14 @@ def share_of_total(grouped: DataFrame, count_col: str, total: Column | None = No
                    scale: int = 2) -> DataFrame:
     """Each group's count as a percentage of the grand total.
 
-    The total is a one-row aggregate joined back (a broadcast of one row),
-    so the grouped rows are never pulled into a single partition.
+    The total is a one-row aggregate attached as a scalar subquery, so the
+    grouped rows are never pulled into a single partition.
     """
     if total is None:
         tot = grouped.agg(F.sum(count_col).alias("__total"))
     else:
         tot = grouped.sparkSession.range(1).select(total.alias("__total"))
-    return grouped.crossJoin(F.broadcast(tot)).withColumn(out, percent(F.col(count_col), F.col("__total"), scale)).drop("__total")
+    return attach(grouped, tot).withColumn(out, percent(F.col(count_col), F.col("__total"), scale)).drop("__total")
 
 
 def value_counts(df: DataFrame, col: str, out: str = "rows", keep_null: bool = True) -> DataFrame:
@@ -110,3 +110,13 @@ def exact_median(df: DataFrame, groups: Sequence[str], value: str, accuracy: int
 def top_n(df: DataFrame, order: Sequence[Column], n: int) -> DataFrame:
     """Global top ``n`` (a TakeOrderedAndProject: per-partition top-n first)."""
     return df.orderBy(*order).limit(n)
+
+
+def attach(df: DataFrame, one_row: DataFrame) -> DataFrame:
+    """Add the columns of a one-row aggregate to every row of ``df``.
+
+    The row is a scalar subquery (computed once, then a literal in the
+    plan), so no join is needed and ``df`` is never shuffled for it.
+    """
+    s = one_row.select(F.struct(*one_row.columns).alias("__s")).scalar()
+    return df.withColumns({c: s[c] for c in one_row.columns})

@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
+from carryover.operators.aggregates import attach
+
 
 def global_index(df: DataFrame, key: str, text_order: bool = False, rows_per_bucket: int = 1_000_000,
                  prefix_len: int = 3, out: str = "idx") -> DataFrame:
@@ -40,7 +42,7 @@ def global_index(df: DataFrame, key: str, text_order: bool = False, rows_per_buc
         stats = df.agg(F.min(k).alias("__lo"), F.max(k).alias("__hi"), F.count(F.lit(1)).alias("__n"))
         nb = F.greatest(F.lit(1), F.ceil(F.col("__n") / F.lit(rows_per_bucket)))
         width = F.greatest(F.lit(1.0), (F.col("__hi") - F.col("__lo") + 1).cast("double") / nb)
-        keyed = (df.crossJoin(F.broadcast(stats))
+        keyed = (attach(df, stats)
                  .withColumn("__b", F.floor((k - F.col("__lo")).cast("double") / width).cast("bigint"))
                  .drop("__lo", "__hi", "__n"))
         order = [k]
@@ -59,7 +61,7 @@ def assign_batches(df: DataFrame, key: str, size: int = 500, text_order: bool =
     indexed = global_index(df, key, text_order=text_order)
     total = df.agg(F.count(F.lit(1)).alias("__total"))
     batch = (F.floor(F.col("idx") / size) + 1).cast("bigint")
-    return (indexed.crossJoin(F.broadcast(total))
+    return (attach(indexed, total)
             .withColumn("batch", batch)
             .withColumn("batch_size", F.least(F.lit(size).cast("bigint"), F.col("__total") - (batch - 1) * size).cast("bigint"))
             .drop("__total"))

@@ -17,6 +17,7 @@ from carryover.functions.columns import (
     clean_text, differs_flag, id_to_text, is_blank, percent, recode,
     street_line, strip_ws, yn_to_bool,
 )
+from carryover.operators.aggregates import attach
 from carryover.operators import reconcile as rec
 from carryover.operators import validate as val
 from carryover.operators.joins import code_values, join_roles, resolve_code_set, top_per_key
@@ -197,7 +198,7 @@ def reconcile_accounts_report(source: DataFrame, target: DataFrame, fields=POPUL
     dup = (managed.groupBy("external_id").agg(F.count(F.lit(1)).alias("n"))
            .agg(F.count_if(F.col("n") > 1).alias("dups")))
     tgt = managed.agg(F.count(F.lit(1)).alias("managed"), *[F.count_if(present(c)).alias(f"p_{c}") for c in fields])
-    wide = src_rows.crossJoin(dup).crossJoin(tgt)
+    wide = attach(attach(src_rows, dup), tgt)
     metrics = [
         ("source_rows", F.col("source_rows"), F.lit(None), F.lit(None)),
         ("target_managed_rows", F.col("managed"), F.lit(None),
@@ -217,7 +218,7 @@ def account_acceptance(accounts: DataFrame, employers: DataFrame) -> DataFrame:
                          F.count_if(is_blank("name")).alias("blank"),
                          F.count_if(F.col("abn").isNotNull()).alias("with_abn"),
                          F.count_if(F.col("osca_code").isNotNull()).alias("osca"))
-    wide = stats.crossJoin(n_emp)
+    wide = attach(stats, n_emp)
     expected_min = F.greatest(F.lit(1), F.floor(F.col("__e") * 10 / 1000)).cast("double")
     abn_pct = F.coalesce(percent(F.col("with_abn"), F.col("rows")), F.lit(0.0))
     checks = [
@@ -346,9 +347,9 @@ def backfill_changes(accounts: DataFrame, registry: DataFrame) -> DataFrame:
 def backfill_match_counts(accounts: DataFrame, changes: DataFrame) -> DataFrame:
     """Match counts by distinct key: managed accounts, keyed, matched."""
     managed = accounts.where(F.col("external_id").isNotNull())
-    return managed.agg(F.count_distinct("external_id").alias("accounts"),
-                       F.count_distinct(F.when(F.col("abn").isNotNull(), F.col("external_id"))).alias("keyed")).crossJoin(
-        changes.agg(F.count_distinct("external_id").alias("updated")))
+    counts = managed.agg(F.count_distinct("external_id").alias("accounts"),
+                         F.count_distinct(F.when(F.col("abn").isNotNull(), F.col("external_id"))).alias("keyed"))
+    return attach(counts, changes.agg(F.count_distinct("external_id").alias("updated")))
 
 
 def backfill_registry(accounts: DataFrame, registry: DataFrame) -> DataFrame:

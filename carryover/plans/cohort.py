@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from carryover.operators.aggregates import attach
 from carryover.sources.tables import Sources
 
 CUTOFF = 202301
@@ -62,7 +63,7 @@ def active_cutoff_sweep(spark: SparkSession, base: str,
                 .groupBy("employer_id").agg(F.max("last_period").alias("last_period")))
     e_counts = emp_last.agg(*[F.count_if(F.col("last_period") >= c).alias(f"e{c}") for c in cutoffs])
     w_counts = last.agg(*[F.count_if(F.col("last_period") >= c).alias(f"w{c}") for c in cutoffs])
-    both = e_counts.crossJoin(w_counts)
+    both = attach(e_counts, w_counts)
     stack = ", ".join(f"{c}, e{c}, w{c}" for c in cutoffs)
     return both.selectExpr(f"stack({len(cutoffs)}, {stack}) as (cutoff, employers, workers)").select(
         F.col("cutoff").cast("int"), F.col("employers").cast("bigint"), F.col("workers").cast("bigint"))

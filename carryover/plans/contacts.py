@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from carryover.functions.columns import (
     blank_to_null, code_to_flag, id_to_text, is_blank, percent, strip_ws,
 )
+from carryover.operators.aggregates import attach
 from carryover.operators import reconcile as rec
 from carryover.operators import validate as val
 from carryover.operators.joins import code_values, decode, join_roles, resolve_code_set, top_per_key
@@ -194,7 +195,7 @@ def relation_report(relations: DataFrame, contacts: DataFrame) -> DataFrame:
         F.count_if(F.col("account_external_id").isNull() | F.col("contact_external_id").isNull()).alias("null_ends"),
         F.count_distinct("contact_external_id").alias("covered_contacts"))
     rep = per_pair.agg(F.count_if(F.col("n") > 1).alias("repeated_pairs"))
-    wide = linked.crossJoin(rel).crossJoin(rep)
+    wide = attach(attach(linked, rel), rep)
     ok = ((F.col("direct_relations") >= F.col("linked_contacts")) & (F.col("null_ends") == 0)
           & (F.col("repeated_pairs") == 0) & (F.col("covered_contacts") == F.col("linked_contacts")))
     status = F.when(ok, "PASS").otherwise("FAIL")
@@ -215,7 +216,7 @@ def reconcile_contacts_report(source: DataFrame, target: DataFrame, relations: D
     r = relations.agg(F.count_if(F.col("is_direct")).alias("direct"))
     missing = rec.key_presence(source, "external_id", managed, "external_id").agg(
         F.count_if(~F.col("present")).alias("missing"))
-    wide = s.crossJoin(t).crossJoin(r).crossJoin(missing)
+    wide = attach(attach(attach(s, t), r), missing)
     linked_pct = percent(F.col("linked"), F.col("target_rows"))
     return rec.metric_rows(wide, [
         ("source_rows", F.col("source_rows"), F.lit(None), F.lit(None)),
@@ -243,8 +244,8 @@ def contact_acceptance(contacts: DataFrame, workers: DataFrame) -> DataFrame:
     stats = contacts.agg(F.count(F.lit(1)).alias("rows"),
                          F.count_if(F.col("first_name").isNotNull() & F.col("last_name").isNotNull()).alias("full"),
                          F.count("account_external_id").alias("linked"))
-    wide = (stats.crossJoin(workers.agg(F.count(F.lit(1)).alias("__w")))
-            .crossJoin(relations.agg(F.count(F.lit(1)).alias("rels"))))
+    wide = attach(attach(stats, workers.agg(F.count(F.lit(1)).alias("__w"))),
+                  relations.agg(F.count(F.lit(1)).alias("rels")))
     full_pct = F.coalesce(percent(F.col("full"), F.col("rows")), F.lit(0.0))
     link_pct = F.coalesce(percent(F.col("linked"), F.col("rows")), F.lit(0.0))
     checks = [

@@ -528,7 +528,7 @@ def approx_busy_officers(spark: SparkSession, base: str, share: float = 0.01) ->
     coded = vm.select(code.alias("officer_code")).where(F.col("officer_code").isNotNull() & (F.col("officer_code") != ""))
     counts = coded.groupBy("officer_code").agg(F.count(F.lit(1)).alias("rows"))
     total = coded.agg(F.count(F.lit(1)).alias("__n"))
-    return (counts.crossJoin(F.broadcast(total)).where(F.col("rows") >= F.col("__n") * share)
+    return (agg.attach(counts, total).where(F.col("rows") >= F.col("__n") * share)
             .select("officer_code", F.col("rows").cast("double").alias("rows_estimate")))
 
 

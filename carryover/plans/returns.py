@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
 from carryover.functions.columns import composite_key, id_to_text, period_month, percent
+from carryover.operators.aggregates import attach
 from carryover.operators.delivery import pack_requests as pack_parents
 from carryover.operators.joins import top_per_key
 from carryover.operators.validate import check_overflow, split_invalid
@@ -139,11 +140,11 @@ def validate_returns(spark: SparkSession, base: str, cutoff: int = CUTOFF) -> Da
                  percent(F.col(f"__p{i}"), F.col("__rows")).alias("percent"), F.lit(None).cast("string").alias("detail"))
         for i, c in enumerate(cols)])))
     rep = (j.groupBy("wsr_id").agg(F.count(F.lit(1)).alias("n")).agg(F.count_if(F.col("n") > 1).alias("value"))
-           .crossJoin(wide.select("__rows"))
+           .transform(lambda d: attach(d, wide.select("__rows")))
            .select(F.lit("repeated_ids").alias("metric"), F.lit("wsr_id").alias("column"), "value",
                    percent(F.col("value"), F.col("__rows")).alias("percent"), F.lit(None).cast("string").alias("detail")))
     over = check_overflow(j, ["employer_total_wages", "contribution_amount", "amount"], CURRENCY_LIMIT)
-    over = over.crossJoin(wide.select("__rows")).select(
+    over = attach(over, wide.select("__rows")).select(
         F.lit("overflow").alias("metric"), F.col("column_name").alias("column"), F.col("over").alias("value"),
         percent(F.col("over"), F.col("__rows")).alias("percent"),
         F.col("max_value").cast("decimal(38,2)").cast("string").alias("detail"))
@@ -189,7 +190,7 @@ def nest_service_lines(spark: SparkSession, base: str) -> DataFrame:
     src = Sources(spark, base)
     nested = nest_lines(src.wsr, src.service).withColumn("n_lines", F.size("lines").cast("int"))
     mean = nested.agg(F.avg("n_lines").alias("mean_lines"))
-    return nested.crossJoin(F.broadcast(mean))
+    return attach(nested, mean)
 
 
 def family_costs(parents: DataFrame, service: DataFrame, children: DataFrame | None = None) -> DataFrame:
