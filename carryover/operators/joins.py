@@ -3,7 +3,7 @@
 Spark chooses broadcast-hash or sort-merge joins from size statistics
 (``spark.sql.autoBroadcastJoinThreshold``) and adaptive execution re-plans at
 runtime; explicit ``broadcast`` hints appear only on code tables, staff
-lists and one-row aggregates, whose size is fixed by the domain.
+lists and bucket-offset tables, whose size is fixed by the domain.
 """
 
 from __future__ import annotations
