@@ -76,3 +76,21 @@ def test_checker_flags_a_global_window_over_raw_rows(spark, sf_small, static_pla
     good = df.groupBy("wsr_id").count().withColumn("n", F.row_number().over(Window.orderBy("wsr_id")))
     plan = good._jdf.queryExecution().executedPlan()
     assert not [n for n in walk(plan) if single_partition_exchange(n) and not all(reduced(k) for k in children(n))]
+
+
+@pytest.mark.parametrize("job,table,filters,absent", [
+    ("load_returns", "wsr", ["GreaterThanOrEqual(period_end,202301)", "Not(EqualTo(employer_id,23000))"], []),
+    ("active_employers", "service", ["GreaterThanOrEqual(period_end,202301)", "IsNotNull(worker)"],
+     ["wages", "days_worked", "created_when"]),
+    ("contact_channel_coverage", "service", ["GreaterThanOrEqual(period_end,202301)", "IsNotNull(worker)"],
+     ["wages", "wsr_id"]),
+    ("current_employer_per_worker", "employment_period", ["IsNull(effective_to_date)", "IsNotNull(employer_id)"], []),
+])
+def test_filters_and_columns_reach_the_scan(spark, sf_small, static_plans, job, table, filters, absent):
+    plan = JOBS[job](spark, sf_small)._jdf.queryExecution().executedPlan()
+    scans = [n.verboseStringWithOperatorId() for n in walk(plan) if "FileSourceScan" in n.getClass().getName()]
+    mine = [s for s in scans if f"/{table}.parquet" in s]
+    assert mine, job
+    assert any(all(f in s for f in filters) for s in mine), mine
+    for col in absent:
+        assert all(f"{col}:" not in s.split("ReadSchema:")[-1] for s in mine), (col, mine)
