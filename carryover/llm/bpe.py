@@ -27,8 +27,9 @@ from carryover.llm.arrays import text_bytes
 
 PIECE = 4096
 WINDOW = 64
-REMEMBERED = 400_000
+REMEMBERED = 1_000_000
 _TEXTS = 512
+_LINE = 500
 
 
 class Tokens:
@@ -57,23 +58,24 @@ class Codec:
         # an added token that a cut goes through is seen only from this far away
         self.margin = max((len(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()), default=0)
 
-    def encode(self, data: bytes) -> bytes:
-        """The ids of a UTF-8 text as little-endian 32-bit integers."""
-        words = data.split()
-        try:
-            return b"".join([self.known[w] for w in words])
-        except KeyError:
-            self.learn(words)
-            return b"".join([self.known[w] for w in words])
-
-    def learn(self, words: list[bytes]) -> None:
+    def encode(self, texts: list[bytes]) -> list[np.ndarray]:
+        """The ids of each UTF-8 text. Words that none had before are encoded in one go."""
+        rows = [text.split() for text in texts]
+        self.learn({w for words in rows for w in words if w not in self.known})
+        found = [np.frombuffer(b"".join([self.known[w] for w in words]), "<u4") for words in rows]
         if len(self.known) > REMEMBERED:
             self.known.clear()
-        new = list({w for w in words if w not in self.known})
-        short = [w for w in new if len(w) <= PIECE]
-        encoded = self.tokenizer.encode_batch_fast([w.decode() for w in short], add_special_tokens=False)
-        self.known |= {w: np.array(e.ids, "<u4").tobytes() for w, e in zip(short, encoded)}
-        self.known |= {w: np.array(self.encode_long(w.decode()), "<u4").tobytes() for w in new if len(w) > PIECE}
+        return found
+
+    def learn(self, words: set[bytes]) -> None:
+        """Encode new words, many to a line, as short calls cost more than the words."""
+        short = [w.decode() for w in words if len(w) <= PIECE]
+        lines = [short[i : i + _LINE] for i in range(0, len(short), _LINE)]
+        for line, encoding in zip(lines, self.tokenizer.encode_batch([" ".join(x) for x in lines], add_special_tokens=False)):
+            ids, places = np.array(encoding.ids, "<u4"), np.array([a for a, _ in encoding.offsets], np.int64)
+            cuts = np.searchsorted(places, np.cumsum([0] + [len(w) + 1 for w in line]))
+            self.known |= {w.encode(): ids[a:b].tobytes() for w, a, b in zip(line, cuts[:-1].tolist(), cuts[1:].tolist())}
+        self.known |= {w: np.array(self.encode_long(w.decode()), "<u4").tobytes() for w in words if len(w) > PIECE}
 
     def encode_long(self, text: str, piece: int = PIECE, window: int = WINDOW) -> list[int]:
         """Encode pieces at once, then join them two by two up to the whole text."""
@@ -124,9 +126,12 @@ def codec(path: str) -> Codec:
 
 
 def _encoded(path: str, texts: pa.Array) -> list[np.ndarray]:
-    data, where = text_bytes(texts)
-    data, tool = data.tobytes(), codec(path)
-    return [np.frombuffer(tool.encode(data[a:b]), "<u4") for a, b in zip(where[:-1], where[1:])]
+    found = []
+    for at in range(0, len(texts), _TEXTS):
+        data, where = text_bytes(texts.slice(at, _TEXTS))
+        data = data.tobytes()
+        found += codec(path).encode([data[a:b] for a, b in zip(where[:-1], where[1:])])
+    return found
 
 
 def encode(docs: DataFrame, tokenizer_file: str, text: str = "text", into: str = "ids") -> DataFrame:
