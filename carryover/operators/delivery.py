@@ -20,40 +20,39 @@ from pyspark.sql.window import Window
 
 from carryover.operators.aggregates import attach
 
+SLICES_PER_BLOCK = 100_000
+
 
 def global_index(df: DataFrame, key: str, text_order: bool = False, rows_per_bucket: int = 1_000_000,
-                 prefix_len: int = 3, out: str = "idx") -> DataFrame:
+                 out: str = "idx") -> DataFrame:
     """Zero-based position of each row in ``key`` order (keys must be unique).
 
     Rows are split into ordered buckets that are a pure function of the key:
-    a text prefix for text order (lexicographic order agrees with prefix
-    order), or equal-width ranges between the minimum and maximum for
-    numbers. Each bucket is numbered on its own and shifted by the running
-    count of the buckets before it, which is computed over the small table
-    of bucket counts. No step places all rows in one partition.
+    ranges of ``rows_per_bucket`` whole numbers, or a text prefix that leaves
+    about as many endings made of digits. Each bucket is numbered on its own
+    and shifted by the running count of the buckets before it, which is
+    computed over the table of bucket counts. No step places all rows in one
+    partition. Rows with a NULL key are a bucket of their own and come first.
     """
     if out in ("__b", "__i", "__off") or {"__b", "__i", "__off"} & set(df.columns):
         raise ValueError("global_index uses the column names __b, __i and __off internally")
     k = F.col(key)
     if text_order:
-        keyed = df.withColumn("__b", F.substring(k.cast("string"), 1, prefix_len))
+        longest = df.agg((F.max(F.length(k.cast("string"))) - (len(str(rows_per_bucket)) - 1)).alias("__len"))
+        keyed = (attach(df, longest)
+                 .withColumn("__b", k.cast("string").substr(F.lit(1), F.greatest(F.lit(1), F.col("__len")))).drop("__len"))
         order = [k.cast("string")]
     else:
-        stats = df.agg(F.min(k).alias("__lo"), F.max(k).alias("__hi"), F.count(F.lit(1)).alias("__n"))
-        nb = F.greatest(F.lit(1), F.ceil(F.col("__n") / F.lit(rows_per_bucket)))
-        width = F.greatest(F.lit(1.0), (F.col("__hi") - F.col("__lo") + 1).cast("double") / nb)
-        keyed = (attach(df, stats)
-                 .withColumn("__b", F.floor((k - F.col("__lo")).cast("double") / width).cast("bigint"))
-                 .drop("__lo", "__hi", "__n"))
+        keyed = df.withColumn("__b", F.floor(k / rows_per_bucket).cast("bigint"))
         order = [k]
     sizes = keyed.groupBy("__b").agg(F.count(F.lit(1)).alias("__c"))
     running = Window.orderBy("__b").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    offsets = sizes.select("__b", (F.sum("__c").over(running) - F.col("__c")).alias("__off"))
+    offsets = sizes.select(F.col("__b").alias("__of"), (F.sum("__c").over(running) - F.col("__c")).alias("__off"))
     local = Window.partitionBy("__b").orderBy(*order)
     numbered = keyed.withColumn("__i", F.row_number().over(local) - 1)
-    return (numbered.join(F.broadcast(offsets), "__b")
+    return (numbered.join(offsets, F.col("__b").eqNullSafe(F.col("__of")))
             .withColumn(out, (F.col("__i") + F.col("__off")).cast("bigint"))
-            .drop("__b", "__i", "__off"))
+            .drop("__b", "__i", "__off", "__of"))
 
 
 def assign_batches(df: DataFrame, key: str, size: int = 500, text_order: bool = False) -> DataFrame:
@@ -98,10 +97,15 @@ def pack_requests(parents: DataFrame, key: str, cost: str, max_ops: int = 25, ma
     packed = per_slice.select("__slice", "__ps", F.aggregate("__ps", init, step).alias("__st"))
     local = packed.select("__slice", F.col("__st")["req"].alias("__nreq"),
                           F.inline(F.arrays_zip(F.col("__ps").alias("p"), F.col("__st")["out"].alias("r"))))
-    slice_reqs = packed.select("__slice", F.col("__st")["req"].alias("__n")).distinct()
-    running = Window.orderBy("__slice").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    offsets = slice_reqs.select("__slice", (F.sum("__n").over(running) - F.col("__n")).alias("__off"))
-    res = local.join(F.broadcast(offsets), "__slice")
+    # A running sum in two levels: within blocks of slices, then over one row per block.
+    counts = packed.select("__slice", F.col("__st")["req"].alias("__n"),
+                           F.floor(F.col("__slice") / SLICES_PER_BLOCK).alias("__block"))
+    blocks = counts.groupBy("__block").agg(F.sum("__n").alias("__n"))
+    before = blocks.select("__block", (F.sum("__n").over(Window.orderBy("__block")) - F.col("__n")).alias("__before"))
+    within = F.sum("__n").over(Window.partitionBy("__block").orderBy("__slice")) - F.col("__n")
+    offsets = (counts.withColumn("__within", within).join(before, "__block")
+               .select("__slice", (F.col("__within") + F.col("__before")).alias("__off")))
+    res = local.join(offsets, "__slice")
     request = F.when(F.col("r") > 0, (F.col("r") + F.col("__off")).cast("bigint"))
     return res.select(F.col("p")["k"].alias(key), F.col("p")["c"].cast("bigint").alias(cost), request.alias("request"),
                       F.when(F.col("r") == 0, F.lit("oversize")).alias("reason"))

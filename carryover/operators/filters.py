@@ -19,8 +19,8 @@ def apply_mapping(df: DataFrame, spec: dict[str, str | Column | list], types: di
     """One ``select`` from a mapping spec; other columns are dropped.
 
     A value may be a source column name (renamed; ignored when the column is
-    absent), a ``Column`` expression, or a list of names copied into several
-    fields. ``types`` adds typed NULL fields for targets with no source.
+    absent), a ``Column`` expression, or a list of names, of which the first
+    that holds a value is taken. One source may feed several fields. ``types`` adds typed NULL fields for targets with no source.
     """
     present = set(df.columns)
     out = []
@@ -30,6 +30,8 @@ def apply_mapping(df: DataFrame, spec: dict[str, str | Column | list], types: di
         elif isinstance(source, str):
             if source in present:
                 out.append(F.col(source).alias(target))
+        elif found := [F.col(name) for name in source if name in present]:
+            out.append(F.coalesce(*found).alias(target))
     for target, dtype in (types or {}).items():
         if target not in spec:
             out.append(F.lit(None).cast(dtype).alias(target))
@@ -148,12 +150,3 @@ def trim_strings(df: DataFrame) -> DataFrame:
 def sort_rows(df: DataFrame, keys: Sequence[Column]) -> DataFrame:
     """Multi-key sort with explicit directions and NULL placement (range-partitioned, not one task)."""
     return df.orderBy(*keys)
-
-
-def cap_rows(df: DataFrame, n: int | None, key: str) -> DataFrame:
-    """Optional cap for trial loads, applied after ordering by key (never before deduplication).
-
-    ``n=None`` keeps every row; a cap is a deliberate trial-load feature, not
-    a way to shrink a production run.
-    """
-    return df if n is None else df.orderBy(F.col(key)).limit(n)

@@ -282,7 +282,7 @@ def field_report_of(target: DataFrame, samples: int = 3, cut: int = 50) -> DataF
     cols = target.columns
     aggs = [F.count(F.lit(1)).alias("__rows")]
     for i, c in enumerate(cols):
-        present = ~is_blank(c) if types[c] == "string" else F.col(c).isNotNull()
+        present = F.col(c).isNotNull() & (F.col(c) != "") if types[c] == "string" else F.col(c).isNotNull()
         aggs.append(F.count_if(present).alias(f"__p{i}"))
     wide = target.agg(*aggs)
 

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from carryover.functions.columns import make_alias, make_username
+from carryover.functions.columns import make_alias, make_username, strip_ws
 from carryover.operators import reconcile as rec
 from carryover.operators.joins import match_by_substring
 from carryover.plans.cohort import CUTOFF
@@ -25,7 +25,7 @@ DEFAULT_LAST_NAME = "Officer"
 
 
 def officer_code(col: str = "assigned_to") -> Column:
-    return F.trim(F.col(col))
+    return strip_ws(col)
 
 
 def coded_visits(visits: DataFrame) -> DataFrame:
@@ -154,7 +154,7 @@ def provision_officers(spark: SparkSession, base: str) -> DataFrame:
     return provision(src.visit_member, src.staff)
 
 
-def get_or_create(wanted: DataFrame, mapped: DataFrame, existing: DataFrame, max_suffix: int = 9) -> DataFrame:
+def get_or_create(wanted: DataFrame, mapped: DataFrame, existing: DataFrame) -> DataFrame:
     """Reuse a mapped or same-username identity, else create one, trying suffixes on collision.
 
     ``wanted``: code, found, username (with domain, before suffixing).
@@ -178,10 +178,16 @@ def get_or_create(wanted: DataFrame, mapped: DataFrame, existing: DataFrame, max
     stem, dom = F.substring(F.col("username"), 1, at - 1), F.expr("substring(username, instr(username, '@'))")
     cand = creating.withColumn("__stem", stem).withColumn("__dom", dom).withColumn(
         "__k", F.row_number().over(Window.partitionBy("username").orderBy("code")))
-    # Candidate names per base username: plain, then suffixes 2..max_suffix+1.
-    bases = cand.select("username", "__stem", "__dom").distinct()
-    options = bases.select("username", F.posexplode(F.sequence(F.lit(1), F.lit(max_suffix + 1))).alias("__opt", "__s"))
-    options = options.join(bases, "username").withColumn(
+    # Candidate names per base username: as many as there are officers to name and names taken with any number.
+    def plain(name: str) -> Column:
+        return F.regexp_replace(name, "[0-9]*@", "@")
+
+    taken = e.groupBy(plain("__e").alias("__plain")).agg(F.count(F.lit(1)).alias("__taken"))
+    bases = (cand.groupBy("username", "__stem", "__dom").agg(F.count(F.lit(1)).alias("__wanted"))
+             .join(taken, plain("username") == F.col("__plain"), "left")
+             .withColumn("__names", F.col("__wanted") + F.coalesce("__taken", F.lit(0))))
+    options = bases.select("username", F.posexplode(F.sequence(F.lit(1).cast("bigint"), F.col("__names"))).alias("__opt", "__s"))
+    options = options.join(bases.select("username", "__stem", "__dom"), "username").withColumn(
         "__name", F.when(F.col("__s") == 1, F.col("username")).otherwise(
             F.concat(F.col("__stem"), F.col("__s").cast("string"), F.col("__dom"))))
     free = options.join(e, F.col("__name") == F.col("__e"), "left_anti")
@@ -207,7 +213,7 @@ def retry_officers(rejects: DataFrame, visits: DataFrame, crosswalk: DataFrame)
     from carryover.plans.contacts import latest_officer
     off = latest_officer(visits.join(rejects.select("customer_id"), "customer_id", "left_semi"))
     cw = crosswalk.select(F.col("code").alias("__c"), "user_id")
-    j = off.join(F.broadcast(cw), F.col("officer_code") == F.col("__c"), "left")
+    j = off.join(cw, F.col("officer_code") == F.col("__c"), "left")
     return j.select(F.col("customer_id").cast("string").alias("external_id"), "officer_code",
                     F.when(F.col("__c").isNotNull(), F.col("user_id")).alias("user_id"),
                     F.when(F.col("__c").isNotNull(), "Mapped").otherwise("Not Found").alias("result"))

@@ -270,9 +270,9 @@ def orphan_references(spark: SparkSession, base: str) -> DataFrame:
     parts = []
     for child, col, parent, key in REFERENCES:
         parents = src[parent].select(F.col(key).alias("__p")).where(F.col("__p").isNotNull())
-        dangling = src[child].select(F.col(col).alias("k")).where(F.col("k").isNotNull()).join(
+        dangling = src[child].groupBy(F.col(col).alias("k")).agg(F.count(F.lit(1)).alias("n")).where(F.col("k").isNotNull()).join(
             parents, F.col("k") == F.col("__p"), "left_anti")
-        parts.append(dangling.agg(F.count_distinct("k").alias("orphan_keys"), F.count(F.lit(1)).alias("orphan_rows"))
+        parts.append(dangling.agg(F.count(F.lit(1)).alias("orphan_keys"), F.coalesce(F.sum("n"), F.lit(0)).alias("orphan_rows"))
                      .select(F.lit(f"{child}.{col}").alias("link"), "orphan_keys", "orphan_rows"))
     return union_all(parts)
 

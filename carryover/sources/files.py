@@ -79,9 +79,9 @@ def scan_crosswalk(spark: SparkSession, path: str, key: str, value: str, order:
     else:
         sort = [F.col(order).desc()]
     w = Window.partitionBy(key).orderBy(*sort)
-    kept = (raw.where(F.col(key).isNotNull())
+    usable = F.col(value).isNull() | (F.col(value) != error_marker)
+    kept = (raw.where(F.col(key).isNotNull() & usable)
             .withColumn("__rn", F.row_number().over(w)).where(F.col("__rn") == 1))
-    kept = kept.where(F.col(value).isNull() | (F.col(value) != error_marker))
     return kept.select(key, value)
 
 

@@ -25,11 +25,6 @@ from carryover.plans.cohort import CREDITS_ACCOUNT, CUTOFF
 from carryover.session import new_run_dir
 from carryover.sources.tables import SCHEMAS, Sources, table_path
 
-# Repeated service lines are identical rows; copies reaching the stream within
-# this time of each other are counted once.
-DEDUP_DELAY = "7 days"
-
-
 @dataclass
 class StreamRun:
     """Folders of one streaming job: checkpoint and per-batch outputs."""
@@ -109,19 +104,6 @@ def read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
 
-def deduplicated_lines(stream: DataFrame) -> DataFrame:
-    """Service lines with repeats removed; no line is ever dropped as late.
-
-    The watermark runs on the time a line reaches the stream, which only moves
-    forward, so an old line (by its own dates) arriving after newer ones is
-    still counted. Repeats of a line are dropped while they arrive within
-    ``DEDUP_DELAY`` of the first copy, which bounds the state to that window.
-    """
-    timed = stream.withColumn("__arrival", F.current_timestamp())
-    return (timed.withWatermark("__arrival", DEDUP_DELAY)
-            .dropDuplicatesWithinWatermark(["service_id"]).drop("__arrival"))
-
-
 # ------------------------------------------------------------------ cohort
 
 
@@ -170,27 +152,25 @@ def is_late(created: Column, period: Column, days: int = LATE_AFTER_DAYS) -> Col
 def stream_return_totals(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
     """Running days and wages per return; very late lines go to a side table."""
     run = run_for(spark, "return-totals", root)
-    lines = deduplicated_lines(read_stream(spark, base, "service"))
-    totals_path, late_path = run.output("partials"), run.output("late_lines")
+    lines = read_stream(spark, base, "service")
+    lines_path, late_path = run.output("lines"), run.output("late_lines")
 
-    def partials(batch: DataFrame) -> DataFrame:
+    def counted(batch: DataFrame) -> DataFrame:
         late = is_late(F.col("created_when"), F.col("period_end"))
-        return batch.groupBy("wsr_id").agg(
-            F.count_if(~late).alias("lines"),
-            F.sum(F.when(~late, F.col("days_worked"))).alias("days"),
-            F.sum(F.when(~late, F.col("wages"))).cast("decimal(28,2)").alias("wages"),
-            F.count_if(late).alias("late_lines"))
+        return batch.select("service_id", "wsr_id", "days_worked", "wages", late.alias("late")).dropDuplicates(["service_id"])
 
     def late_rows(batch: DataFrame) -> DataFrame:
-        return batch.where(is_late(F.col("created_when"), F.col("period_end")))
-    run_to_end(lines, multi_writer([batch_writer(totals_path, partials), batch_writer(late_path, late_rows)]),
+        return batch.where(is_late(F.col("created_when"), F.col("period_end"))).dropDuplicates(["service_id"])
+    run_to_end(lines, multi_writer([batch_writer(lines_path, counted), batch_writer(late_path, late_rows)]),
                run.checkpoint)
-    parts = read_batches(spark, totals_path, "wsr_id bigint, lines bigint, days bigint, wages decimal(28,2), late_lines bigint")
-    return parts.groupBy("wsr_id").agg(
-        F.sum("lines").cast("bigint").alias("lines"),
-        F.coalesce(F.sum("days"), F.lit(0)).cast("bigint").alias("days"),
-        F.coalesce(F.sum("wages"), F.lit(0)).cast("decimal(28,2)").alias("wages"),
-        F.sum("late_lines").cast("bigint").alias("late_lines"))
+    # Copies of a line are equal, however far apart they arrive, so they are removed when the batches are folded.
+    seen = read_batches(spark, lines_path, "service_id bigint, wsr_id bigint, days_worked bigint, wages decimal(18,2), late boolean")
+    on_time = ~F.col("late")
+    return seen.dropDuplicates(["service_id"]).groupBy("wsr_id").agg(
+        F.count_if(on_time).alias("lines"),
+        F.coalesce(F.sum(F.when(on_time, F.col("days_worked"))), F.lit(0)).cast("bigint").alias("days"),
+        F.coalesce(F.sum(F.when(on_time, F.col("wages"))), F.lit(0)).cast("decimal(28,2)").alias("wages"),
+        F.count_if("late").alias("late_lines"))
 
 
 # ------------------------------------------------------------------ arrivals by month
@@ -205,21 +185,17 @@ def months_back(ts: Column, months: int) -> Column:
 def stream_arrivals_by_month(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
     """Service lines and wages per calendar month of arrival (tumbling monthly windows)."""
     run = run_for(spark, "arrivals", root)
-    lines = deduplicated_lines(read_stream(spark, base, "service"))
-    path = run.output("partials")
+    lines = read_stream(spark, base, "service")
+    path = run.output("lines")
 
-    def partials(batch: DataFrame) -> DataFrame:
+    def arrived(batch: DataFrame) -> DataFrame:
         month = F.date_trunc("month", F.col("created_when")).cast("timestamp_ntz")
         back = F.coalesce(F.col("period_end") < months_back(F.col("created_when"), 12), F.lit(False))
-        return batch.groupBy(month.alias("month_start")).agg(
-            F.count(F.lit(1)).alias("lines"), F.sum("wages").cast("decimal(28,2)").alias("wages"),
-            F.count_if(back).alias("back_dated"))
-    run_to_end(lines, batch_writer(path, partials), run.checkpoint)
-    parts = read_batches(spark, path, "month_start timestamp_ntz, lines bigint, wages decimal(28,2), back_dated bigint")
-    return parts.groupBy("month_start").agg(
-        F.sum("lines").cast("bigint").alias("lines"),
-        F.sum("wages").cast("decimal(28,2)").alias("wages"),
-        F.sum("back_dated").cast("bigint").alias("back_dated"))
+        return batch.select("service_id", month.alias("month_start"), "wages", back.alias("back")).dropDuplicates(["service_id"])
+    run_to_end(lines, batch_writer(path, arrived), run.checkpoint)
+    seen = read_batches(spark, path, "service_id bigint, month_start timestamp_ntz, wages decimal(18,2), back boolean")
+    return seen.dropDuplicates(["service_id"]).groupBy("month_start").agg(
+        F.count(F.lit(1)).alias("lines"), F.sum("wages").cast("decimal(28,2)").alias("wages"), F.count_if("back").alias("back_dated"))
 
 
 # ------------------------------------------------------------------ latest officer
@@ -262,7 +238,7 @@ def stream_return_upsert(spark: SparkSession, base: str, root: str | None = None
     Each batch maps its returns against the static adjustments, invoices and
     employers, sets aside unknown employers, and appends the mapped rows
     tagged with the batch id. The target is the fold of those rows per
-    external id in batch order where a NULL never overwrites a value.
+    external id, the latest submission last, where a NULL never overwrites a value.
     """
     from carryover.plans.returns import map_returns
     run = run_for(spark, "return-upsert", root)
@@ -291,5 +267,5 @@ def stream_return_upsert(spark: SparkSession, base: str, root: str | None = None
               "wages decimal(18,2), charges decimal(18,2), interest decimal(18,2), invoice_amount decimal(18,2)")
     ups = read_batches(spark, up_path, schema + ", batch_id bigint")
     return ups.groupBy("external_id").agg(
-        *[F.max_by(F.col(c), F.when(F.col(c).isNotNull(), F.col("batch_id"))).alias(c) for c in cols[1:]]
+        *[F.max_by(F.col(c), F.when(F.col(c).isNotNull(), F.struct("submitted", "batch_id"))).alias(c) for c in cols[1:]]
     ).select(*cols)

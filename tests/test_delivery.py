@@ -17,10 +17,17 @@ def test_global_index_numeric_matches_sorted_order(spark):
 def test_global_index_text_order(spark):
     keys = [str(k) for k in random.Random(3).sample(range(1, 100_000), 1500)] + ["", "9", "10"]
     df = spark.createDataFrame([(k,) for k in keys], "k string").repartition(5)
-    got = {r["k"]: r["idx"] for r in D.global_index(df, "k", text_order=True, prefix_len=2).collect()}
+    got = {r["k"]: r["idx"] for r in D.global_index(df, "k", text_order=True, rows_per_bucket=100).collect()}
     assert got == {k: i for i, k in enumerate(sorted(keys))}
 
 
+def test_global_index_keeps_rows_without_a_key(spark):
+    df = spark.createDataFrame([(5,), (None,), (2_000_001,)], "k bigint")
+    assert {r["k"]: r["idx"] for r in D.global_index(df, "k").collect()} == {None: 0, 5: 1, 2_000_001: 2}
+    text = df.selectExpr("cast(k as string) k")
+    assert {r["k"]: r["idx"] for r in D.global_index(text, "k", text_order=True).collect()} == {None: 0, "2000001": 1, "5": 2}
+
+
 def test_assign_batches(spark):
     df = spark.createDataFrame([(k,) for k in range(1, 1206)], "k bigint")
     out = {r["k"]: (r["idx"], r["batch"], r["batch_size"]) for r in D.assign_batches(df, "k", 500).collect()}

@@ -102,12 +102,23 @@ def test_scan_registry_aliases_awkward_names(spark):
     assert [tuple(r) for r in out.collect()] == [("51824753556", "Active")]
 
 
-def test_trim_sort_and_cap(spark):
+def test_trim_and_sort(spark):
     df = spark.createDataFrame([(" a\t", 2), ("b\n", 1), (None, 3)], "s string, k int")
     assert [r["s"] for r in X.trim_strings(df).orderBy("k").collect()] == ["b", "a", None]
     assert [r["k"] for r in X.sort_rows(df, [F.col("s").asc_nulls_first()]).collect()] == [3, 2, 1]
-    assert [r["k"] for r in X.cap_rows(df, 2, "k").collect()] == [1, 2]
-    assert X.cap_rows(df, None, "k").count() == 3
+
+
+def test_mapping_takes_the_first_value_of_a_list(spark):
+    df = spark.createDataFrame([("a", None), (None, "b")], "x string, y string")
+    out = X.apply_mapping(df, {"one": ["x", "absent", "y"], "two": "x", "none": ["absent"]})
+    assert [tuple(r) for r in out.collect()] == [("a", "a"), ("b", None)]
+
+
+def test_crosswalk_skips_errors_before_the_last_row_wins(spark, tmp_path):
+    from carryover.sources.files import scan_crosswalk
+    (tmp_path / "c.csv").write_text("code,user\nA,U1\nA,ERROR\nB,U2\nB,U3\nC,ERROR\n")
+    found = scan_crosswalk(spark, str(tmp_path / "c.csv"), "code", "user")
+    assert sorted(map(tuple, found.collect())) == [("A", "U1"), ("B", "U3")]
 
 
 def test_staged_facts_prune_year_folders(spark, sf_small, tmp_path):
