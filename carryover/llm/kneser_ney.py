@@ -30,7 +30,7 @@ from carryover.llm.arrays import mixed, slices, words_of
 from carryover.llm.staging import new_run_dir, staged
 
 END = np.int64(0x5E17D0FE)
-SHARD_TOKENS = 4_000_000
+SHARD_TOKENS = 1_000_000
 SPREAD = 16
 PARTS = "first long, last long, rows long, path string"
 
