@@ -176,3 +176,26 @@ def changed_links(df: DataFrame, key: str, new_col: str, existing: DataFrame, ol
                .when(~is_new & old.isNotNull() & new.isNull(), F.lit("stale"))
                .otherwise(F.lit("missing")))
     return j.withColumn("send", send).withColumn("outcome", outcome).drop("__ek", "__old", "__exists")
+
+
+def follow_path(df: DataFrame, path: Sequence[tuple[str, DataFrame, str]], field: str, out: str) -> DataFrame:
+    """Add a field of a distant parent, reached over any number of links.
+
+    ``path`` lists (foreign key, table, key of that table), nearest table
+    first; the first foreign key is a column of ``df``, each further one of
+    the table before it. Keys must be unique. A NULL key or a missing row
+    anywhere gives NULL and keeps the row.
+
+    The path is resolved from its far end, so ``df``, usually the largest
+    table, is joined once however long the path is.
+    """
+    keyed = None
+    for i in reversed(range(len(path))):
+        _, table, key = path[i]
+        if keyed is None:
+            keyed = table.select(F.col(key).alias("__key"), F.col(field).alias("__field"))
+        else:
+            near = table.select(F.col(key).alias("__near"), F.col(path[i + 1][0]).alias("__link"))
+            keyed = (near.join(keyed, near["__link"] == keyed["__key"], "left")
+                     .select(F.col("__near").alias("__key"), "__field"))
+    return df.join(keyed, df[path[0][0]] == keyed["__key"], "left").drop("__key").withColumnRenamed("__field", out)

@@ -70,7 +70,7 @@ def account_candidates(src: Sources, cutoff: int = CUTOFF, with_registry: bool =
 def _address(prefix: str) -> dict[str, Column]:
     return {
         f"{prefix}street": street_line(f"{prefix}street", f"{prefix}street2"),
-        f"{prefix}city": F.col(f"{prefix}suburb"),
+        f"{prefix}city": strip_ws(f"{prefix}suburb"),
         f"{prefix}state": strip_ws(f"{prefix}state"),
         f"{prefix}postcode": strip_ws(f"{prefix}postcode"),
         f"{prefix}country": strip_ws(f"{prefix}country_code"),

@@ -146,6 +146,25 @@ def load_contacts(spark: SparkSession, base: str, cutoff: int = CUTOFF) -> DataF
     return build_contacts(Sources(spark, base), cutoff)
 
 
+def load_contacts_dev(spark: SparkSession, base: str) -> DataFrame:
+    """Development contact load: eight fields, linked to the employer of the latest open spell, active or not."""
+    src = Sources(spark, base)
+    open_spells = src.employment_period.where(F.col("effective_to_date").isNull())
+    latest = top_per_key(open_spells, ["worker_id"], spell_order()).select("worker_id", "employer_id")
+    known = src.employer.select(F.col("customer_id").alias("__known"))
+    links = latest.join(known, latest["employer_id"] == known["__known"], "left").select("worker_id", "__known")
+    w = src.worker.join(links, src.worker["customer_id"] == links["worker_id"], "left")
+    return w.select(
+        id_to_text("customer_id").alias("external_id"),
+        blank_to_null("first_name").alias("first_name"),
+        blank_to_null("surname", "Unknown").alias("last_name"),
+        F.to_date("date_of_birth").alias("birthdate"),
+        blank_to_null("email_address").alias("email"),
+        blank_to_null("telephone1_no").alias("other_phone"),
+        blank_to_null("mobile_phone_no").alias("mobile"),
+        id_to_text("__known").alias("account_external_id"))
+
+
 def contact_links(src: Sources, cutoff: int = CUTOFF) -> DataFrame:
     """external_id and account link for every worker (the slice of a contact the links need)."""
     w = src.worker.select("customer_id")

@@ -1,6 +1,6 @@
 """Catalog of the jobs that read only the source extracts, by name."""
 
-from carryover.plans import accounts, cohort, contacts, officers, profiling, returns
+from carryover.plans import accounts, cohort, contacts, officers, profiling, returns, service_analysis
 
 JOBS = {
     "active_employers": cohort.active_employers,
@@ -23,8 +23,11 @@ JOBS = {
     "contact_acceptance_checks": contacts.contact_acceptance_checks,
     "field_report": contacts.field_report,
     "validate_contacts": contacts.validate_contacts,
+    "load_contacts_dev": contacts.load_contacts_dev,
     "load_returns": returns.load_returns,
     "load_return_families": returns.load_return_families,
+    "load_return_families_rejected": returns.load_return_families_rejected,
+    "return_request_fields": returns.return_request_fields,
     "quarantine_returns": returns.quarantine_returns,
     "first_invoice_per_return": returns.first_invoice_per_return,
     "validate_returns": returns.validate_returns,
@@ -40,6 +43,9 @@ JOBS = {
     "orphan_officer_codes": officers.orphan_officer_codes,
     "officer_name_matches": officers.officer_name_matches,
     "provision_officers": officers.provision_officers,
+    "return_period_gaps": service_analysis.return_period_gaps,
+    "service_outside_spells": service_analysis.service_outside_spells,
+    "wages_by_employer_state": service_analysis.wages_by_employer_state,
 }
 JOBS.update({name: getattr(profiling, name) for name in [
     "column_population", "text_length_profile", "phone_length_histogram", "phone_prefix_profile",

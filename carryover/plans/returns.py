@@ -205,7 +205,8 @@ def pack_requests(spark: SparkSession, base: str, cutoff: int = CUTOFF, max_ops:
     """Group returns and their lines into requests of bounded size, never splitting a return."""
     src = Sources(spark, base)
     parents = src.wsr.where(F.col("period_end") >= cutoff)
-    costs = family_costs(parents, src.service.dropDuplicates())
+    lines = src.service.join(parents.select("wsr_id"), "wsr_id", "left_semi")
+    costs = family_costs(parents, lines)
     return pack_parents(costs, "wsr_id", "cost", max_ops, max_parents)
 
 
@@ -274,26 +275,113 @@ def load_return_families(spark: SparkSession, base: str, cutoff: int = CUTOFF, m
     return family_operations(packed, None, children)
 
 
+def load_return_families_rejected(spark: SparkSession, base: str, cutoff: int = CUTOFF, max_ops: int = 25) -> DataFrame:
+    """Every return and service line that the family load does not send, with its first reason.
+
+    'no_employer' takes a return and all its lines, 'no_worker' one line, and
+    'oversize' a return whose lines with a worker leave no room for it in a
+    request. Together with the sent operations this accounts for each input row.
+    """
+    src = Sources(spark, base)
+    known = src.employer.select(F.col("customer_id").alias("__known")).distinct()
+    chosen = returns_since(src, cutoff).select("wsr_id", "employer_id")
+    lines = (src.service.where(F.col("period_end") >= cutoff).dropDuplicates()
+             .join(chosen.select("wsr_id"), "wsr_id", "left_semi").select("wsr_id", "service_id", "worker"))
+    sent = lines.groupBy(F.col("wsr_id").alias("__w")).agg(F.count("worker").alias("__children"))
+    judged = (chosen.join(known, chosen["employer_id"] == known["__known"], "left")
+              .join(sent, chosen["wsr_id"] == sent["__w"], "left")
+              .select("wsr_id", F.when(F.col("__known").isNull(), "no_employer")
+                      .when(F.coalesce("__children", F.lit(0)) + 1 > max_ops, "oversize").alias("__parent_reason")))
+    parents = judged.select(F.lit("parent").alias("kind"), id_to_text("wsr_id").alias("external_id"),
+                            F.lit(None).cast("string").alias("parent_external_id"), F.col("__parent_reason").alias("reason"))
+    reason = (F.when(F.col("__parent_reason") == "no_employer", "no_employer").when(F.col("worker").isNull(), "no_worker")
+              .otherwise(F.col("__parent_reason")))
+    children = lines.join(judged, "wsr_id").select(
+        F.lit("child").alias("kind"), composite_key("wsr_id", "service_id").alias("external_id"),
+        id_to_text("wsr_id").alias("parent_external_id"), reason.alias("reason"))
+    return parents.unionByName(children).where(F.col("reason").isNotNull()).select(
+        "kind", "external_id", "parent_external_id", F.lit(None).cast("bigint").alias("request"),
+        F.lit(None).cast("int").alias("op_index"), F.lit(True).alias("rejected"), "reason")
+
+
+def nested_rejects(rejected: DataFrame) -> DataFrame:
+    """Rejected rows as one record per return, its rejected lines inside; ``reason`` is NULL for a return that was sent."""
+    owner = F.coalesce("parent_external_id", "external_id")
+    line = F.when(F.col("kind") == "child", F.struct("external_id", "reason"))
+    return rejected.groupBy(owner.alias("return_external_id")).agg(
+        F.max(F.when(F.col("kind") == "parent", F.col("reason"))).alias("reason"),
+        F.sort_array(F.collect_list(line)).alias("lines"))
+
+
+def return_fields(returns: DataFrame, invoices: DataFrame) -> DataFrame:
+    """external_id and ``fields`` (target field -> text) of every return, NULLs included.
+
+    The invoice is the return's own line with the smallest invoice id, then detail id.
+    """
+    own = top_per_key(invoices.where(F.col("wsr_id").isNotNull()), ["wsr_id"], invoice_order()).select(
+        F.col("wsr_id").alias("__iw"), "amount", "payment_due_date")
+    j = returns.join(own, returns["wsr_id"] == own["__iw"], "left")
+    return j.select(id_to_text("wsr_id").alias("__parent"), field_map({
+        "External_Id__c": id_to_text("wsr_id"),
+        "Employer__r": id_to_text("employer_id"),
+        "ReturnSubmittedDate__c": F.to_date("date_received"),
+        "TotalDaysWorked__c": F.col("employer_days"),
+        "TotalDaysReported__c": F.col("employer_days"),
+        "TotalWagesReported__c": F.col("employer_total_wages"),
+        "Charges__c": F.col("contribution_amount"),
+        "InvoiceAmount__c": F.col("amount"),
+        "AmountPayable__c": F.col("amount"),
+        "InvoiceDueDate__c": F.to_date("payment_due_date"),
+    }).alias("__parent_fields"))
+
+
+def field_map(fields: dict[str, Column]) -> Column:
+    """Map from field name to its value as text."""
+    return F.create_map(*[c for name, value in fields.items() for c in (F.lit(name), value.cast("string"))])
+
+
+def with_fields(ops: DataFrame, returns: DataFrame, invoices: DataFrame) -> DataFrame:
+    """Operations with ``fields``: the target fields each one sends, empty ones left out."""
+    line = field_map({
+        "External_Id__c": F.col("external_id"),
+        "Return__c": F.concat(F.lit("@{return_"), F.col("parent_external_id"), F.lit(".id}")),
+        "Worker__r": F.col("worker_external_id"),
+        "ServicePeriod__c": F.col("service_period"),
+        "DaysWorked__c": F.col("days_worked"),
+        "WagesEarned__c": F.col("wages"),
+    })
+    parents = ops.where(F.col("kind") == "parent").join(
+        return_fields(returns, invoices), F.col("external_id") == F.col("__parent"), "left")
+    sent = (parents.withColumn("fields", F.col("__parent_fields")).drop("__parent", "__parent_fields")
+            .unionByName(ops.where(F.col("kind") == "child").withColumn("fields", line)))
+    return sent.withColumn("fields", F.map_filter("fields", lambda _, v: v.isNotNull()))
+
+
+def sent_operations(spark: SparkSession, base: str, cutoff: int = CUTOFF) -> DataFrame:
+    """The operations that the family load sends, with their fields."""
+    src = Sources(spark, base)
+    sent = load_return_families(spark, base, cutoff).where(~F.col("rejected"))
+    return with_fields(sent, returns_since(src, cutoff), src.invoice_line)
+
+
+def return_request_fields(spark: SparkSession, base: str, cutoff: int = CUTOFF) -> DataFrame:
+    """One row per field in the request body of each return and service line that is sent."""
+    return sent_operations(spark, base, cutoff).select("external_id", F.explode("fields").alias("field", "value"))
+
+
 def build_requests_of(ops: DataFrame) -> DataFrame:
     """Render each request as an ordered list of nested operations (JSON-ready).
 
-    A parent is an upsert by external id with a reference id; its children
-    are creates that point to the parent through that reference.
+    ``ops`` has ``fields`` as from :func:`with_fields`. A parent is an upsert
+    by external id with a reference id; its children are creates that point
+    to the parent through that reference.
     """
-    body = F.when(F.col("kind") == "parent",
-                  F.to_json(F.struct(F.col("external_id").alias("External_Id__c")), {"ignoreNullFields": "true"})
-                  ).otherwise(F.to_json(F.struct(
-                      F.col("external_id").alias("External_Id__c"),
-                      F.concat(F.lit("@{ref_"), F.col("parent_external_id"), F.lit(".id}")).alias("Return__c"),
-                      F.col("worker_external_id").alias("Worker__c"), F.col("days_worked").alias("Days__c"),
-                      F.col("wages").cast("string").alias("Wages__c"),
-                      F.col("service_period").alias("Period__c")), {"ignoreNullFields": "true"}))
+    parent = F.col("kind") == "parent"
     op = F.struct(
         F.col("op_index").alias("op_index"),
-        F.when(F.col("kind") == "parent", F.lit("PATCH")).otherwise(F.lit("POST")).alias("method"),
-        F.when(F.col("kind") == "parent", F.concat(F.lit("ref_"), F.col("external_id")))
-         .otherwise(F.concat(F.lit("child_"), F.col("external_id"))).alias("reference_id"),
-        F.col("kind"), F.col("external_id"), body.alias("body"))
+        F.when(parent, F.lit("PATCH")).otherwise(F.lit("POST")).alias("method"),
+        F.concat(F.when(parent, F.lit("return_")).otherwise(F.lit("line_")), F.col("external_id")).alias("reference_id"),
+        F.col("kind"), F.col("external_id"), F.to_json("fields").alias("body"))
     return (ops.where(F.col("request").isNotNull())
             .groupBy("request").agg(F.array_sort(F.collect_list(op)).alias("operations"))
             .withColumn("n_operations", F.size("operations")))
@@ -301,7 +389,7 @@ def build_requests_of(ops: DataFrame) -> DataFrame:
 
 def build_requests(spark: SparkSession, base: str, cutoff: int = CUTOFF) -> DataFrame:
     """Each packed request rendered as ordered nested operations."""
-    return build_requests_of(load_return_families(spark, base, cutoff))
+    return build_requests_of(sent_operations(spark, base, cutoff))
 
 
 RESPONSE_SCHEMA = T.StructType([

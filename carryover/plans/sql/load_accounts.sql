@@ -12,9 +12,9 @@ reg AS (SELECT * FROM (
 SELECT e.customer_id::VARCHAR AS external_id, e.abn::VARCHAR AS abn, e.acn::VARCHAR AS acn,
        NULLIF(regexp_replace(e.trading_name, '^[ \t\n\r\f\v]+|[ \t\n\r\f\v]+$', '', 'g'), '') AS name,
        CAST(e.employment_start_date AS DATE) AS employment_commenced,
-       NULLIF(regexp_replace(concat_ws(' ', b.street, b.street2), '^[ \t\n\r\f\v]+|[ \t\n\r\f\v]+$', '', 'g'), '') AS billing_street, b.suburb AS billing_city,
+       NULLIF(regexp_replace(concat_ws(' ', b.street, b.street2), '^[ \t\n\r\f\v]+|[ \t\n\r\f\v]+$', '', 'g'), '') AS billing_street, regexp_replace(b.suburb, '^[ \t\n\r\f\v]+|[ \t\n\r\f\v]+$', '', 'g') AS billing_city,
        regexp_replace(b.state, '^[ \t\n\r\f\v]+|[ \t\n\r\f\v]+$', '', 'g') AS billing_state, regexp_replace(b.postcode, '^[ \t\n\r\f\v]+|[ \t\n\r\f\v]+$', '', 'g') AS billing_postcode, regexp_replace(b.country_code, '^[ \t\n\r\f\v]+|[ \t\n\r\f\v]+$', '', 'g') AS billing_country,
-       NULLIF(regexp_replace(concat_ws(' ', s.street, s.street2), '^[ \t\n\r\f\v]+|[ \t\n\r\f\v]+$', '', 'g'), '') AS shipping_street, s.suburb AS shipping_city,
+       NULLIF(regexp_replace(concat_ws(' ', s.street, s.street2), '^[ \t\n\r\f\v]+|[ \t\n\r\f\v]+$', '', 'g'), '') AS shipping_street, regexp_replace(s.suburb, '^[ \t\n\r\f\v]+|[ \t\n\r\f\v]+$', '', 'g') AS shipping_city,
        regexp_replace(s.state, '^[ \t\n\r\f\v]+|[ \t\n\r\f\v]+$', '', 'g') AS shipping_state, regexp_replace(s.postcode, '^[ \t\n\r\f\v]+|[ \t\n\r\f\v]+$', '', 'g') AS shipping_postcode, regexp_replace(s.country_code, '^[ \t\n\r\f\v]+|[ \t\n\r\f\v]+$', '', 'g') AS shipping_country,
        COALESCE(e.address_id <> e.postal_address_id, false) AS postal_different,
        regexp_replace(e.email_address, '^[ \t\n\r\f\v]+|[ \t\n\r\f\v]+$', '', 'g') AS business_email, hc.n AS employees,

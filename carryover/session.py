@@ -3,12 +3,13 @@
 Jobs never create machine-local temporary folders. Anything they must
 materialise (a new version of a keyed table, a cut in a long lineage,
 a streaming checkpoint) goes under the shared folder the cluster names in
-``spark.checkpoint.dir``. Tests and the local runner set that setting only
-when it is unset.
+``spark.checkpoint.dir``. Only a local session, where every task shares the
+machine, gets a temporary folder when that setting is missing.
 """
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -50,15 +51,19 @@ def build_session(
 
 
 def shared_dir(spark: SparkSession, required: bool = True) -> str | None:
-    """The cluster-wide folder named by ``spark.checkpoint.dir``."""
+    """The cluster-wide folder named by ``spark.checkpoint.dir``.
+
+    A local session without the setting gets a temporary folder; a cluster
+    session without it raises, or returns None unless ``required``.
+    """
     value = spark.conf.get("spark.checkpoint.dir", None)
     if not value:
         value = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not value and required:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; jobs that write intermediate "
-            "versions need a shared folder"
-        )
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; jobs that write intermediate versions need a shared folder")
+        value = tempfile.mkdtemp(prefix="carryover-")
+        spark.conf.set("spark.checkpoint.dir", value)
     return value
 
 
@@ -69,18 +74,14 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
 
 
 def cut_lineage(df):
-    """Materialise ``df`` in the shared checkpoint folder when the cluster names one.
+    """Materialise ``df`` in the shared checkpoint folder.
 
     Used where an expensive intermediate (an aggregate over the largest
     table) is read by several later passes: it is computed once, written
     reliably, and survives the loss of the executors that produced it.
-    Without a checkpoint folder the frame is returned unchanged and is
-    recomputed by each pass.
     """
-    sc = df.sparkSession.sparkContext
-    if sc.getCheckpointDir() is None:
-        conf_dir = df.sparkSession.conf.get("spark.checkpoint.dir", None)
-        if not conf_dir:
-            return df
-        sc.setCheckpointDir(conf_dir)
+    folder = shared_dir(df.sparkSession)
+    context = df.sparkSession.sparkContext
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(folder)
     return df.checkpoint(eager=True)
