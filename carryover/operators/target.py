@@ -81,6 +81,24 @@ def upsert(target: DataFrame, changes: DataFrame, key: str = "external_id") -> M
     return Mutation(state, rejects)
 
 
+def compare_changes(target: DataFrame, rows: DataFrame, cols: Sequence[str], key: str = "external_id") -> DataFrame:
+    """``rows`` with ``change`` (created, updated or unchanged) and ``changed_fields``.
+
+    Only ``cols`` are compared. A NULL never overwrites, so only non-NULL values
+    that differ from the stored ones count; a stored NULL differs.
+    """
+    cols = sorted(c for c in cols if c != key)
+    stored = target.where(F.col(key).isNotNull()).select(
+        F.col(key).alias("__tk"), *[F.col(c).alias(f"__t_{c}") for c in cols])
+    differing = F.array_compact(F.array(*[
+        F.when(F.col(c).isNotNull() & ~F.col(c).eqNullSafe(F.col(f"__t_{c}")), F.lit(c)) for c in cols]))
+    found = F.col("__tk").isNotNull()
+    return rows.join(stored, rows[key] == stored["__tk"], "left").select(
+        *rows.columns,
+        F.when(~found, "created").when(F.size(differing) > 0, "updated").otherwise("unchanged").alias("change"),
+        F.when(found, differing).otherwise(F.array().cast("array<string>")).alias("changed_fields"))
+
+
 def update_by_id(target: DataFrame, changes: DataFrame, cols: Sequence[str], key: str = "external_id",
                  flag: str | None = "updated") -> tuple[Mutation, DataFrame]:
     """Update ``cols`` on matched keys only, sending NULLs too.
@@ -238,6 +256,15 @@ class TableVersions:
             return None
         return self.spark.read.parquet(f"{self.root}/v{v}")
 
+    def read_or_empty(self, schema) -> DataFrame:
+        """The current version, or no rows of ``schema`` before the first one."""
+        current = self.read()
+        return self.spark.createDataFrame([], schema) if current is None else current
+
+    def upsert(self, changes: DataFrame, key: str = "external_id") -> int:
+        """Publish a version with ``changes`` merged in."""
+        return self.publish(upsert(self.read_or_empty(changes.schema), changes, key).state)
+
     def publish(self, df: DataFrame) -> int:
         nxt = (self.current() or 0) + 1
         df.write.mode("errorifexists").parquet(f"{self.root}/v{nxt}")

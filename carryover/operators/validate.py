@@ -116,10 +116,17 @@ def validate(df: DataFrame, rules: Sequence[Rule], uniques: Sequence[Unique] = (
     return out.withColumn("blocking", F.coalesce(blocking, F.lit(False)))
 
 
-def is_blocking(issues: DataFrame) -> bool:
-    """True when any CRITICAL rule has violations (one tiny action)."""
-    row = issues.agg(F.bool_or((F.col("severity") == CRITICAL) & (F.col("violations") > 0)).alias("b")).first()
-    return bool(row and row["b"])
+def critical_error(df: DataFrame, rules: Sequence[Rule], uniques: Sequence[Unique] = (), out: str = "error") -> DataFrame:
+    """Tag each row with its first CRITICAL issue, NULL for rows that may be loaded."""
+    checks = [(f"{r.rule} {r.column}", r.checked & r.fails) for r in rules if r.severity == CRITICAL]
+    for i, u in enumerate(uniques):
+        if u.severity == CRITICAL:
+            # NULL keys get a value of their own each, so that they never gather in one group.
+            spread = F.coalesce(u.key.cast("string"), F.concat(F.lit("\0"), F.monotonically_increasing_id().cast("string")))
+            df = df.withColumn(f"__u{i}", spread)
+            df = df.withColumn(f"__n{i}", F.count(F.lit(1)).over(Window.partitionBy(f"__u{i}")))
+            checks.append((f"{u.rule} {u.column}", F.col(f"__n{i}") > 1))
+    return split_invalid(df, checks, out).drop(*[f"__{k}{i}" for i in range(len(uniques)) for k in "un"])
 
 
 def check_overflow(df: DataFrame, cols: Sequence[str], limit: str = "999999999999.99") -> DataFrame:

@@ -8,8 +8,6 @@ checks, so every report describes exactly the rows that are loaded.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,9 +18,11 @@ from carryover.functions.columns import (
 from carryover.operators.aggregates import attach
 from carryover.operators import reconcile as rec
 from carryover.operators import validate as val
+from carryover.operators.delivery import assign_batches
 from carryover.operators.joins import code_values, join_roles, resolve_code_set, top_per_key
-from carryover.operators.target import TableVersions, upsert
+from carryover.operators.target import TableVersions, compare_changes
 from carryover.plans.cohort import CUTOFF, active_headcount
+from carryover.session import cut_lineage
 from carryover.sources.files import sink_csv
 from carryover.sources.tables import Sources
 
@@ -139,46 +139,55 @@ def validate_accounts(spark: SparkSession, base: str, cutoff: int = CUTOFF) -> D
 # ---------------------------------------------------------------- the load
 
 
-@dataclass
-class LoadResult:
-    version: int
-    target: DataFrame
-    rejects_path: str
-    report: DataFrame
-
-
-class BlockedLoad(RuntimeError):
-    """Raised when validation finds CRITICAL issues; nothing is written."""
+REJECT_COLUMNS = ["batch", "idx", "external_id", "error"]
 
 
-def run_account_load(spark: SparkSession, base: str, target_root: str, rejects_path: str,
-                     cutoff: int = CUTOFF, batch_size: int = 500, allow_critical: bool = False) -> LoadResult:
-    """Validate, upsert into the account table, write rejects and reconcile.
+def run_account_load(rows: DataFrame, target_root: str, run_root: str, batch_size: int = 500) -> DataFrame:
+    """Load account rows: check, set aside, upsert a new target version, write rejects and the report.
 
-    Any CRITICAL validation issue stops the load before anything is written,
-    unless ``allow_critical`` is set by an operator who accepts those rows.
-    The new target version is written beside the current one; the current
-    version is read, never overwritten.
+    Rows with a CRITICAL issue (no key, no name, a repeated key) are written
+    to ``run_root/rejects`` with their place in the delivery and the issue;
+    their stored accounts stay as they are. All others are upserted. The
+    version being read is never overwritten. Returns the reconciliation
+    report, which is also written to ``run_root/report`` as headed CSV.
     """
-    from carryover.operators.delivery import assign_batches
-
-    src = Sources(spark, base)
-    cand = account_candidates(src, cutoff)
-    issues = validate_account_rows(map_accounts(cand, owners=F.col("owner_perform_tradework")))
-    if not allow_critical and val.is_blocking(issues):
-        raise BlockedLoad("validation found critical issues; the load is stopped")
-    rows = map_accounts(cand)
+    spark = rows.sparkSession
+    placed = assign_batches(rows, "external_id", batch_size, text_order=True).drop("batch_size")
+    checked = cut_lineage(val.critical_error(placed, *account_rules()))
     table = TableVersions(spark, target_root)
-    current = table.read()
-    if current is None:
-        current = spark.createDataFrame([], rows.schema)
-    mutation = upsert(current, rows, "external_id")
-    version = table.publish(mutation.state)
-    batched = assign_batches(mutation.rejects.select("external_id"), "external_id", batch_size, text_order=True)
-    sink_csv(batched.select("batch", "idx", "external_id", F.lit("repeated key in changes").alias("error")),
-             rejects_path, ["batch", "idx", "external_id", "error"])
-    target = table.read(version)
-    return LoadResult(version, target, rejects_path, reconcile_accounts_report(rows, target))
+    before = table.read_or_empty(rows.schema)
+    accepted = checked.where(F.col("error").isNull()).select(*rows.columns)
+    after = table.read(table.upsert(accepted))
+    rejects = checked.where(F.col("error").isNotNull())
+    sink_csv(rejects, f"{run_root}/rejects", REJECT_COLUMNS)
+    keys = before.select(F.col("external_id").alias("__k")).where(F.col("__k").isNotNull())
+    sent = (accepted.join(keys, accepted["external_id"] == keys["__k"], "left")
+            .agg(F.count_if(F.col("__k").isNull()).alias("created"), F.count("__k").alias("updated")))
+    counts = attach(rejects.agg(F.count(F.lit(1)).alias("rejected")), sent)
+    outcomes = rec.metric_rows(counts, [(m, F.col(m), F.lit(None), F.lit(None)) for m in ("rejected", "created", "updated")])
+    report = reconcile_accounts_report(checked.select(*rows.columns), after, at_least=True).unionByName(outcomes)
+    sink_csv(report, f"{run_root}/report", single_file=True)
+    return report
+
+
+def refresh_accounts(rows: DataFrame, target_root: str, run_root: str) -> DataFrame:
+    """Send only accounts that are new or differ from the stored ones.
+
+    Returns external_id, outcome (rejected, created, updated or unchanged) and
+    the changed fields. Rejected rows are written to ``run_root/rejects``. An
+    immediate second run sends nothing and publishes no version.
+    """
+    table = TableVersions(rows.sparkSession, target_root)
+    checked = val.critical_error(rows, *account_rules())
+    compared = cut_lineage(compare_changes(table.read_or_empty(rows.schema), checked, rows.columns))
+    ok = F.col("error").isNull()
+    changes = compared.where(ok & (F.col("change") != "unchanged")).select(*rows.columns)
+    if not changes.isEmpty():
+        table.upsert(changes)
+    sink_csv(compared.where(~ok), f"{run_root}/rejects", ["external_id", "error"])
+    return compared.select("external_id", F.when(ok, F.col("change")).otherwise("rejected").alias("outcome"),
+                           F.when(ok & (F.col("change") == "updated"), F.col("changed_fields"))
+                           .otherwise(F.array().cast("array<string>")).alias("changed_fields"))
 
 
 # ---------------------------------------------------------------- reports
@@ -186,8 +195,13 @@ def run_account_load(spark: SparkSession, base: str, target_root: str, rejects_p
 POPULATED_FIELDS = ["name", "abn", "business_email", "billing_street", "registration_date"]
 
 
-def reconcile_accounts_report(source: DataFrame, target: DataFrame, fields=POPULATED_FIELDS) -> DataFrame:
-    """Source rows against managed target rows, duplicate external ids, and field population."""
+def reconcile_accounts_report(source: DataFrame, target: DataFrame, fields=POPULATED_FIELDS,
+                              at_least: bool = False) -> DataFrame:
+    """Source rows against managed target rows, duplicate external ids, and field population.
+
+    The target passes with at most the source's rows; with ``at_least``, for a
+    target that held accounts before, with at least as many.
+    """
     managed = target.where(F.col("external_id").isNotNull())
     types = dict(target.dtypes)
 
@@ -199,10 +213,11 @@ def reconcile_accounts_report(source: DataFrame, target: DataFrame, fields=POPUL
            .agg(F.count_if(F.col("n") > 1).alias("dups")))
     tgt = managed.agg(F.count(F.lit(1)).alias("managed"), *[F.count_if(present(c)).alias(f"p_{c}") for c in fields])
     wide = attach(attach(src_rows, dup), tgt)
+    enough = F.col("managed") >= F.col("source_rows") if at_least else F.col("managed") <= F.col("source_rows")
     metrics = [
         ("source_rows", F.col("source_rows"), F.lit(None), F.lit(None)),
         ("target_managed_rows", F.col("managed"), F.lit(None),
-         F.when(F.col("managed") <= F.col("source_rows"), "PASS").otherwise("FAIL")),
+         F.when(enough, "PASS").otherwise("FAIL")),
         ("duplicate_external_ids", F.col("dups"), F.lit(None), F.when(F.col("dups") == 0, "PASS").otherwise("FAIL")),
     ]
     for c in fields:
@@ -365,37 +380,31 @@ def backfill_registry(accounts: DataFrame, registry: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- resumable delivery
 
 
-def resumable_upsert(spark: SparkSession, rows: DataFrame, target_root: str, progress_root: str,
+def resumable_upsert(spark: SparkSession, rows: DataFrame, target_root: str, run_root: str,
                      key: str = "external_id", batch_size: int = 500, max_batches: int | None = None) -> int:
-    """Upsert ``rows`` in key-ordered batches, skipping batches already delivered.
-
-    Delivered batch numbers are appended to ``progress_root`` only after the
-    target version holding them is published, so a restart never skips an
-    undelivered batch; a batch replayed after a crash between the two
-    writes is an idempotent upsert. ``max_batches`` limits one run (trial
-    loads, or a run stopped part-way). Returns the published version.
+    """Upsert ``rows`` in key-ordered batches, going on where a stopped run of the same load ended.
+
+    The first call of a load stages the rows with their batch numbers under
+    ``run_root``; later calls read them from there, so a source that has
+    changed meanwhile moves no row to another batch. Batches are recorded as
+    delivered only after the target version holding them is published: a
+    batch repeated after a crash in between is an idempotent upsert. Each load
+    needs a ``run_root`` of its own. ``max_batches`` limits one call. Returns
+    the published version, or the current one when nothing was left to send.
     """
-    from pyspark.sql.window import Window
-
-    from carryover.operators.delivery import assign_batches
-    from carryover.streaming.service_streams import read_batches
-
-    batched = assign_batches(rows, key, batch_size, text_order=True).drop("idx", "batch_size")
-    done = read_batches(spark, progress_root, "batch bigint, version int")
-    pending = batched.join(done.select("batch"), "batch", "left_anti")
+    staged = TableVersions(spark, f"{run_root}/rows")
+    if staged.current() is None:
+        staged.publish(assign_batches(rows, key, batch_size, text_order=True).drop("idx", "batch_size"))
+    progress = TableVersions(spark, f"{run_root}/delivered")
+    done = progress.read_or_empty("batch bigint, version int")
+    pending = staged.read().join(done.select("batch"), "batch", "left_anti")
+    numbers = pending.select("batch").distinct()
     if max_batches is not None:
-        # One row per pending batch number: a small table to rank.
-        first = (pending.select("batch").distinct()
-                 .withColumn("__r", F.row_number().over(Window.orderBy("batch")))
-                 .where(F.col("__r") <= max_batches).select("batch"))
-        pending = pending.join(F.broadcast(first), "batch", "left_semi")
-    pending = pending.select(*rows.columns, "batch")
+        numbers = numbers.orderBy("batch").limit(max_batches)
+        pending = pending.join(numbers, "batch", "left_semi")
     table = TableVersions(spark, target_root)
-    current = table.read()
-    if current is None:
-        current = spark.createDataFrame([], pending.schema)
-    version = table.publish(upsert(current, pending, key).state)
-    delivered = table.read(version).where(F.col(key).isNotNull()).select("batch").distinct()
-    delivered.join(done.select("batch"), "batch", "left_anti").withColumn("version", F.lit(version)) \
-        .write.mode("append").parquet(progress_root)
+    if pending.isEmpty():
+        return table.current()
+    version = table.upsert(pending.select(*rows.columns, "batch"), key)
+    progress.publish(done.unionByName(numbers.withColumn("version", F.lit(version))))
     return version

@@ -8,6 +8,8 @@ are packed into bounded requests and rendered as ordered operations.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -51,7 +53,8 @@ def employer_interest(src: Sources) -> DataFrame:
             .agg(F.sum("statutory_interest").alias("interest")))
 
 
-def map_returns(src: Sources, wsr: DataFrame) -> DataFrame:
+def map_returns(src: Sources, wsr: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Returns as the target stores them; ``keep`` adds source columns under their own names."""
     inv = first_invoices(src).select(F.col("customer_id").alias("__ic"), F.col("wsr_period").alias("__ip"),
                                      F.col("amount").alias("invoice_amount"),
                                      F.to_date("payment_due_date").alias("due_date"),
@@ -72,7 +75,7 @@ def map_returns(src: Sources, wsr: DataFrame) -> DataFrame:
         F.col("interest").cast("decimal(18,2)").alias("interest"),
         F.col("invoice_amount").cast("decimal(18,2)").alias("invoice_amount"),
         "due_date", "invoice_status",
-        F.col("__k").isNotNull().alias("accepted"))
+        F.col("__k").isNotNull().alias("accepted"), *keep)
 
 
 def build_returns(src: Sources, cutoff: int = CUTOFF) -> DataFrame:

@@ -131,6 +131,12 @@ class Sources:
             self._cache[name] = read_source(self.spark, self.base, name)
         return self._cache[name]
 
+    def replace(self, name: str, df: DataFrame) -> Sources:
+        """The same extracts with ``df`` in place of one of them."""
+        other = Sources(self.spark, self.base)
+        other._cache = self._cache | {name: df}
+        return other
+
     def exists(self, name: str) -> bool:
         path = table_path(self.base, name)
         if "://" not in path:

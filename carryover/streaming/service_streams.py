@@ -50,14 +50,15 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return fs.exists(p) and fs.getFileStatus(p).isDirectory()
 
 
-def read_stream(spark: SparkSession, base: str, table: str, files_per_trigger: int = 1) -> DataFrame:
+def read_stream(spark: SparkSession, base: str, table: str, bytes_per_trigger: int = 16 << 30) -> DataFrame:
     """A source extract as a stream of newly arriving files (explicit schema).
 
     A table stored as a folder streams every file added to it; a table stored
-    as one file streams that file.
+    as one file streams that file. A micro-batch takes as many waiting files as
+    stay below ``bytes_per_trigger``.
     """
     path = table_path(base, table)
-    reader = spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_trigger)
+    reader = spark.readStream.schema(SCHEMAS[table]).option("maxBytesPerTrigger", bytes_per_trigger)
     if is_folder(spark, path):
         return reader.parquet(path)
     folder, name = path.rsplit("/", 1)
@@ -159,10 +160,13 @@ def stream_return_totals(spark: SparkSession, base: str, root: str | None = None
         late = is_late(F.col("created_when"), F.col("period_end"))
         return batch.select("service_id", "wsr_id", "days_worked", "wages", late.alias("late")).dropDuplicates(["service_id"])
 
-    def late_rows(batch: DataFrame) -> DataFrame:
-        return batch.where(is_late(F.col("created_when"), F.col("period_end"))).dropDuplicates(["service_id"])
-    run_to_end(lines, multi_writer([batch_writer(lines_path, counted), batch_writer(late_path, late_rows)]),
-               run.checkpoint)
+    def write_late(batch: DataFrame, batch_id: int) -> None:
+        """Late lines that no earlier batch has written; a repeated batch compares with earlier ones only."""
+        rows = batch.where(is_late(F.col("created_when"), F.col("period_end"))).dropDuplicates(["service_id"])
+        written = (read_batches(spark, late_path, "service_id bigint, batch_id bigint")
+                   .where(F.col("batch_id") < batch_id).select("service_id"))
+        rows.join(written, "service_id", "left_anti").write.mode("overwrite").parquet(f"{late_path}/batch_id={batch_id}")
+    run_to_end(lines, multi_writer([batch_writer(lines_path, counted), write_late]), run.checkpoint)
     # Copies of a line are equal, however far apart they arrive, so they are removed when the batches are folded.
     seen = read_batches(spark, lines_path, "service_id bigint, wsr_id bigint, days_worked bigint, wages decimal(18,2), late boolean")
     on_time = ~F.col("late")
@@ -250,12 +254,12 @@ def stream_return_upsert(spark: SparkSession, base: str, root: str | None = None
 
     def mapped(batch: DataFrame) -> DataFrame:
         chosen = batch.where((F.col("period_end") >= cutoff) & (F.col("employer_id") != CREDITS_ACCOUNT))
-        return map_returns(src, chosen)
+        return map_returns(src, chosen, keep=["date_received"])
 
     def write(batch: DataFrame, batch_id: int) -> None:
         rows = mapped(batch).persist()
         try:
-            rows.where(F.col("accepted")).select(*cols).withColumn("batch_id", F.lit(batch_id).cast("bigint")) \
+            rows.where(F.col("accepted")).select(*cols, "date_received").withColumn("batch_id", F.lit(batch_id).cast("bigint")) \
                 .write.mode("overwrite").parquet(f"{up_path}/batch_id={batch_id}")
             rows.where(~F.col("accepted")).select("external_id", "employer_external_id") \
                 .withColumn("reason", F.lit("no account")) \
@@ -265,7 +269,7 @@ def stream_return_upsert(spark: SparkSession, base: str, root: str | None = None
     run_to_end(wsr, write, run.checkpoint)
     schema = ("external_id string, employer_external_id string, submitted date, days_worked bigint, "
               "wages decimal(18,2), charges decimal(18,2), interest decimal(18,2), invoice_amount decimal(18,2)")
-    ups = read_batches(spark, up_path, schema + ", batch_id bigint")
+    ups = read_batches(spark, up_path, schema + ", date_received timestamp_ntz, batch_id bigint")
     return ups.groupBy("external_id").agg(
-        *[F.max_by(F.col(c), F.when(F.col(c).isNotNull(), F.struct("submitted", "batch_id"))).alias(c) for c in cols[1:]]
+        *[F.max_by(F.col(c), F.when(F.col(c).isNotNull(), F.struct("date_received", "batch_id"))).alias(c) for c in cols[1:]]
     ).select(*cols)

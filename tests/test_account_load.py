@@ -1,8 +1,5 @@
 """The full account load: validate, upsert a new version, write rejects, reconcile."""
 
-import csv
-import glob
-
 import pytest
 from pyspark.sql import functions as F
 
@@ -14,25 +11,43 @@ def ordered(df):
     return sorted(map(tuple, df.collect()), key=str)
 
 
-def test_critical_issues_stop_the_load(spark, odd_dir, tmp_path):
-    target = str(tmp_path / "account")
-    with pytest.raises(accounts.BlockedLoad):
-        accounts.run_account_load(spark, odd_dir, target, str(tmp_path / "rejects"))
-    assert TableVersions(spark, target).current() is None
-
-
-def test_run_account_load_twice_is_idempotent(spark, odd_dir, tmp_path):
-    target = str(tmp_path / "account")
-    first = accounts.run_account_load(spark, odd_dir, target, str(tmp_path / "rejects1"), allow_critical=True)
-    second = accounts.run_account_load(spark, odd_dir, target, str(tmp_path / "rejects2"), allow_critical=True)
-    assert (first.version, second.version) == (1, 2)
-    assert ordered(first.target) == ordered(second.target)
-    assert first.target.count() == accounts.load_accounts(spark, odd_dir).count()
-    report = {r["metric"]: (r["count"], r["status"]) for r in second.report.collect()}
-    assert report["duplicate_external_ids"] == (0, "PASS")
-    assert report["target_managed_rows"][1] == "PASS"
-    header = next(csv.reader(open(glob.glob(str(tmp_path / "rejects1" / "*.csv"))[0])))
-    assert header == ["batch", "idx", "external_id", "error"]
+def read_csv(spark, path):
+    return spark.read.option("header", True).csv(path).collect()
+
+
+def test_nameless_accounts_are_rejected_and_the_rest_loaded(spark, odd_dir, tmp_path):
+    rows = accounts.load_accounts(spark, odd_dir)
+    target = TableVersions(spark, str(tmp_path / "account"))
+    for run in ("first", "second"):
+        report = {r["metric"]: r for r in accounts.run_account_load(rows, target.root, str(tmp_path / run)).collect()}
+        counts = {m: r["count"] for m, r in report.items()}
+        assert counts["source_rows"] == counts["rejected"] + counts["created"] + counts["updated"]
+        assert (counts["created"] == 0) == (run == "second")
+        assert report["duplicate_external_ids"]["status"] == "PASS"
+        order = sorted(r["external_id"] for r in rows.collect())
+        nameless = {r["external_id"] for r in rows.where("name IS NULL").collect()}
+        rejects = read_csv(spark, str(tmp_path / run / "rejects"))
+        assert nameless and {r["external_id"] for r in rejects} == nameless
+        for r in rejects:
+            idx = order.index(r["external_id"])
+            assert (int(r["idx"]), int(r["batch"]), r["error"]) == (idx, idx // 500 + 1, "required name")
+    assert ordered(target.read(1)) == ordered(target.read(2)) == ordered(rows.where("name IS NOT NULL"))
+
+
+def test_refresh_sends_only_differences(spark, sf_small, tmp_path):
+    rows = accounts.load_accounts(spark, sf_small).where("name IS NOT NULL")
+    some = rows.orderBy("external_id").limit(5).collect()
+    ids = [r["external_id"] for r in some]
+    target = TableVersions(spark, str(tmp_path / "account"))
+    stored = rows.where(F.col("external_id") != ids[0]).withColumn(
+        "name", F.when(F.col("external_id") == ids[1], "old").otherwise(F.col("name")))
+    target.publish(stored)
+    got = {r["external_id"]: (r["outcome"], r["changed_fields"])
+           for r in accounts.refresh_accounts(rows, target.root, str(tmp_path / "r1")).collect()}
+    assert got.pop(ids[0]) == ("created", []) and got.pop(ids[1]) == ("updated", ["name"])
+    assert set(map(str, got.values())) == {"('unchanged', [])"}
+    again = accounts.refresh_accounts(rows, target.root, str(tmp_path / "r2"))
+    assert again.where("outcome <> 'unchanged'").isEmpty() and target.current() == 2
 
 
 def test_validation_blocks_on_critical_issues(spark):
@@ -48,17 +63,41 @@ def test_validation_blocks_on_critical_issues(spark):
     assert all(r["blocking"] for r in issues.values())
 
 
-def test_resumable_upsert_skips_delivered_batches(spark, sf_small, tmp_path):
-    rows = accounts.load_accounts(spark, sf_small)
-    root = str(tmp_path)
-    accounts.resumable_upsert(spark, rows, f"{root}/t", f"{root}/p", batch_size=5, max_batches=2)
-    accounts.resumable_upsert(spark, rows, f"{root}/t", f"{root}/p", batch_size=5)
-    progress = spark.read.parquet(f"{root}/p")
-    per_batch = progress.groupBy("batch").count().collect()
-    assert all(r["count"] == 1 for r in per_batch)
-    assert sorted(r["version"] for r in progress.select("version").distinct().collect()) == [1, 2]
-    final = spark.read.parquet(f"{root}/t/v2").drop("batch")
-    assert ordered(final) == ordered(rows)
+def test_restart_sends_each_staged_row_once(spark, tmp_path):
+    def rows(keys, name):
+        return spark.createDataFrame([(f"{k:03}", name) for k in keys], "external_id string, name string")
+    target = TableVersions(spark, str(tmp_path / "t"))
+    accounts.resumable_upsert(spark, rows(range(10, 30), "a"), target.root, str(tmp_path / "one"), batch_size=5, max_batches=2)
+    assert target.read().count() == 10
+    # The source gained an early key meanwhile; the stopped load still sends what it staged.
+    accounts.resumable_upsert(spark, rows(range(9, 30), "b"), target.root, str(tmp_path / "one"), batch_size=5)
+    assert ordered(target.read().drop("batch")) == ordered(rows(range(10, 30), "a"))
+    assert accounts.resumable_upsert(spark, rows([1], "c"), target.root, str(tmp_path / "one")) == 2
+    # A later load has a run folder of its own and updates every row, also when it is stopped.
+    accounts.resumable_upsert(spark, rows(range(9, 30), "b"), target.root, str(tmp_path / "two"), batch_size=5, max_batches=1)
+    accounts.resumable_upsert(spark, rows(range(9, 30), "b"), target.root, str(tmp_path / "two"), batch_size=5)
+    assert ordered(target.read().drop("batch")) == ordered(rows(range(9, 30), "b"))
+
+
+def test_each_contact_has_one_outcome(spark, tmp_path):
+    from carryover.plans import contacts
+    rows = spark.createDataFrame([("1", "a@x"), ("2", "bad"), ("3", None), ("4", "d@x"), (None, "e@x")],
+                                 "external_id string, email string")
+    target = TableVersions(spark, str(tmp_path / "t"))
+    target.publish(rows.where("external_id = '1'").withColumn("email", F.lit("old")))
+
+    def send(batch):
+        import pandas as pd
+        if "4" in set(batch["external_id"]):
+            raise ValueError("no answer")
+        ok = [e is None or "@" in e for e in batch["email"]]
+        return pd.DataFrame({"ok": ok, "error": [None if o else "invalid email" for o in ok]})
+    got = contacts.deliver_contacts(rows, target.root, str(tmp_path / "run"), batch_size=4, send=send)
+    assert {r["external_id"]: (r["outcome"], r["error"]) for r in got.collect()} == {
+        "1": ("updated", None), "2": ("failed", "invalid email"), "3": ("created", None),
+        "4": ("failed", "batch failed: no answer"), None: ("failed", "required external_id")}
+    assert ordered(target.read()) == [("1", "a@x"), ("3", None)]
+    assert len(read_csv(spark, str(tmp_path / "run" / "rejects"))) == 3
 
 
 def test_contact_load_checks_key_and_reconciles(spark, sf_small, tmp_path):
