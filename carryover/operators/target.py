@@ -235,26 +235,28 @@ class TableVersions:
         path = jvm.org.apache.hadoop.fs.Path(self.root)
         return path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), path
 
-    def versions(self) -> list[int]:
+    def _numbers(self, complete: bool) -> list[int]:
         fs, path = self._fs()
         if not fs.exists(path):
             return []
-        out = []
-        for st in fs.listStatus(path):
-            name = st.getPath().getName()
-            if name.startswith("v") and name[1:].isdigit() and fs.exists(st.getPath().suffix("/_SUCCESS")):
-                out.append(int(name[1:]))
-        return sorted(out)
+        found = [st.getPath() for st in fs.listStatus(path)]
+        return sorted(int(p.getName()[1:]) for p in found if p.getName()[:1] == "v" and p.getName()[1:].isdigit()
+                      and (not complete or fs.exists(p.suffix("/_SUCCESS"))))
+
+    def versions(self) -> list[int]:
+        """Numbers of the versions that were written to the end."""
+        return self._numbers(complete=True)
 
     def current(self) -> int | None:
         v = self.versions()
         return v[-1] if v else None
 
-    def read(self, version: int | None = None) -> DataFrame | None:
+    def read(self, version: int | None = None, part: str | None = None) -> DataFrame | None:
+        """One version, by default the current one; ``part`` names a table of a version that holds several."""
         v = self.current() if version is None else version
         if v is None:
             return None
-        return self.spark.read.parquet(f"{self.root}/v{v}")
+        return self.spark.read.parquet(f"{self.root}/v{v}" + (f"/{part}" if part else ""))
 
     def read_or_empty(self, schema) -> DataFrame:
         """The current version, or no rows of ``schema`` before the first one."""
@@ -265,7 +267,20 @@ class TableVersions:
         """Publish a version with ``changes`` merged in."""
         return self.publish(upsert(self.read_or_empty(changes.schema), changes, key).state)
 
+    def _next(self) -> int:
+        """The number after every folder present: a version left unfinished is never written over."""
+        return max(self._numbers(complete=False), default=0) + 1
+
     def publish(self, df: DataFrame) -> int:
-        nxt = (self.current() or 0) + 1
-        df.write.mode("errorifexists").parquet(f"{self.root}/v{nxt}")
-        return nxt
+        version = self._next()
+        df.write.mode("errorifexists").parquet(f"{self.root}/v{version}")
+        return version
+
+    def publish_parts(self, tables: dict[str, DataFrame]) -> int:
+        """Publish several tables as one version, which counts only once all of them are written."""
+        version = self._next()
+        for name, df in tables.items():
+            df.write.mode("errorifexists").parquet(f"{self.root}/v{version}/{name}")
+        fs, path = self._fs()
+        fs.create(path.suffix(f"/v{version}/_SUCCESS")).close()
+        return version

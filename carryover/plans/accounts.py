@@ -20,7 +20,7 @@ from carryover.operators import reconcile as rec
 from carryover.operators import validate as val
 from carryover.operators.delivery import assign_batches
 from carryover.operators.joins import code_values, join_roles, resolve_code_set, top_per_key
-from carryover.operators.target import TableVersions, compare_changes
+from carryover.operators.target import TableVersions, compare_changes, delete_where, update_by_id
 from carryover.plans.cohort import CUTOFF, active_headcount
 from carryover.session import cut_lineage
 from carryover.sources.files import sink_csv
@@ -131,7 +131,7 @@ def validate_account_rows(rows: DataFrame) -> DataFrame:
 
 def validate_accounts(spark: SparkSession, base: str, cutoff: int = CUTOFF) -> DataFrame:
     """Pre-load validation of the account rows; any CRITICAL violation blocks the load."""
-    cand = account_candidates(Sources(spark, base), cutoff)
+    cand = account_candidates(Sources(spark, base), cutoff, with_registry=False)
     rows = map_accounts(cand, owners=F.col("owner_perform_tradework"))
     return validate_account_rows(rows)
 
@@ -376,6 +376,18 @@ def backfill_registry(accounts: DataFrame, registry: DataFrame) -> DataFrame:
     return backfill_changes(accounts, registry)
 
 
+def run_registry_backfill(table: TableVersions, registry: DataFrame) -> int:
+    """Publish the account table with its register fields refreshed."""
+    accounts = table.read()
+    changes = backfill_changes(accounts, registry)
+    fields = [c for c in changes.columns if c != "external_id"]
+    return table.publish(update_by_id(accounts, changes, fields, flag=None)[0].state)
+
+
+def run_account_delete(table: TableVersions, where: Column) -> int:
+    """Publish the account table without the managed accounts that ``where`` selects."""
+    return table.publish(delete_where(table.read(), where)[0].state)
+
 
 # ---------------------------------------------------------------- resumable delivery
 

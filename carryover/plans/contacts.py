@@ -21,7 +21,7 @@ from carryover.operators import reconcile as rec
 from carryover.operators import validate as val
 from carryover.operators.delivery import assign_batches, deliver_batches
 from carryover.operators.joins import code_values, decode, join_roles, resolve_code_set, top_per_key
-from carryover.operators.target import TableVersions, derive_relations as relations_of
+from carryover.operators.target import TableVersions, clear_fields, derive_relations as relations_of
 from carryover.plans.cohort import CUTOFF, active_headcount
 from carryover.session import cut_lineage
 from carryover.sources.files import sink_csv
@@ -408,3 +408,12 @@ def run_contact_load(spark: SparkSession, base: str, target_root: str, run_root:
     deliver_contacts(rows, target_root, run_root, batch_size, send)
     loaded = TableVersions(spark, target_root).read()
     return reconcile_contacts_report(rows, loaded, relations_of(loaded, "account_external_id", "external_id"))
+
+
+ADDRESS_FIELDS = [f"{role}_{part}" for role in ("mailing", "other") for part in ("street", "city", "state", "postcode", "country")]
+
+
+def run_address_clear(table: TableVersions) -> int:
+    """Publish the contact table with all address fields cleared where a managed contact has either street."""
+    either = F.col("mailing_street").isNotNull() | F.col("other_street").isNotNull()
+    return table.publish(clear_fields(table.read(), either, ADDRESS_FIELDS, flag=None).state)

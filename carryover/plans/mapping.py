@@ -53,7 +53,7 @@ def flatten_descriptions(descriptions: DataFrame) -> DataFrame:
 
 def _tables(spark, base, tables):
     src = Sources(spark, base)
-    return {t: src[t] for t in tables}
+    return {t: src.stored(t) for t in tables}
 
 
 def shares_of(spark: SparkSession, base: str, tables=MAPPED_TABLES) -> DataFrame:
@@ -147,23 +147,40 @@ def write_suggestions(suggestions: DataFrame, sheet_path: str, explanations_path
     sink_json(suggestions.select("table_name", "column_name", "best", "candidates"), explanations_path, single_file=True)
 
 
-# Verdict of a source/target type pair for a mapped field.
+# Target field types that hold text besides those named string, textarea or picklist.
+TEXT_FIELDS = ["email", "phone", "url", "id"]
+
+
+def measured_columns(spark: SparkSession, base: str, tables=MAPPED_TABLES) -> DataFrame:
+    """Source columns with their type and the longest value as text."""
+    parts = []
+    for name, df in _tables(spark, base, tables).items():
+        fields = df.schema.fields
+        wide = df.agg(*[F.max(F.length(F.col(f"`{f.name}`").cast("string"))).alias(f"c{i}") for i, f in enumerate(fields)])
+        parts.append(wide.select(F.inline(F.array(*[
+            F.struct(F.lit(name).alias("table_name"), F.lit(f.name).alias("column_name"),
+                     F.lit(f.dataType.simpleString()).alias("data_type"), F.col(f"c{i}").alias("longest"))
+            for i, f in enumerate(fields)]))))
+    return union_all(parts)
+
+
 def check_types(mapped: DataFrame, source_catalog: DataFrame, target_catalog: DataFrame) -> DataFrame:
     """Source and target types side by side per mapped field, with a compatibility verdict.
 
-    ``mapped``: table_name, column_name, field. ``source_catalog``:
-    table_name, column_name, data_type. ``target_catalog``: field,
-    field_type, length. The verdict is 'compatible' when both types fall in
-    the same bucket, 'check length' when text may not fit, 'incompatible'
-    otherwise, and 'unknown' when either side is missing.
+    ``mapped``: table_name, column_name, field. ``source_catalog``: columns as
+    from :func:`measured_columns`. ``target_catalog``: field, field_type,
+    length. Text fields take text and numbers: 'compatible' when the longest
+    value fits, else 'too long'. Other types are 'compatible' within the same
+    bucket and 'incompatible' otherwise; 'unknown' when either side is missing.
     """
     j = (mapped.join(source_catalog, ["table_name", "column_name"], "left")
          .join(target_catalog, "field", "left"))
     sb, tb = m.source_bucket(F.col("data_type")), m.target_bucket(F.col("field_type"))
+    text = ((tb == "string") | F.lower("field_type").isin(TEXT_FIELDS)) & sb.isin("string", "numeric")
     verdict = (F.when(F.col("data_type").isNull() | F.col("field_type").isNull(), "unknown")
-               .when((sb == "numeric") & (tb == "string"), "check length")
-               .when(sb == tb, "compatible").otherwise("incompatible"))
-    return j.select("table_name", "column_name", "field", "data_type", "field_type", "length",
+               .when(text & (F.col("longest") > F.col("length")), "too long")
+               .when(text | (sb == tb), "compatible").otherwise("incompatible"))
+    return j.select("table_name", "column_name", "field", "data_type", "field_type", "longest", "length",
                     sb.alias("source_bucket"), tb.alias("target_bucket"), verdict.alias("verdict"))
 
 

@@ -16,6 +16,7 @@ from carryover.functions.columns import make_alias, make_username, strip_ws
 from carryover.operators import reconcile as rec
 from carryover.operators.joins import match_by_substring
 from carryover.plans.cohort import CUTOFF
+from carryover.operators.target import TableVersions, merge_crosswalk
 from carryover.sources.tables import Sources
 
 # Domain appended to generated usernames.
@@ -218,3 +219,12 @@ def retry_officers(rejects: DataFrame, visits: DataFrame, crosswalk: DataFrame)
                     F.when(F.col("__c").isNotNull(), F.col("user_id")).alias("user_id"),
                     F.when(F.col("__c").isNotNull(), "Mapped").otherwise("Not Found").alias("result"))
 
+
+def run_officer_retry(table: TableVersions, retried: DataFrame) -> int:
+    """Publish the contact table with the officers found by :func:`retry_officers`."""
+    return table.upsert(retried.where(F.col("result") == "Mapped").select("external_id", F.col("user_id").alias("officer_id")))
+
+
+def run_crosswalk_update(table: TableVersions, changes: DataFrame) -> int:
+    """Publish the crosswalk with whole rows replaced by officer code and new codes appended."""
+    return table.publish(merge_crosswalk(table.read_or_empty(changes.schema), changes, "code"))

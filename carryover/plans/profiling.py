@@ -28,7 +28,7 @@ PHONE_COLUMNS = ["telephone1_no", "telephone2_no", "mobile_phone_no"]
 def column_population(spark: SparkSession, base: str) -> DataFrame:
     """Populated, NULL and empty-text counts with the NULL percentage, per table column."""
     src = Sources(spark, base)
-    return union_all([prof.profile_population(src[t], t) for t in SOURCE_TABLES])
+    return union_all([prof.profile_population(src.stored(t), t) for t in SOURCE_TABLES])
 
 
 def text_length_profile(spark: SparkSession, base: str, tables: tuple[str, ...] = ("worker", "address")) -> DataFrame:
@@ -66,7 +66,7 @@ def phone_pair_profile(spark: SparkSession, base: str) -> DataFrame:
 
 def _tables(spark, base, names=SOURCE_TABLES) -> dict[str, DataFrame]:
     src = Sources(spark, base)
-    return {t: src[t] for t in names}
+    return {t: src.stored(t) for t in names}
 
 
 def column_catalog(spark: SparkSession, base: str, include=tuple(SOURCE_TABLES), exclude=("STAFF", " code ")) -> DataFrame:
@@ -355,7 +355,7 @@ def amount_overflow(spark: SparkSession, base: str, amounts=AMOUNTS) -> DataFram
 def sample_column_values(spark: SparkSession, base: str, tables=("employer", "worker", "address"), n: int = 5) -> DataFrame:
     """Up to five distinct non-NULL values per column, as text, for mapping review."""
     src = Sources(spark, base)
-    return union_all([prof.sample_values(src[t], t, n) for t in tables])
+    return union_all([prof.sample_values(src.stored(t), t, n) for t in tables])
 
 
 def expected_columns(extra: tuple[tuple[str, str, str], ...] = (("worker", "union_code", "string"),)):

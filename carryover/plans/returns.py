@@ -19,6 +19,7 @@ from carryover.functions.columns import composite_key, id_to_text, period_month,
 from carryover.operators.aggregates import attach
 from carryover.operators.delivery import pack_requests as pack_parents
 from carryover.operators.joins import top_per_key
+from carryover.operators.target import TableVersions, delete_cascade, update_by_id, upsert
 from carryover.operators.validate import check_overflow, split_invalid
 from carryover.plans.cohort import CREDITS_ACCOUNT, CUTOFF
 from carryover.session import cut_lineage
@@ -458,7 +459,6 @@ def run_return_load(spark: SparkSession, base: str, target_root: str, rejects_pa
     stored decimals before any narrowing; set-aside rows are written with a
     reason beside the new target version.
     """
-    from carryover.operators.target import TableVersions, upsert
     from carryover.sources.files import sink_csv
 
     src = Sources(spark, base)
@@ -513,3 +513,19 @@ def invoice_coverage(spark: SparkSession, base: str, cutoff: int = CUTOFF) -> Da
     return wide.select(F.inline(F.array(*[
         F.struct(F.lit(m).alias("metric"), F.col(m).alias("returns"), percent(F.col(m), F.col("returns")).alias("pct"))
         for m in ["returns", "by_period", "by_return", "both", "neither"]])))
+
+
+def run_return_delete(tables: TableVersions, chosen: DataFrame) -> int:
+    """Delete chosen returns and their service reports; both tables are published as one version."""
+    result = delete_cascade(tables.read(part="return"), "wsr_id", tables.read(part="service_report"), "wsr_id", chosen, "wsr_id")
+    return tables.publish_parts({"service_report": result["children"][0], "return": result["parents"][0]})
+
+
+def run_totals_update(table: TableVersions, totals: DataFrame) -> int:
+    """Publish the return table with days and wages summed from its service lines.
+
+    ``totals`` is the result of :func:`rollup_totals`.
+    """
+    sums = totals.select(id_to_text("wsr_id").alias("external_id"), F.col("total_days").alias("days_worked"),
+                         F.col("total_wages").alias("wages"))
+    return table.publish(update_by_id(table.read(), sums, ["days_worked", "wages"], flag=None)[0].state)

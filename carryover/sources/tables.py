@@ -7,7 +7,6 @@ stay ``bigint`` (never floats), money stays ``decimal(18,2)`` and times stay
 
 from __future__ import annotations
 
-import os
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -138,13 +137,16 @@ class Sources:
         return other
 
     def exists(self, name: str) -> bool:
-        path = table_path(self.base, name)
-        if "://" not in path:
-            return os.path.exists(path)
-        jvm = self.spark.sparkContext._jvm
-        hpath = jvm.org.apache.hadoop.fs.Path(path)
-        fs = hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        return fs.exists(hpath)
+        """Whether the extract is stored, asked of the file system its path belongs to."""
+        path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table_path(self.base, name))
+        return path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(path)
+
+    def stored(self, name: str) -> DataFrame:
+        """The extract with the columns its files hold, for profiles and catalogs; loads use the declared schema."""
+        key = f"stored {name}"
+        if key not in self._cache:
+            self._cache[key] = self.spark.read.parquet(table_path(self.base, name))
+        return self._cache[key]
 
     def read_any(self, name: str) -> DataFrame:
         """Read a table that may have no declared schema (stored schema)."""

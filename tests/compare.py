@@ -26,7 +26,7 @@ def _norm(v):
     if isinstance(v, float) and math.isnan(v):
         return None
     if isinstance(v, decimal.Decimal):
-        return float(v)
+        return v.normalize()
     if isinstance(v, bool):
         return v
     if isinstance(v, int):
@@ -43,7 +43,7 @@ def _norm(v):
 
 
 def _sort_key(row):
-    return tuple((x is None, str(x)) for x in row)
+    return tuple((x is None, str(float(x)) if isinstance(x, (float, decimal.Decimal)) else str(x)) for x in row)
 
 
 def _close(a, b, tol):
