@@ -138,7 +138,7 @@ def test_pack_requests_job_matches_brute_force(spark, base):
 
 def test_requests_render_every_packed_operation(spark, base):
     fam = [r for r in returns.load_return_families(spark, base).collect() if r["request"] is not None]
-    reqs = returns.build_requests_of(returns.load_return_families(spark, base)).collect()
+    reqs = returns.build_requests(spark, base).collect()
     assert sum(r["n_operations"] for r in reqs) == len(fam)
     for r in reqs:
         ops = r["operations"]
