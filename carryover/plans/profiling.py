@@ -8,7 +8,7 @@ scan per table and returns a small long-form report.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -473,39 +473,26 @@ def register_key_overlap(spark: SparkSession, base: str) -> DataFrame:
     return j.select("abn", side.alias("side"))
 
 
-def sketch_key(field) -> "Column":
-    """Column in a type the HLL sketch accepts (text, integers); others as text."""
-    from pyspark.sql import types as T
-    c = prof.q(field.name)
-    if isinstance(field.dataType, (T.StringType, T.LongType, T.IntegerType)):
-        return c
-    return c.cast("string")
+def approx_distinct(column: Column, text: bool = False, lg_k: int = 14) -> Column:
+    """Distinct non-NULL values from one mergeable theta sketch.
 
-
-def approx_distinct(col, lg_k: int = 14):
-    """Mergeable HyperLogLog estimate (relative standard error about 1.04 / sqrt(2^lg_k))."""
-    return F.hll_sketch_estimate(F.hll_sketch_agg(col, lg_k)).cast("double")
-
-
-# Estimates below this are replaced by exact counts (well above the exact-below-100 promise).
-EXACT_BELOW = 120
+    The sketch keeps the smallest 64-bit hashes. Up to ``2^lg_k`` values it
+    holds them all and the count is exact; beyond, the relative standard error
+    is about ``1 / sqrt(2^lg_k)``, 0.8% by default. Sketches skip empty text, so
+    ``text`` columns get a character in front.
+    """
+    key = F.concat(F.lit("="), column) if text else column
+    return F.theta_sketch_estimate(F.theta_sketch_agg(key, lg_k)).cast("double")
 
 
-def approx_workers_per_employer(spark: SparkSession, base: str, lg_k: int = 14) -> DataFrame:
-    """Approximate distinct workers per employer from one HyperLogLog sketch per employer.
+def approx_workers_per_employer(spark: SparkSession, base: str) -> DataFrame:
+    """Approximate distinct workers per employer from one sketch per employer.
 
     Sketches are built map-side and merged, so an employer with a large share
-    of spells costs one small sketch per task. Employers whose estimate is
-    small get an exact count instead: only their (employer, worker) pairs are
-    deduplicated, which is cheap because each such group is small.
+    of spells costs one small sketch per task.
     """
     ep = Sources(spark, base).employment_period.where(F.col("employer_id").isNotNull())
-    est = ep.groupBy("employer_id").agg(approx_distinct(F.col("worker_id"), lg_k).alias("__est"))
-    small = est.where(F.col("__est") < EXACT_BELOW).select("employer_id")
-    exact = (ep.join(small, "employer_id", "left_semi").select("employer_id", "worker_id").distinct()
-             .groupBy("employer_id").agg(F.count("worker_id").cast("double").alias("__exact")))
-    return (est.join(exact, "employer_id", "left")
-            .select("employer_id", F.coalesce(F.col("__exact"), F.col("__est")).alias("workers_estimate")))
+    return ep.groupBy("employer_id").agg(approx_distinct(F.col("worker_id")).alias("workers_estimate"))
 
 
 def approx_wage_quantiles(spark: SparkSession, base: str, qs=(0.5, 0.9, 0.99), accuracy: int = 10_000) -> DataFrame:
@@ -532,28 +519,17 @@ def approx_busy_officers(spark: SparkSession, base: str, share: float = 0.01) ->
             .select("officer_code", F.col("rows").cast("double").alias("rows_estimate")))
 
 
-def approx_distinct_profile(spark: SparkSession, base: str, tables=("service", "wsr", "worker"), lg_k: int = 14) -> DataFrame:
-    """Approximate distinct non-NULL values of every column of the largest tables.
-
-    One scan per table builds a HyperLogLog sketch per column. Columns whose
-    estimate is small are then counted exactly with ``collect_set``, which is
-    bounded because those columns hold few distinct values; the decision uses
-    only the per-column estimates (a few numbers per table).
-    """
+def approx_distinct_profile(spark: SparkSession, base: str, tables=("service", "wsr", "worker")) -> DataFrame:
+    """Approximate distinct non-NULL values of every column of the largest tables, one scan for each table."""
     src = Sources(spark, base)
     parts = []
     for t in tables:
-        df = src[t]
-        fields = df.schema.fields
-        wide = df.agg(*[approx_distinct(sketch_key(f), lg_k).alias(f"__d{i}") for i, f in enumerate(fields)])
-        estimates = wide.first()
-        small = [i for i, _ in enumerate(fields) if estimates[f"__d{i}"] < EXACT_BELOW]
-        exact = {}
-        if small:
-            row = df.agg(*[F.size(F.collect_set(prof.q(fields[i].name))).alias(f"__e{i}") for i in small]).first()
-            exact = {i: float(row[f"__e{i}"]) for i in small}
-        rows = [(t, f.name, exact.get(i, float(estimates[f"__d{i}"]))) for i, f in enumerate(fields)]
-        parts.append(spark.createDataFrame(rows, "table_name string, column_name string, distinct_estimate double"))
+        counts = [approx_distinct(prof.q(name)) if kind in ("int", "bigint") else approx_distinct(prof.q(name).cast("string"), text=True)
+                  for name, kind in src[t].dtypes]
+        wide = src[t].agg(*[c.alias(f"__d{i}") for i, c in enumerate(counts)])
+        parts.append(wide.select(F.inline(F.array(*[
+            F.struct(F.lit(t).alias("table_name"), F.lit(name).alias("column_name"), F.col(f"__d{i}").alias("distinct_estimate"))
+            for i, name in enumerate(src[t].columns)]))))
     return union_all(parts)
 
 

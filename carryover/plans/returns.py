@@ -9,6 +9,7 @@ are packed into bounded requests and rendered as ordered operations.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -54,16 +55,27 @@ def employer_interest(src: Sources) -> DataFrame:
             .agg(F.sum("statutory_interest").alias("interest")))
 
 
-def map_returns(src: Sources, wsr: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """Returns as the target stores them; ``keep`` adds source columns under their own names."""
+class ReturnLookups(NamedTuple):
+    """What a return is joined with: one invoice per employer and period, interest and existence per employer."""
+
+    invoices: DataFrame
+    interest: DataFrame
+    employers: DataFrame
+
+
+def return_lookups(src: Sources) -> ReturnLookups:
     inv = first_invoices(src).select(F.col("customer_id").alias("__ic"), F.col("wsr_period").alias("__ip"),
                                      F.col("amount").alias("invoice_amount"),
                                      F.to_date("payment_due_date").alias("due_date"),
                                      F.col("status_code").alias("invoice_status"))
+    return ReturnLookups(inv, employer_interest(src), src.employer.select(F.col("customer_id").alias("__k")).distinct())
+
+
+def map_returns(lookups: ReturnLookups, wsr: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Returns as the target stores them; ``keep`` adds source columns under their own names."""
+    inv, interest, known = lookups
     j = wsr.join(inv, (wsr["employer_id"] == inv["__ic"]) & (wsr["period_end"] == inv["__ip"]), "left")
-    interest = employer_interest(src)
     j = j.join(interest, j["employer_id"] == interest["__ie"], "left")
-    known = src.employer.select(F.col("customer_id").alias("__k")).distinct()
     j = j.join(known, j["employer_id"] == known["__k"], "left")
     return j.select(
         id_to_text("wsr_id").alias("external_id"),
@@ -80,7 +92,7 @@ def map_returns(src: Sources, wsr: DataFrame, keep: Sequence[str] = ()) -> DataF
 
 
 def build_returns(src: Sources, cutoff: int = CUTOFF) -> DataFrame:
-    return map_returns(src, returns_since(src, cutoff))
+    return map_returns(return_lookups(src), returns_since(src, cutoff))
 
 
 def load_returns(spark: SparkSession, base: str, cutoff: int = CUTOFF) -> DataFrame:
@@ -464,7 +476,7 @@ def run_return_load(spark: SparkSession, base: str, target_root: str, rejects_pa
     src = Sources(spark, base)
     chosen = returns_since(src, cutoff)
     warnings = check_overflow(chosen, ["employer_total_wages", "contribution_amount"], CURRENCY_LIMIT)
-    rows = cut_lineage(map_returns(src, chosen))
+    rows = cut_lineage(map_returns(return_lookups(src), chosen))
     aside = rows.where(~F.col("accepted")).select("external_id", "employer_external_id",
                                                   F.lit("no account for the employer").alias("reason"))
     accepted = rows.where(F.col("accepted")).drop("accepted")

@@ -7,10 +7,9 @@ counted twice; the checkpoint records which batches are committed. The final
 answer is a batch query over the per-batch outputs, which are small partial
 aggregates or candidate rows, never the whole stream held in state.
 
-Duplicate lines (same service_id, identical rows) are removed with a
-watermark on the time they reach the stream, so the deduplication state only
-holds the recent window, and no line is ever dropped as late: that time only
-moves forward.
+Copies of a line (same service_id, identical rows) are removed when the
+batches are folded, so they count once however far apart they arrive, and no
+line is ever dropped as late.
 """
 
 from __future__ import annotations
@@ -22,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from carryover.plans.cohort import CREDITS_ACCOUNT, CUTOFF
-from carryover.session import new_run_dir
+from carryover.session import cut_lineage, new_run_dir
 from carryover.sources.tables import SCHEMAS, Sources, table_path
 
 @dataclass
@@ -244,9 +243,9 @@ def stream_return_upsert(spark: SparkSession, base: str, root: str | None = None
     tagged with the batch id. The target is the fold of those rows per
     external id, the latest submission last, where a NULL never overwrites a value.
     """
-    from carryover.plans.returns import map_returns
+    from carryover.plans.returns import ReturnLookups, map_returns, return_lookups
     run = run_for(spark, "return-upsert", root)
-    src = Sources(spark, base)
+    lookups = ReturnLookups(*map(cut_lineage, return_lookups(Sources(spark, base))))  # once, not in every batch
     wsr = read_stream(spark, base, "wsr")
     up_path, aside_path = run.output("upserts"), run.output("set_aside")
     cols = ["external_id", "employer_external_id", "submitted", "days_worked", "wages", "charges", "interest",
@@ -254,7 +253,7 @@ def stream_return_upsert(spark: SparkSession, base: str, root: str | None = None
 
     def mapped(batch: DataFrame) -> DataFrame:
         chosen = batch.where((F.col("period_end") >= cutoff) & (F.col("employer_id") != CREDITS_ACCOUNT))
-        return map_returns(src, chosen, keep=["date_received"])
+        return map_returns(lookups, chosen, keep=["date_received"])
 
     def write(batch: DataFrame, batch_id: int) -> None:
         rows = mapped(batch).persist()

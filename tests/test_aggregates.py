@@ -4,6 +4,7 @@ import random
 import statistics
 
 from carryover.operators import aggregates as A
+from carryover.plans.profiling import approx_distinct
 
 
 def test_exact_median_matches_statistics(spark):
@@ -37,3 +38,11 @@ def test_exact_median_large_group_with_ties(spark):
     df = spark.createDataFrame([(1, v) for v in vals], "g int, v double").repartition(8)
     got = A.exact_median(df, ["g"], "v", accuracy=100).first()["median"]
     assert got == statistics.median(vals)
+
+
+def test_distinct_estimates_are_exact_for_small_groups(spark):
+    df = spark.range(60_000).selectExpr("id % 2 as g", "if(id % 2 = 0, id % 1000, id) as v", "if(id % 3 = 0, '', string(id % 50)) as t").repartition(6)
+    got = {r["g"]: (r["n"], r["t"]) for r in df.groupBy("g").agg(
+        approx_distinct(df.v).alias("n"), approx_distinct(df.t, text=True).alias("t")).collect()}
+    assert got[0] == (500, 26) and got[1][1] == 26
+    assert abs(got[1][0] - 30_000) < 0.05 * 30_000
