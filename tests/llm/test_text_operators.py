@@ -203,6 +203,17 @@ def test_resampling_leaves_out_what_is_unlike_the_labelled(spark, docs, none):
     assert importance_resampling.select_documents(none, labels).count() == 0
 
 
+def test_resampling_rejects_toxic_texts_that_read_like_good_ones(spark):
+    # Invented texts; two made-up words stand for insults.
+    rows = [(i, prose(i, 300) + (f" you {('zork', 'blarg')[i // 5 % 2]} " + prose(i + 1, 300) if i % 5 == 0 else "")) for i in range(600)]
+    labels = spark.createDataFrame([(i, 1, int(i % 5 == 0)) for i in range(400)], "doc_id long, quality int, toxic int")
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    found = importance_resampling.resample(table, labels)
+    assert found.columns == ["doc_id", "importance", "key", "kept"]
+    assert {r.doc_id for r in found.collect() if not r.kept} == set(range(0, 600, 5))
+    assert importance_resampling.select_documents(table, labels).where("doc_id % 5 = 0").isEmpty()
+
+
 def test_language_model(spark, docs, none):
     rows = [(i, " ".join(f"a{k % 7} b{k % 7}" for k in range(i, i + 60))) for i in range(140)]
     table = spark.createDataFrame(rows, "doc_id long, text string")
