@@ -119,6 +119,25 @@ def test_licences_and_marker_phrases(spark, none):
     assert license_scan.scan_licenses(none).count() == 0
 
 
+def test_short_licence_notices(spark):
+    notices = {
+        "Licensed under the Apache License, Version 2.0.": "apache-2.0",
+        "Released under the MIT License.": "mit",
+        "// SPDX-License-Identifier: MIT": "mit",
+        "Licensed under the BSD license.": "bsd",
+        "Licensed under CC BY 4.0.": "cc-by",
+        "Licensed under CC BY-NC 4.0.": "cc-by,cc-by-nc",
+        "Licensed under the GNU General Public License, version 2": "gpl",
+        "Licensed under the Mozilla Public License, version 2.0": "mpl-2.0",
+        "You may not use the license of a driver": "",
+    }
+    rows = [(i, f"{prose(i, 80)}\n{notice}") for i, notice in enumerate(notices)] + [(i, prose(i, 80)) for i in range(100, 200)]
+    found = {r.doc_id: r for r in license_scan.scan_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert [found[i].labels for i in range(len(notices))] == list(notices.values())
+    assert all((found[i].score > 0.9) == bool(label) for i, label in enumerate(notices.values()))
+    assert all(found[i].labels == "" for i in range(100, 200))
+
+
 def test_near_duplicates_match_all_pairs(spark, none):
     pick, rows = random.Random(5), list(odd_rows())
     words = prose(9, 150).split()
