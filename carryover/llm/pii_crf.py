@@ -5,7 +5,9 @@ adds what they miss: its variables are the words that hold a digit or ``@``.
 Neighbouring words are linked, and so are distant ones that are equal or end in
 the same seven digits, so that a number found in one place is also found where
 it is written in another way. Loopy message passing settles the labels of a
-document together. Potentials are counted over all documents.
+document together. Potentials are shares counted over all documents. A mention
+that the patterns miss while they match a linked one is not counted, as its
+label is what the field is to find.
 
 A null text is empty. Rows are judged one by one, also when they repeat an id or
 have none.
@@ -34,6 +36,8 @@ _CARD = re.compile(r"(?<![0-9])[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _WORD = re.compile(r"[^ \t-\r]+")
 _TELLING = re.compile(r"[0-9@]")
+DOUBT = 0.02  # how often linked mentions differ, at least
+UNSEEN = 0.1  # part of each share that follows all mentions, as patterns do not match every way of writing
 _EDGES = "()[]{}<>,;:!?.\"'"
 Span = tuple[int, int, int]  # kind, start, end
 
@@ -69,17 +73,18 @@ def pattern_spans(text: str) -> list[Span]:
 
 
 class Chain(NamedTuple):
-    """A document's variables: place, shape and known label (0: none) of each, and the linked pairs."""
+    """A document's variables: place, shape and known label (0: none) of each, the linked pairs, and which are open: linked to a match, but not matched."""
 
     places: list[tuple[int, int]]
     shapes: list[str]
     labels: np.ndarray
     next_to: np.ndarray
     alike: np.ndarray
+    open: np.ndarray
 
 
 def chain(text: str, spans: list[Span]) -> Chain | None:
-    places, shapes, next_to, alike, last, seen = [], [], [], [], -2, {}
+    places, shapes, next_to, alike, last, groups = [], [], [], [], -2, {}
     if _TELLING.search(text):
         for n, m in enumerate(_WORD.finditer(text)):
             if not _TELLING.search(m[0]):
@@ -93,9 +98,7 @@ def chain(text: str, spans: list[Span]) -> Chain | None:
             last = n
             key = digits[-7:] if len(digits) >= 7 else word.lower()
             if len(key) >= 4:
-                if key in seen:  # each to the one before it: links grow with the words, not their square
-                    alike.append((seen[key], i))
-                seen[key] = i
+                groups.setdefault(key, []).append(i)
             places.append((start, start + len(word)))
             marks = "".join(c for c in "@.-/:+%$" if c in m[0])
             shapes.append(f"{min(len(digits), 20)}{marks}{'a' if any(c.isalpha() for c in word) else ''}")
@@ -105,11 +108,17 @@ def chain(text: str, spans: list[Span]) -> Chain | None:
     ends = np.array([b for _, b in places])
     for kind, a, b in reversed(spans):
         labels[np.searchsorted(ends, a, "right") : np.searchsorted(starts, b)] = kind + 1
-    return Chain(places, shapes, labels, np.array(next_to).reshape(-1, 2).astype(int), np.array(alike).reshape(-1, 2).astype(int))
+    unsure = np.zeros(len(places), bool)
+    for group in groups.values():
+        if len(group) > 1:
+            alike += zip(group, group[1:])  # each to the one before it: links grow with the words, not their square
+            unsure[group] = (labels[group] == 0) & labels[group].any()
+    return Chain(places, shapes, labels, np.array(next_to).reshape(-1, 2).astype(int), np.array(alike).reshape(-1, 2).astype(int), unsure)
 
 
 class Potentials(NamedTuple):
     shapes: dict[str, np.ndarray]
+    new_shape: np.ndarray
     next_to: np.ndarray
     alike: np.ndarray
 
@@ -123,35 +132,41 @@ def learn(docs: DataFrame) -> Potentials:
             for text in batch["text"]:
                 text = text.as_py() or ""
                 if found := chain(text, pattern_spans(text)):
-                    sums.update(zip(found.shapes, found.labels.tolist(), [0] * len(found.shapes)))
+                    sums.update((s, k, 0) for s, k, unsure in zip(found.shapes, found.labels.tolist(), found.open.tolist()) if not unsure)
                     for name, pairs in (("next to", found.next_to), ("alike", found.alike)):
-                        sums.update((name, *p) for p in found.labels[pairs].tolist())
+                        sums.update((name, *p) for p in found.labels[pairs[~found.open[pairs].any(1)]].tolist())
         keys = list(sums)
         yield pa.record_batch([pa.array([str(k[0]) for k in keys], pa.string()), pa.array([k[1] for k in keys], pa.int64()), pa.array([k[2] for k in keys], pa.int64()), pa.array(list(sums.values()), pa.int64())], ["what", "a", "b", "n"])
 
     rows = docs.select("text").mapInArrow(count, "what string, a long, b long, n long").groupBy("what", "a", "b").agg(F.sum("n").alias("n")).collect()
     size = len(KINDS) + 1
     shapes: dict[str, np.ndarray] = {}
-    pairs = {name: np.ones((size, size)) for name in ("next to", "alike")}
+    pairs = {name: np.zeros((size, size)) for name in ("next to", "alike")}
     for r in rows:
         if r["what"] in pairs:
             pairs[r["what"]][r["a"], r["b"]] += r["n"]
         else:
-            shapes.setdefault(r["what"], np.array([2.0] + [0.1] * len(KINDS)))[r["a"]] += r["n"]
+            shapes.setdefault(r["what"], np.zeros(size))[r["a"]] += r["n"]
+    every = sum(shapes.values(), np.zeros(size))
+    every = 0.99 * every / max(every.sum(), 1) + 0.01 / size
+    every /= every.sum()
 
-    def affinity(n: np.ndarray) -> np.ndarray:
-        """How much more often two labels meet than by chance, the same in both directions."""
-        n = (n + n.T) / n.sum()
-        return n / (n.sum(0)[:, None] * n.sum(1)[None, :]) / n.sum()
+    n = pairs["next to"] + pairs["next to"].T
+    n /= max(n.sum(), 1)
+    chance = n.sum(0)[:, None] * n.sum(1)[None, :]
+    next_to = UNSEEN + (1 - UNSEEN) * np.divide(n, chance, out=np.ones_like(n), where=chance > 0)  # how much more often two labels meet than by chance
 
-    return Potentials({k: v / v.sum() for k, v in shapes.items()}, affinity(pairs["next to"]), affinity(pairs["alike"]))
+    matched = pairs["alike"][1:, 1:]
+    differ = DOUBT + (1 - DOUBT) * (1 - np.trace(matched) / matched.sum() if matched.any() else 0)
+    alike = differ + (1 - differ) * np.diag(1 / every)
+    none = np.eye(size)[0]
+    return Potentials({k: (1 - UNSEEN) * v / v.sum() + UNSEEN * every for k, v in shapes.items()}, (1 - UNSEEN) * none + UNSEEN * every, next_to, alike)
 
 
 def infer(found: Chain, potentials: Potentials, passes: int = 20) -> np.ndarray:
     """Most likely label of each variable after message passing, 0 where none is more likely than not."""
     size = len(KINDS) + 1
-    unknown = np.array([1.0] + [0.0] * len(KINDS))
-    own = np.array([potentials.shapes.get(s, unknown) for s in found.shapes])
+    own = np.array([potentials.shapes.get(s, potentials.new_shape) for s in found.shapes])
     own[found.labels > 0] = np.eye(size)[found.labels[found.labels > 0]]
     pairs = np.concatenate([found.next_to, found.alike])
     tables = np.concatenate([np.repeat(potentials.next_to[None], len(found.next_to), 0), np.repeat(potentials.alike[None], len(found.alike), 0)])

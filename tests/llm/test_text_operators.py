@@ -205,7 +205,7 @@ def test_personal_data_by_pattern_and_by_repetition(spark, docs, none):
     again = [(i, f"call +1 (202) 555-{i:04} now. Later call 202-555-{i:04} or wait 15 days") for i in range(100, 200)]
     again += [(i, f"part 202-555-{i:04} is out of stock") for i in range(300, 340)]
     found = {r.doc_id: r for r in pii_crf.find_personal_data(spark.createDataFrame(again, "doc_id long, text string")).collect()}
-    assert found[150].n_phone == 1 and "phone:5:22" in found[150].spans
+    assert found[150].n_phone == 1 and found[150].spans == "phone:5:22,phone:39:51"
     assert all(r.spans == "" for i, r in found.items() if i >= 300)
     assert pii_crf.find_personal_data(docs).count() == len(odd_rows()) and pii_crf.find_personal_data(none).count() == 0
 
