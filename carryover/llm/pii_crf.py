@@ -4,7 +4,8 @@ Patterns find e-mail addresses, IP addresses, card and phone numbers. The field
 adds what they miss: its variables are the words that hold a digit or ``@``.
 Neighbouring words are linked, and so are distant ones that are equal or end in
 the same seven digits, so that a number found in one place is also found where
-it is written in another way. Loopy message passing settles the labels of a
+it is written in another way. All places of one number are linked to one of them, a matched
+one if there is any, so a match reaches each of them directly. Loopy message passing settles the labels of a
 document together. Potentials are shares counted over all documents. A mention
 that the patterns miss while they match a linked one is not counted, as its
 label is what the field is to find.
@@ -111,7 +112,8 @@ def chain(text: str, spans: list[Span]) -> Chain | None:
     unsure = np.zeros(len(places), bool)
     for group in groups.values():
         if len(group) > 1:
-            alike += zip(group, group[1:])  # each to the one before it: links grow with the words, not their square
+            hub = next((i for i in group if labels[i]), group[0])
+            alike += [(hub, i) for i in group if i != hub]  # all to one: links grow with the words, not their square
             unsure[group] = (labels[group] == 0) & labels[group].any()
     return Chain(places, shapes, labels, np.array(next_to).reshape(-1, 2).astype(int), np.array(alike).reshape(-1, 2).astype(int), unsure)
 
@@ -163,8 +165,11 @@ def learn(docs: DataFrame) -> Potentials:
     return Potentials({k: (1 - UNSEEN) * v / v.sum() + UNSEEN * every for k, v in shapes.items()}, (1 - UNSEEN) * none + UNSEEN * every, next_to, alike)
 
 
-def infer(found: Chain, potentials: Potentials, passes: int = 20) -> np.ndarray:
-    """Most likely label of each variable after message passing, 0 where none is more likely than not."""
+def infer(found: Chain, potentials: Potentials) -> np.ndarray:
+    """Most likely label of each variable once the messages settle, 0 where none is more likely than not.
+
+    A label moves one link a pass, so there are passes enough for the longest way.
+    """
     size = len(KINDS) + 1
     own = np.array([potentials.shapes.get(s, potentials.new_shape) for s in found.shapes])
     own[found.labels > 0] = np.eye(size)[found.labels[found.labels > 0]]
@@ -174,10 +179,11 @@ def infer(found: Chain, potentials: Potentials, passes: int = 20) -> np.ndarray:
     tables, back = np.concatenate([tables, tables]), np.roll(np.arange(2 * len(pairs)), len(pairs))
     sent = np.full((len(source), size), 1 / size)
     belief = own
-    for _ in range(passes if len(pairs) else 0):
+    for _ in range(len(own) + 20 if len(pairs) else 0):
         logs = np.log(sent + 1e-30)
         gathered = np.log(own + 1e-30)
         np.add.at(gathered, target, logs)
+        gathered[found.labels > 0] = np.log(own[found.labels > 0] + 1e-30)  # many messages do not outvote a match
         out = gathered[source] - logs[back]
         out = np.exp(out - out.max(1, keepdims=True))
         new = np.einsum("ei,eij->ej", out, tables)

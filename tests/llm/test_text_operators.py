@@ -210,6 +210,14 @@ def test_personal_data_by_pattern_and_by_repetition(spark, docs, none):
     assert pii_crf.find_personal_data(docs).count() == len(odd_rows()) and pii_crf.find_personal_data(none).count() == 0
 
 
+def test_a_match_reaches_every_later_mention(spark):
+    # Invented phone numbers.
+    text = "call +1 (202) 555-0150 now." + " Or call 202-555-0150 again." * 60
+    rows = [(1, text)] + [(i, f"part 202-555-{i:04} is out of stock") for i in range(300, 340)]
+    found = {r.doc_id: r.spans for r in pii_crf.find_personal_data(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found[1].count("phone:") == 61 and all(found[i] == "" for i in range(300, 340))
+
+
 def test_resampling_leaves_out_what_is_unlike_the_labelled(spark, docs, none):
     rows = [(i, prose(i, 200)) for i in range(200)] + [(i, " ".join(f"z{k % 17}!!" for k in range(i))) for i in range(300, 340)]
     labels = spark.createDataFrame([(i, int(i < 200)) for i, _ in rows if i % 2], "doc_id long, quality int")
