@@ -19,40 +19,37 @@ from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
 from carryover.operators.aggregates import attach
+from carryover.session import cut_lineage
 
 SLICES_PER_BLOCK = 100_000
 
 
-def global_index(df: DataFrame, key: str, text_order: bool = False, rows_per_bucket: int = 1_000_000,
-                 out: str = "idx") -> DataFrame:
-    """Zero-based position of each row in ``key`` order (keys must be unique).
+def number_rows(df: DataFrame, *order: Column, out: str = "idx") -> DataFrame:
+    """Zero-based position of each row in ``order``, whatever the keys look like.
 
-    Rows are split into ordered buckets that are a pure function of the key:
-    ranges of ``rows_per_bucket`` whole numbers, or a text prefix that leaves
-    about as many endings made of digits. Each bucket is numbered on its own
-    and shifted by the running count of the buckets before it, which is
-    computed over the table of bucket counts. No step places all rows in one
-    partition. Rows with a NULL key are a bucket of their own and come first.
+    Rows are dealt into ranges of the order, sorted there and written once. A
+    row's position is its place in its range, plus the rows of all ranges
+    before. Only the counts, one for each range, meet in one task. Rows that
+    agree in ``order`` are told apart by a hash of all columns, so that a key
+    with very many rows still spreads over several ranges.
     """
-    if out in ("__b", "__i", "__off") or {"__b", "__i", "__off"} & set(df.columns):
-        raise ValueError("global_index uses the column names __b, __i and __off internally")
-    k = F.col(key)
-    if text_order:
-        longest = df.agg((F.max(F.length(k.cast("string"))) - (len(str(rows_per_bucket)) - 1)).alias("__len"))
-        keyed = (attach(df, longest)
-                 .withColumn("__b", k.cast("string").substr(F.lit(1), F.greatest(F.lit(1), F.col("__len")))).drop("__len"))
-        order = [k.cast("string")]
-    else:
-        keyed = df.withColumn("__b", F.floor(k / rows_per_bucket).cast("bigint"))
-        order = [k]
-    sizes = keyed.groupBy("__b").agg(F.count(F.lit(1)).alias("__c"))
-    running = Window.orderBy("__b").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    offsets = sizes.select(F.col("__b").alias("__of"), (F.sum("__c").over(running) - F.col("__c")).alias("__off"))
-    local = Window.partitionBy("__b").orderBy(*order)
-    numbered = keyed.withColumn("__i", F.row_number().over(local) - 1)
-    return (numbered.join(offsets, F.col("__b").eqNullSafe(F.col("__of")))
-            .withColumn(out, (F.col("__i") + F.col("__off")).cast("bigint"))
-            .drop("__b", "__i", "__off", "__of"))
+    if {"__at", "__range", "__before"} & {out, *df.columns}:
+        raise ValueError("number_rows uses the column names __at, __range and __before internally")
+    order = (*order, F.xxhash64(*[F.col("`" + c.replace("`", "``") + "`") for c in df.columns]))
+    ranged = df.repartitionByRange(*order).sortWithinPartitions(*order)
+    # the identifier holds the number of the partition above the row's place in it
+    placed = cut_lineage(ranged.withColumn("__at", F.monotonically_increasing_id()))
+    placed = placed.withColumn("__range", F.shiftright("__at", 33))
+    sizes = placed.groupBy("__range").agg(F.count(F.lit(1)).alias("__c"))
+    before = F.sum("__c").over(Window.orderBy("__range")) - F.col("__c")
+    offsets = F.broadcast(sizes.select("__range", before.alias("__before")))  # one row for each range
+    position = F.col("__at").bitwiseAND(F.lit((1 << 33) - 1)) + F.col("__before")
+    return placed.join(offsets, "__range").withColumn(out, position).drop("__at", "__range", "__before")
+
+
+def global_index(df: DataFrame, key: str, text_order: bool = False, out: str = "idx") -> DataFrame:
+    """Zero-based position of each row in ``key`` order, or in the order of the key's text; NULL keys come first."""
+    return number_rows(df, F.col(key).cast("string") if text_order else F.col(key), out=out)
 
 
 def assign_batches(df: DataFrame, key: str, size: int = 500, text_order: bool = False) -> DataFrame:

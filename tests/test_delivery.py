@@ -3,21 +3,24 @@
 import random
 
 import pandas as pd
+import pytest
+from pyspark.sql import functions as F
 
 from carryover.operators import delivery as D
+from tests.plan_nodes import single_partition_exchange, walk
 
 
 def test_global_index_numeric_matches_sorted_order(spark):
     keys = random.Random(7).sample(range(1, 10_000_000), 3000)
     df = spark.createDataFrame([(k,) for k in keys], "k bigint").repartition(7)
-    got = {r["k"]: r["idx"] for r in D.global_index(df, "k", rows_per_bucket=100).collect()}
+    got = {r["k"]: r["idx"] for r in D.global_index(df, "k").collect()}
     assert got == {k: i for i, k in enumerate(sorted(keys))}
 
 
 def test_global_index_text_order(spark):
     keys = [str(k) for k in random.Random(3).sample(range(1, 100_000), 1500)] + ["", "9", "10"]
     df = spark.createDataFrame([(k,) for k in keys], "k string").repartition(5)
-    got = {r["k"]: r["idx"] for r in D.global_index(df, "k", text_order=True, rows_per_bucket=100).collect()}
+    got = {r["k"]: r["idx"] for r in D.global_index(df, "k", text_order=True).collect()}
     assert got == {k: i for i, k in enumerate(sorted(keys))}
 
 
@@ -28,6 +31,23 @@ def test_global_index_keeps_rows_without_a_key(spark):
     assert {r["k"]: r["idx"] for r in D.global_index(text, "k", text_order=True).collect()} == {None: 0, "2000001": 1, "5": 2}
 
 
+@pytest.mark.parametrize("keys", [
+    [k * 10_000_000 for k in range(50_000)],
+    [f"{k:05}" for k in range(20_000)] + ["9" * 400],
+    [None] * 20_000 + list(range(100)),
+], ids=["far apart", "one long key", "mostly without a key"])
+def test_only_counts_meet_in_one_task(spark, static_plans, keys):
+    rows = spark.createDataFrame([(k, i) for i, k in enumerate(keys)], "k string, i int" if isinstance(keys[0], str) else "k long, i int")
+    placed = D.global_index(rows, "k")
+    found = sorted(placed.collect(), key=lambda r: r["idx"])
+    assert [r["idx"] for r in found] == list(range(len(keys)))
+    assert [r["k"] for r in found] == sorted(keys, key=lambda k: (k is not None, k))
+    in_one_task = [n for n in walk(placed._jdf.queryExecution().executedPlan()) if single_partition_exchange(n)]
+    assert [n.metrics().apply("shuffleRecordsWritten").value() <= 4 for n in in_one_task] == [True]  # one row for each range
+    sizes = placed.groupBy(F.spark_partition_id()).count().collect()
+    assert len(sizes) > 1 and max(r["count"] for r in sizes) < 0.6 * len(keys)
+
+
 def test_assign_batches(spark):
     df = spark.createDataFrame([(k,) for k in range(1, 1206)], "k bigint")
     out = {r["k"]: (r["idx"], r["batch"], r["batch_size"]) for r in D.assign_batches(df, "k", 500).collect()}

@@ -10,21 +10,13 @@
 import pytest
 
 from carryover.plans.registry import JOBS
+from tests.plan_nodes import children, name, single_partition_exchange, walk
 
 PYTHON_NODES = ("ArrowEvalPython", "BatchEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")
 REDUCING = ("HashAggregate", "ObjectHashAggregate", "SortAggregate", "TakeOrderedAndProject", "GlobalLimit",
             "CollectLimit", "LocalLimit", "WindowGroupLimit", "LocalTableScan", "RDDScan", "ExistingRDD")
 
 
-def children(node):
-    seq = node.children()
-    return [seq.apply(i) for i in range(seq.size())]
-
-
-def name(node):
-    return node.nodeName()
-
-
 def reduced(node):
     """True when every path from ``node`` down to a file scan crosses a reducing operator."""
     n = name(node)
@@ -36,24 +28,6 @@ def reduced(node):
     return all(reduced(k) for k in kids)
 
 
-def walk(node):
-    yield node
-    for k in children(node):
-        yield from walk(k)
-
-
-def single_partition_exchange(node):
-    return name(node) == "Exchange" and "SinglePartition" in node.toString().split("\n")[0]
-
-
-@pytest.fixture(scope="module")
-def static_plans(spark):
-    previous = spark.conf.get("spark.sql.adaptive.enabled")
-    spark.conf.set("spark.sql.adaptive.enabled", "false")
-    yield
-    spark.conf.set("spark.sql.adaptive.enabled", previous)
-
-
 @pytest.mark.parametrize("job", sorted(JOBS))
 def test_plan_is_jvm_side_and_never_funnels_rows(spark, sf_small, static_plans, job):
     plan = JOBS[job](spark, sf_small)._jdf.queryExecution().executedPlan()
