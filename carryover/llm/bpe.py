@@ -27,7 +27,7 @@ from carryover.llm.arrays import text_bytes
 
 PIECE = 4096
 WINDOW = 64
-REMEMBERED = 1_000_000
+REMEMBERED = 24 << 20  # bytes of remembered words and their tokens, with about 200 for each entry
 _TEXTS = 512
 _LINE = 500
 
@@ -55,6 +55,7 @@ class Codec:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.known: dict[bytes, bytes] = {}
+        self.held = 0
         # an added token that a cut goes through is seen only from this far away
         self.margin = max((len(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()), default=0)
 
@@ -63,8 +64,8 @@ class Codec:
         rows = [text.split() for text in texts]
         self.learn({w for words in rows for w in words if w not in self.known})
         found = [np.frombuffer(b"".join([self.known[w] for w in words]), "<u4") for words in rows]
-        if len(self.known) > REMEMBERED:
-            self.known.clear()
+        if self.held > REMEMBERED:
+            self.known, self.held = {}, 0
         return found
 
     def learn(self, words: set[bytes]) -> None:
@@ -76,6 +77,7 @@ class Codec:
             cuts = np.searchsorted(places, np.cumsum([0] + [len(w) + 1 for w in line]))
             self.known |= {w.encode(): ids[a:b].tobytes() for w, a, b in zip(line, cuts[:-1].tolist(), cuts[1:].tolist())}
         self.known |= {w: np.array(self.encode_long(w.decode()), "<u4").tobytes() for w in words if len(w) > PIECE}
+        self.held += sum(len(w) + len(self.known[w]) + 200 for w in words)
 
     def encode_long(self, text: str, piece: int = PIECE, window: int = WINDOW) -> list[int]:
         """Encode pieces at once, then join them two by two up to the whole text."""
@@ -125,7 +127,8 @@ def codec(path: str) -> Codec:
     return Codec(path)
 
 
-def _encoded(path: str, texts: pa.Array) -> list[np.ndarray]:
+def encoded(path: str, texts: pa.Array) -> list[np.ndarray]:
+    """The ids of each text; a null text has none."""
     found = []
     for at in range(0, len(texts), _TEXTS):
         data, where = text_bytes(texts.slice(at, _TEXTS))
@@ -139,7 +142,7 @@ def encode(docs: DataFrame, tokenizer_file: str, text: str = "text", into: str =
 
     @F.arrow_udf("array<int>")
     def ids(texts: pa.Array) -> pa.Array:
-        found = _encoded(tokenizer_file, texts)
+        found = encoded(tokenizer_file, texts)
         offsets = np.concatenate([[0], np.cumsum([len(x) for x in found])]).astype(np.int32)
         return pa.ListArray.from_arrays(offsets, np.concatenate([*found, np.empty(0, "<u4")]).astype(np.int32))
 
@@ -165,7 +168,7 @@ def round_trip_report(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     def report(texts: pa.Array) -> pa.Array:
         counts, ids_hashes, text_hashes = [], [], []
         for at in range(0, len(texts), _TEXTS):
-            ids = _encoded(tokenizer_file, texts.slice(at, _TEXTS))
+            ids = encoded(tokenizer_file, texts.slice(at, _TEXTS))
             counts += [len(x) for x in ids]
             ids_hashes += [hashlib.sha256(x.tobytes()).hexdigest() for x in ids]
             text_hashes += [hashlib.sha256(x.encode()).hexdigest() for x in codec(tokenizer_file).decode(ids)]

@@ -21,6 +21,7 @@ from carryover.llm import (
     near_dedup,
     pii_crf,
     quality_divergence,
+    token_files,
     topk_search,
 )
 
@@ -85,3 +86,8 @@ def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
 def text_likelihood(spark: SparkSession, folder: str) -> DataFrame:
     """Log probability of each text under a model learnt from six sevenths of them."""
     return kneser_ney.score(_table(spark, folder, "documents"), kneser_ney.by_checksum())
+
+
+def stored_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the tokens of all texts to files, and read each document back from them."""
+    return token_files.stored_documents(spark, token_files.write_tokens(_table(spark, folder, "documents"), word_tokenizer(), end_id=2))
