@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carryover.llm import (
+    alignment,
     bpe,
     importance_resampling,
     kneser_ney,
@@ -91,3 +92,9 @@ def text_likelihood(spark: SparkSession, folder: str) -> DataFrame:
 def stored_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Write the tokens of all texts to files, and read each document back from them."""
     return token_files.stored_documents(spark, token_files.write_tokens(_table(spark, folder, "documents"), word_tokenizer(), end_id=2))
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of a byte-level and of a piece tokenizer meet in each text."""
+    files = [os.path.join(os.environ["TOKENIZER_DIR"], name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
+    return alignment.alignment_report(_table(spark, folder, "documents"), *files)
