@@ -65,10 +65,9 @@ def _byte_values() -> np.ndarray:
     return mixed(np.arange(1, 257, dtype=np.uint64) * _FACTOR) | np.uint64(1)
 
 
-def words_of(texts: pa.Array, fold_case: bool = True) -> Words:
-    """Hash every word of every text. A long text is worked through in pieces cut at white space."""
-    data, where = text_bytes(texts)
-    found, starts, at = [], [], 0
+def located_words(data: np.ndarray, where: np.ndarray, fold_case: bool = True) -> tuple[np.ndarray, np.ndarray]:
+    """Hash and first byte of every word in texts that start at ``where``. Long texts are worked through in pieces cut at white space."""
+    found, starts, at = [np.empty(0, np.uint64)], [np.empty(0, np.int64)], 0
     while at < len(data):
         end = min(at + SLICE_BYTES, len(data))
         while end < len(data):  # go on to the next white space, as words stay whole
@@ -81,8 +80,13 @@ def words_of(texts: pa.Array, fold_case: bool = True) -> Words:
         found.append(hashes)
         starts.append(first + at)
         at = end
-    hashes = np.concatenate(found) if found else np.empty(0, np.uint64)
-    starts = np.concatenate(starts) if starts else np.empty(0, np.int64)
+    return np.concatenate(found), np.concatenate(starts)
+
+
+def words_of(texts: pa.Array, fold_case: bool = True) -> Words:
+    """Hash every word of every text."""
+    data, where = text_bytes(texts)
+    hashes, starts = located_words(data, where, fold_case)
     return Words(hashes, np.searchsorted(starts, where))
 
 

@@ -1,10 +1,10 @@
 """Encode and decode texts with a byte-pair tokenizer file.
 
 Tokenizers of this kind drop white space, so words are encoded apart and each
-task remembers the words it has met. A stretch without white space can be very
-long; it is encoded by tree concatenation: pieces are encoded side by side, and
-around each join a growing window is encoded again until it shares a token with
-both sides. Byte-pair encodings are fixed by their neighbouring tokens, so the
+worker remembers those it has met, by a hash of 64 bits. A stretch without
+white space can be very long; it is encoded by tree concatenation: pieces are
+encoded side by side, and around each join a growing window is encoded again
+until it shares a token with both sides. Byte-pair encodings are fixed by their neighbouring tokens, so the
 pieces then fit together as if the stretch had been encoded at once.
 
 A null text is empty: no tokens, and an empty text when decoded. Rows are
@@ -23,11 +23,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Encoding, Tokenizer
 
-from carryover.llm.arrays import text_bytes
+from carryover.llm.arrays import is_space, located_words, text_bytes
 
 PIECE = 4096
 WINDOW = 64
-REMEMBERED = 24 << 20  # bytes of remembered words and their tokens, with about 200 for each entry
+REMEMBERED = 64 << 20  # bytes of remembered words and their tokens
 _TEXTS = 512
 _LINE = 500
 
@@ -48,36 +48,62 @@ class Tokens:
 
 
 class Codec:
-    """A tokenizer with the words it has encoded so far."""
+    """A tokenizer with the words it has encoded so far: their hashes in order, and all their ids in one array."""
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.known: dict[bytes, bytes] = {}
-        self.held = 0
         # an added token that a cut goes through is seen only from this far away
         self.margin = max((len(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()), default=0)
-
-    def encode(self, texts: list[bytes]) -> list[np.ndarray]:
-        """The ids of each UTF-8 text. Words that none had before are encoded in one go."""
-        rows = [text.split() for text in texts]
-        self.learn({w for words in rows for w in words if w not in self.known})
-        found = [np.frombuffer(b"".join([self.known[w] for w in words]), "<u4") for words in rows]
-        if self.held > REMEMBERED:
-            self.known, self.held = {}, 0
-        return found
-
-    def learn(self, words: set[bytes]) -> None:
-        """Encode new words, many to a line, as short calls cost more than the words."""
-        short = [w.decode() for w in words if len(w) <= PIECE]
-        lines = [short[i : i + _LINE] for i in range(0, len(short), _LINE)]
-        for line, encoding in zip(lines, self.tokenizer.encode_batch([" ".join(x) for x in lines], add_special_tokens=False)):
-            ids, places = np.array(encoding.ids, "<u4"), np.array([a for a, _ in encoding.offsets], np.int64)
-            cuts = np.searchsorted(places, np.cumsum([0] + [len(w) + 1 for w in line]))
-            self.known |= {w.encode(): ids[a:b].tobytes() for w, a, b in zip(line, cuts[:-1].tolist(), cuts[1:].tolist())}
-        self.known |= {w: np.array(self.encode_long(w.decode()), "<u4").tobytes() for w in words if len(w) > PIECE}
-        self.held += sum(len(w) + len(self.known[w]) + 200 for w in words)
+        self.forget()
+
+    def forget(self) -> None:
+        self.hashes, self.ids = np.empty(0, np.uint64), np.empty(0, "<u4")
+        self.starts, self.sizes = np.empty(0, np.int64), np.empty(0, np.int64)
+
+    def encode(self, texts: pa.Array) -> list[np.ndarray]:
+        """The ids of each text. Words that none had before are encoded in one go."""
+        data, where = text_bytes(texts)
+        hashes, places = located_words(data, where, fold_case=False)
+        own, first, back = np.unique(hashes, return_index=True, return_inverse=True)
+        if sum(x.nbytes for x in (self.hashes, self.starts, self.sizes, self.ids)) > REMEMBERED:
+            self.forget()
+        new = ~np.isin(own, self.hashes, assume_unique=True)
+        if new.any():
+            starts = places[first[new]]
+            spaces = np.append(np.flatnonzero(is_space(data)), len(data))
+            ends = np.minimum(*[x[np.searchsorted(x, starts, "right")] for x in (spaces, where)])  # at white space or with the text
+            whole = data.tobytes()
+            self.learn(own[new], [whole[a:b].decode() for a, b in zip(starts.tolist(), ends.tolist())])
+        at = np.searchsorted(self.hashes, own)[back]
+        n = self.sizes[at]
+        ids = self.ids[np.repeat(self.starts[at] - np.cumsum(n) + n, n) + np.arange(n.sum())]
+        ends = np.append(0, np.cumsum(n))[np.searchsorted(places, where)].tolist()
+        return [ids[a:b] for a, b in zip(ends, ends[1:])]
+
+    def learn(self, hashes: np.ndarray, words: list[str]) -> None:
+        """Encode new words, in order of their hashes; many to a line, as short calls cost more than the words."""
+        starts, sizes, found, end = np.zeros(len(words), np.int64), np.zeros(len(words), np.int64), [self.ids], len(self.ids)
+        long = np.array([len(w) > PIECE for w in words])
+        short = np.flatnonzero(~long)
+        for at in range(0, len(short), _LINE):
+            line = short[at : at + _LINE]
+            texts = [words[i] for i in line.tolist()]
+            encoding = self.tokenizer.encode(" ".join(texts), add_special_tokens=False)
+            places = np.fromiter((a for a, _ in encoding.offsets), np.int64)
+            cuts = np.searchsorted(places, np.cumsum([0, *[len(t) + 1 for t in texts]]))
+            starts[line], sizes[line] = end + cuts[:-1], np.diff(cuts)
+            found.append(np.array(encoding.ids, "<u4"))
+            end += len(found[-1])
+        for i in np.flatnonzero(long).tolist():
+            found.append(np.array(self.encode_long(words[i]), "<u4"))
+            starts[i], sizes[i] = end, len(found[-1])
+            end += len(found[-1])
+        at = np.searchsorted(self.hashes, hashes)
+        self.hashes = np.insert(self.hashes, at, hashes)
+        self.starts, self.sizes = np.insert(self.starts, at, starts), np.insert(self.sizes, at, sizes)
+        self.ids = np.concatenate(found)
 
     def encode_long(self, text: str, piece: int = PIECE, window: int = WINDOW) -> list[int]:
         """Encode pieces at once, then join them two by two up to the whole text."""
@@ -131,14 +157,12 @@ def encoded(path: str, texts: pa.Array) -> list[np.ndarray]:
     """The ids of each text; a null text has none."""
     found = []
     for at in range(0, len(texts), _TEXTS):
-        data, where = text_bytes(texts.slice(at, _TEXTS))
-        data = data.tobytes()
-        found += codec(path).encode([data[a:b] for a, b in zip(where[:-1], where[1:])])
+        found += codec(path).encode(texts.slice(at, _TEXTS))
     return found
 
 
 def encode(docs: DataFrame, tokenizer_file: str, text: str = "text", into: str = "ids") -> DataFrame:
-    """Replace the text column by its token ids in column ``into``."""
+    """Replace the text column by its token ids in column ``into``; a column of that name gives way."""
 
     @F.arrow_udf("array<int>")
     def ids(texts: pa.Array) -> pa.Array:
