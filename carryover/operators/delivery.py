@@ -10,6 +10,8 @@
 
 from __future__ import annotations
 
+import os
+import uuid
 from collections.abc import Callable
 
 import pandas as pd
@@ -19,7 +21,7 @@ from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
 from carryover.operators.aggregates import attach
-from carryover.session import cut_lineage
+from carryover.session import cut_lineage, mounted_path
 
 SLICES_PER_BLOCK = 100_000
 
@@ -109,20 +111,37 @@ def pack_requests(parents: DataFrame, key: str, cost: str, max_ops: int = 25, ma
 
 
 def deliver_batches(df: DataFrame, send: Callable[[pd.DataFrame], pd.DataFrame], batch: str = "batch",
-                    key: str = "external_id", max_parallel: int | None = None) -> DataFrame:
+                    key: str = "external_id", max_parallel: int | None = None, outcomes: str | None = None) -> DataFrame:
     """Send each batch through ``send`` and record one result per row.
 
     ``send`` receives a batch as a pandas frame and returns a frame with one
     row per input row (``ok``, ``error``). An exception fails every row of
-    that batch with the exception text, and the other batches go on. Sends
-    must be idempotent (keyed upserts): a retried task sends its batch
-    again. ``max_parallel`` caps concurrent batches by coalescing the work
-    into that many partitions after the shuffle.
+    that batch with the exception text, and the other batches go on.
+    ``max_parallel`` caps concurrent batches by coalescing the work into that
+    many partitions after the shuffle.
+
+    ``outcomes`` names a folder, mounted on every worker, in which a task notes
+    what became of a batch as soon as it is sent. When a task is repeated, or
+    the result is computed again, batches with a note are not sent again. Only
+    a batch whose worker is lost between the answer and the note is sent twice,
+    so sends should still be keyed upserts. Without the folder every repeated
+    task sends its batches again. One folder serves one load.
     """
+    notes = mounted_path(outcomes) if outcomes else None
     schema = T.StructType([f for f in df.schema.fields] + [
         T.StructField("ok", T.BooleanType()), T.StructField("error", T.StringType())])
 
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        if not notes:
+            return attempt(pdf)
+        note = os.path.join(notes, f"{pdf[batch].iloc[0]}.parquet")
+        if not os.path.exists(note):
+            own = f"{note}.{uuid.uuid4().hex}"
+            attempt(pdf).to_parquet(own)
+            os.replace(own, note)  # a note is there as a whole or not at all
+        return pd.read_parquet(note)
+
+    def attempt(pdf: pd.DataFrame) -> pd.DataFrame:
         out = pdf.copy()
         try:
             res = send(pdf)

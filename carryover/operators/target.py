@@ -19,6 +19,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from carryover.operators.aggregates import attach
+from carryover.operators.delivery import number_rows
+
 
 @dataclass
 class Mutation:
@@ -38,13 +41,10 @@ def unique_changes(changes: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
     Returns (accepted, rejects) where rejects carry an ``error`` column.
     """
     distinct = changes.dropDuplicates()
-    counts = Window.partitionBy(key)
-    tagged = distinct.withColumn("__n", F.count(F.lit(1)).over(counts))
-    accepted = tagged.where(F.col(key).isNotNull() & (F.col("__n") == 1)).drop("__n")
-    rejects = (tagged.where(F.col(key).isNull() | (F.col("__n") > 1))
-               .withColumn("error", F.when(F.col(key).isNull(), F.lit("missing key"))
-                           .otherwise(F.lit("repeated key in changes")))
-               .drop("__n"))
+    tagged = distinct.where(F.col(key).isNotNull()).withColumn("__n", F.count(F.lit(1)).over(Window.partitionBy(key)))
+    accepted = tagged.where(F.col("__n") == 1).drop("__n")
+    rejects = (distinct.where(F.col(key).isNull()).withColumn("error", F.lit("missing key"))
+               .unionByName(tagged.where(F.col("__n") > 1).drop("__n").withColumn("error", F.lit("repeated key in changes"))))
     return accepted, rejects
 
 
@@ -143,10 +143,18 @@ def insert_outcomes(target: DataFrame, rows: DataFrame, key: str = "external_id"
     return ranked.withColumn("outcome", outcome).drop("__tk", "__pos")
 
 
-def insert_rows(target: DataFrame, rows: DataFrame, key: str = "external_id") -> Mutation:
-    """Append rows with new keys; existing and repeated keys become rejects."""
+def insert_rows(target: DataFrame, rows: DataFrame, key: str = "external_id", id_column: str | None = None) -> Mutation:
+    """Append rows with new keys; existing and repeated keys become rejects.
+
+    With ``id_column``, new rows get whole numbers that go on from the largest
+    one in the target, in key order. Ranges of rows are numbered side by side.
+    """
     outcomes = insert_outcomes(target, rows, key)
     created = outcomes.where(F.col("outcome") == "created").drop("outcome")
+    if id_column:
+        largest = target.agg(F.coalesce(F.max(id_column), F.lit(0)).cast("bigint").alias("__largest"))
+        numbered = attach(number_rows(created, F.col(key), out=id_column), largest)
+        created = numbered.withColumn(id_column, F.col(id_column) + F.col("__largest") + 1).drop("__largest")
     state = target.unionByName(created, allowMissingColumns=True)
     rejects = (outcomes.where(F.col("outcome") != "created")
                .withColumn("error", F.concat(F.lit("key "), F.col("outcome"))).drop("outcome"))
@@ -258,14 +266,21 @@ class TableVersions:
             return None
         return self.spark.read.parquet(f"{self.root}/v{v}" + (f"/{part}" if part else ""))
 
-    def read_or_empty(self, schema) -> DataFrame:
-        """The current version, or no rows of ``schema`` before the first one."""
-        current = self.read()
+    def read_or_empty(self, schema, part: str | None = None) -> DataFrame:
+        """The current version (or ``part`` of it), or no rows of ``schema`` before the first one."""
+        current = self.read(part=part)
         return self.spark.createDataFrame([], schema) if current is None else current
 
     def upsert(self, changes: DataFrame, key: str = "external_id") -> int:
-        """Publish a version with ``changes`` merged in."""
-        return self.publish(upsert(self.read_or_empty(changes.schema), changes, key).state)
+        """Publish a version with ``changes`` merged in; :meth:`rejects` has those that could not be applied."""
+        result = upsert(self.read_or_empty(changes.schema), changes, key)
+        version = self.publish(result.state)
+        result.rejects.write.mode("errorifexists").parquet(f"{self.root}/rejects/v{version}")
+        return version
+
+    def rejects(self, version: int | None = None) -> DataFrame:
+        """Changes that an upsert, by default the latest, set aside, with their ``error``."""
+        return self.spark.read.parquet(f"{self.root}/rejects/v{self.current() if version is None else version}")
 
     def _next(self) -> int:
         """The number after every folder present: a version left unfinished is never written over."""

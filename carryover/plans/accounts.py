@@ -20,7 +20,7 @@ from carryover.operators import reconcile as rec
 from carryover.operators import validate as val
 from carryover.operators.delivery import assign_batches
 from carryover.operators.joins import code_values, join_roles, resolve_code_set, top_per_key
-from carryover.operators.target import TableVersions, compare_changes, delete_where, update_by_id
+from carryover.operators.target import TableVersions, compare_changes, delete_where, unique_changes, update_by_id
 from carryover.plans.cohort import CUTOFF, active_headcount
 from carryover.session import cut_lineage
 from carryover.sources.files import sink_csv
@@ -376,12 +376,13 @@ def backfill_registry(accounts: DataFrame, registry: DataFrame) -> DataFrame:
     return backfill_changes(accounts, registry)
 
 
-def run_registry_backfill(table: TableVersions, registry: DataFrame) -> int:
-    """Publish the account table with its register fields refreshed."""
+def run_registry_backfill(table: TableVersions, registry: DataFrame) -> DataFrame:
+    """Publish the account table with its register fields refreshed, and count accounts, those with a business number, and those updated."""
     accounts = table.read()
     changes = backfill_changes(accounts, registry)
     fields = [c for c in changes.columns if c != "external_id"]
-    return table.publish(update_by_id(accounts, changes, fields, flag=None)[0].state)
+    table.publish(update_by_id(accounts, changes, fields, flag=None)[0].state)
+    return backfill_match_counts(accounts, changes)
 
 
 def run_account_delete(table: TableVersions, where: Column) -> int:
@@ -398,7 +399,9 @@ def resumable_upsert(spark: SparkSession, rows: DataFrame, target_root: str, run
 
     The first call of a load stages the rows with their batch numbers under
     ``run_root``; later calls read them from there, so a source that has
-    changed meanwhile moves no row to another batch. Batches are recorded as
+    changed meanwhile moves no row to another batch. Rows without a key or with
+    a repeated one are judged then, over all batches, and written to
+    ``run_root/rejects``. Batches are recorded as
     delivered only after the target version holding them is published: a
     batch repeated after a crash in between is an idempotent upsert. Each load
     needs a ``run_root`` of its own. ``max_batches`` limits one call. Returns
@@ -406,7 +409,9 @@ def resumable_upsert(spark: SparkSession, rows: DataFrame, target_root: str, run
     """
     staged = TableVersions(spark, f"{run_root}/rows")
     if staged.current() is None:
-        staged.publish(assign_batches(rows, key, batch_size, text_order=True).drop("idx", "batch_size"))
+        accepted, rejects = unique_changes(rows, key)
+        sink_csv(rejects, f"{run_root}/rejects", [key, "error"])
+        staged.publish(assign_batches(accepted, key, batch_size, text_order=True).drop("idx", "batch_size"))
     progress = TableVersions(spark, f"{run_root}/delivered")
     done = progress.read_or_empty("batch bigint, version int")
     pending = staged.read().join(done.select("batch"), "batch", "left_anti")

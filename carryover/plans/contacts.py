@@ -414,6 +414,8 @@ ADDRESS_FIELDS = [f"{role}_{part}" for role in ("mailing", "other") for part in
 
 
 def run_address_clear(table: TableVersions) -> int:
-    """Publish the contact table with all address fields cleared where a managed contact has either street."""
+    """Publish the contact table with all address fields cleared where a managed contact has either street; returns how many had."""
     either = F.col("mailing_street").isNotNull() | F.col("other_street").isNotNull()
-    return table.publish(clear_fields(table.read(), either, ADDRESS_FIELDS, flag=None).state)
+    current = table.read()
+    table.publish(clear_fields(current, either, ADDRESS_FIELDS, flag=None).state)
+    return current.where(F.col("external_id").isNotNull() & either).count()

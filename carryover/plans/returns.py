@@ -20,10 +20,19 @@ from carryover.functions.columns import composite_key, id_to_text, period_month,
 from carryover.operators.aggregates import attach
 from carryover.operators.delivery import pack_requests as pack_parents
 from carryover.operators.joins import top_per_key
-from carryover.operators.target import TableVersions, delete_cascade, update_by_id, upsert
+from carryover.operators.target import (
+    TableVersions,
+    compare_changes,
+    delete_cascade,
+    insert_rows,
+    unique_changes,
+    update_by_id,
+    upsert,
+)
 from carryover.operators.validate import check_overflow, split_invalid
 from carryover.plans.cohort import CREDITS_ACCOUNT, CUTOFF
 from carryover.session import cut_lineage
+from carryover.sources.files import sink_csv, sink_json
 from carryover.sources.tables import Sources, union_all
 
 # Largest value of the target's currency fields.
@@ -130,6 +139,23 @@ def quarantine_counts(tagged: DataFrame) -> DataFrame:
     return tagged.where(F.col("reason").isNotNull()).groupBy("reason").agg(F.count(F.lit(1)).alias("rows"))
 
 
+def run_return_quarantine(src: Sources, table: TableVersions) -> DataFrame:
+    """Store set-aside returns with their reason, and let go of stored ones that have been corrected.
+
+    Stored returns that are not in the extract stay. Returns without an id
+    cannot be followed, so they stay too. Gives the rows per reason, and under
+    'released' those that left because the extract now holds them without fault.
+    """
+    tagged = cut_lineage(quarantine(src))
+    held = table.read_or_empty(tagged.schema)
+    accepted = tagged.where(F.col("reason").isNull()).select("wsr_id").distinct()
+    released = held.join(accepted, "wsr_id", "left_semi").agg(F.count(F.lit(1)).alias("rows"))
+    released = cut_lineage(released.select(F.lit("released").alias("reason"), "rows"))
+    untouched = held.join(tagged.select("wsr_id").distinct(), "wsr_id", "left_anti")
+    version = table.publish(untouched.unionByName(tagged.where(F.col("reason").isNotNull())).dropDuplicates())
+    return quarantine_counts(table.read(version)).unionByName(released)
+
+
 def first_invoice_per_return(spark: SparkSession, base: str) -> DataFrame:
     """The first invoice line per return after the invoice join, with the number of lines joined."""
     src = Sources(spark, base)
@@ -408,6 +434,71 @@ def build_requests(spark: SparkSession, base: str, cutoff: int = CUTOFF) -> Data
     return build_requests_of(sent_operations(spark, base, cutoff))
 
 
+def write_requests(ops: DataFrame, path: str) -> str:
+    """Write operations as JSON lines in the order in which they are sent: each return stands before its lines.
+
+    Files hold ranges of requests, so they are written side by side, and in
+    the order of their names they hold all requests in order.
+    """
+    lines = ops.select("request", "op_index", "kind", "external_id", F.to_json("fields").alias("body"))
+    return sink_json(lines.repartitionByRange("request").sortWithinPartitions("request", "op_index"), path)
+
+
+def run_family_load(spark: SparkSession, base: str, tables: TableVersions, requests_path: str,
+                    cutoff: int = CUTOFF) -> DataFrame:
+    """Load returns and their service lines into two linked tables, published as one version.
+
+    ``tables`` has the parts ``return``, ``service_report`` and ``errors``; the
+    last holds one record for each return with rejected rows, the lines inside.
+    What is sent is also written to ``requests_path``.
+
+    Returns one row for each return and line with its ``outcome`` (created,
+    updated, unchanged or rejected) and the reason of a rejection. A second run
+    finds everything unchanged and publishes no version.
+    """
+    src = Sources(spark, base)
+    ops = cut_lineage(sent_operations(spark, base, cutoff))
+    write_requests(ops, requests_path)
+    sent = ops.where(F.col("kind") == "parent").select(F.col("external_id").alias("__sent"))
+    returns = build_returns(src, cutoff).drop("accepted")
+    returns = returns.join(sent, returns["external_id"] == sent["__sent"], "left_semi")
+    reports = ops.where(F.col("kind") == "child").select(
+        "external_id", "parent_external_id", "worker_external_id", "days_worked", "wages", "service_period")
+
+    parent = F.lit(None).cast("string").alias("parent_external_id")
+    rejected = F.lit("rejected").alias("outcome")
+    refused = load_return_families_rejected(spark, base, cutoff)
+    outcomes, parts = [refused.select("kind", "external_id", "parent_external_id", rejected, "reason")], {}
+    for kind, part, rows in (("parent", "return", returns), ("child", "service_report", reports)):
+        held = tables.read_or_empty(rows.schema, part)
+        accepted, repeated = unique_changes(rows, "external_id")
+        compared = cut_lineage(compare_changes(held, accepted, rows.columns))
+        named = [F.lit(kind).alias("kind"), "external_id", "parent_external_id" if kind == "child" else parent]
+        outcomes += [compared.select(*named, F.col("change").alias("outcome"), F.lit(None).cast("string").alias("reason")),
+                     repeated.select(*named, rejected, F.col("error").alias("reason"))]
+        parts[part] = upsert(held, compared.select(*rows.columns)).state
+    found = cut_lineage(union_all(outcomes))
+    errors = nested_rejects(found.where(F.col("outcome") == "rejected"))
+    known_errors = tables.read_or_empty(errors.schema, "errors")
+    changed = not found.where(F.col("outcome").isin("created", "updated")).isEmpty()
+    if changed or not errors.exceptAll(known_errors).isEmpty() or not known_errors.exceptAll(errors).isEmpty():
+        tables.publish_parts(parts | {"errors": errors})
+    return found
+
+
+def run_report_insert(table: TableVersions, lines: DataFrame, rejects_path: str) -> int:
+    """Add service reports for new lines only, each with an id of its own; returns the version.
+
+    Lines whose report exists, and repeated ones, are written to ``rejects_path``.
+    """
+    rows = lines.withColumn("external_id", composite_key("wsr_id", "service_id"))
+    held = table.read_or_empty(rows.withColumn("id", F.lit(0).cast("bigint")).schema)
+    result = insert_rows(held, rows, id_column="id")
+    version = table.publish(result.state)
+    sink_csv(result.rejects, rejects_path, ["external_id", "error"])
+    return version
+
+
 RESPONSE_SCHEMA = T.StructType([
     T.StructField("request", T.LongType()), T.StructField("http_status", T.IntegerType()),
     T.StructField("body", T.StringType()),
@@ -471,8 +562,6 @@ def run_return_load(spark: SparkSession, base: str, target_root: str, rejects_pa
     stored decimals before any narrowing; set-aside rows are written with a
     reason beside the new target version.
     """
-    from carryover.sources.files import sink_csv
-
     src = Sources(spark, base)
     chosen = returns_since(src, cutoff)
     warnings = check_overflow(chosen, ["employer_total_wages", "contribution_amount"], CURRENCY_LIMIT)

@@ -9,8 +9,10 @@ machine, gets a temporary folder when that setting is missing.
 
 from __future__ import annotations
 
+import os
 import tempfile
 import uuid
+from urllib.parse import urlparse
 
 from pyspark.sql import SparkSession
 
@@ -73,6 +75,15 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
     return f"{base}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def mounted_path(folder: str) -> str:
+    """The folder as a path that Python code on every worker can open; created if missing."""
+    where = urlparse(folder)
+    if where.scheme not in ("", "file"):
+        raise ValueError(f"workers write to this folder themselves, so it must be mounted, not {where.scheme}://")
+    os.makedirs(where.path, exist_ok=True)
+    return where.path
+
+
 def cut_lineage(df):
     """Materialise ``df`` in the shared checkpoint folder.
 
