@@ -5,8 +5,9 @@ folder as arrays sorted by hash or number, and every worker maps them into
 memory: what a task needs is read from there, nothing passes the driver.
 
 Words are lower-cased in A-Z; each text ends with an end mark, which also
-stands before its first word. Words seen less than ``min_count`` times share
-one place in the model, together with unseen ones.
+stands before its first word. Every training word has a place of its own;
+unseen words share one. A larger ``min_count`` saves space by letting words
+that are seen less often share it too.
 
 A null text has only its end mark. Rows without an id are learnt from. Repeated
 rows count as often as they occur.
@@ -31,6 +32,7 @@ from carryover.llm.staging import new_run_dir, staged
 
 END = np.int64(0x5E17D0FE)
 SHARD_TOKENS = 1_000_000
+SLICE_BYTES = 4 << 20  # text whose words or pairs are counted together before they are sent on
 SPREAD = 16
 PARTS = "first long, last long, rows long, path string"
 
@@ -107,7 +109,7 @@ def count_words(train: DataFrame, folder: str, min_count: int) -> tuple[Vocabula
     """The vocabulary, all tokens, distinct words, and distinct words that are rare."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, most=16 << 20):
+        for batch in slices(batches, most=SLICE_BYTES):
             words, n = np.unique(_tokens(batch["text"])[0], return_counts=True)
             yield pa.record_batch([pa.array(words), pa.array(n)], ["word", "n"])
 
@@ -186,7 +188,7 @@ class Model(NamedTuple):
         return out
 
 
-def train(docs: DataFrame, min_count: int = 2) -> Model:
+def train(docs: DataFrame, min_count: int = 1) -> Model:
     """Count and write the model of all texts in ``docs``."""
     spark = docs.sparkSession
     folder = _shared_folder(spark)
@@ -194,7 +196,7 @@ def train(docs: DataFrame, min_count: int = 2) -> Model:
     shards = -(-tokens // SHARD_TOKENS) or 1
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, most=16 << 20):
+        for batch in slices(batches, most=SLICE_BYTES):
             pairs, n = np.unique(_pairs(batch["text"], vocabulary)[0], return_counts=True)
             yield pa.record_batch([pa.array(_shard(pairs, shards).astype(np.int32)), pa.array(pairs), pa.array(n.astype(np.int32))], ["shard", "pair", "n"])
 
@@ -252,7 +254,7 @@ def train(docs: DataFrame, min_count: int = 2) -> Model:
     return Model(vocabulary, tokens, distinct, rare, {r["word"]: r["path"] for r in files}, discounts, _parts(parts))
 
 
-def score(docs: DataFrame, held_out: Column, min_count: int = 2) -> DataFrame:
+def score(docs: DataFrame, held_out: Column, min_count: int = 1) -> DataFrame:
     """Learn from all rows but those ``held_out``, and score every text.
 
     ``base_score`` comes from single words with one added to each count,
