@@ -4,11 +4,14 @@ Patterns find e-mail addresses, IP addresses, card and phone numbers. The field
 adds what they miss: its variables are the words that hold a digit or ``@``.
 Neighbouring words are linked, and so are distant ones that are equal or end in
 the same seven digits, so that a number found in one place is also found where
-it is written in another way. All places of one number are linked to one of them, a matched
-one if there is any, so a match reaches each of them directly. Loopy message passing settles the labels of a
-document together. Potentials are shares counted over all documents. A mention
-that the patterns miss while they match a linked one is not counted, as its
-label is what the field is to find.
+it is written in another way. Only such other places of a match are open; each
+is linked to the match directly. All other words keep what the patterns say, so
+that numbers which merely occur twice stay unmarked. An open word can only be
+what it looks like: a card number has to pass the card rule, for one.
+
+Loopy message passing settles the labels of a document together. Potentials are
+shares counted over all documents, without the open words, as their labels are
+what the field is to find.
 
 A null text is empty. Rows are judged one by one, also when they repeat an id or
 have none.
@@ -74,7 +77,7 @@ def pattern_spans(text: str) -> list[Span]:
 
 
 class Chain(NamedTuple):
-    """A document's variables: place, shape and known label (0: none) of each, the linked pairs, and which are open: linked to a match, but not matched."""
+    """A document's variables: place, shape and matched label (0: none) of each, the linked pairs, which are open, and what an open one can be."""
 
     places: list[tuple[int, int]]
     shapes: list[str]
@@ -82,6 +85,14 @@ class Chain(NamedTuple):
     next_to: np.ndarray
     alike: np.ndarray
     open: np.ndarray
+    possible: np.ndarray
+
+
+def could_be(word: str) -> list[bool]:
+    """Whether a word can be none of the kinds, and each of them, however it is written."""
+    digits = "".join(c for c in word if "0" <= c <= "9")
+    card = 13 <= len(digits) <= 19 and _luhn(digits)
+    return [True, "@" in word, word.count(".") == 3, card, 7 <= len(digits) <= 15 and "@" not in word]
 
 
 def chain(text: str, spans: list[Span]) -> Chain | None:
@@ -108,14 +119,20 @@ def chain(text: str, spans: list[Span]) -> Chain | None:
     labels, starts = np.zeros(len(places), np.int64), np.array([a for a, _ in places])
     ends = np.array([b for _, b in places])
     for kind, a, b in reversed(spans):
-        labels[np.searchsorted(ends, a, "right") : np.searchsorted(starts, b)] = kind + 1
+        first = int(np.searchsorted(ends, a, "right"))
+        labels[first : np.searchsorted(starts, b)] = kind + 1
+        digits = "".join(c for c in text[a:b] if "0" <= c <= "9")
+        if len(digits) >= 7:  # a match of several words stands for the whole number
+            groups.setdefault(digits[-7:], []).append(first)
     unsure = np.zeros(len(places), bool)
     for group in groups.values():
-        if len(group) > 1:
-            hub = next((i for i in group if labels[i]), group[0])
+        if (hub := next((i for i in group if labels[i]), None)) is not None:
             alike += [(hub, i) for i in group if i != hub]  # all to one: links grow with the words, not their square
-            unsure[group] = (labels[group] == 0) & labels[group].any()
-    return Chain(places, shapes, labels, np.array(next_to).reshape(-1, 2).astype(int), np.array(alike).reshape(-1, 2).astype(int), unsure)
+            unsure[group] = labels[group] == 0
+    possible = np.ones((len(places), len(KINDS) + 1), bool)
+    for i in np.flatnonzero(unsure).tolist():
+        possible[i] = could_be(text[slice(*places[i])])
+    return Chain(places, shapes, labels, np.array(next_to).reshape(-1, 2).astype(int), np.array(alike).reshape(-1, 2).astype(int), unsure, possible)
 
 
 class Potentials(NamedTuple):
@@ -171,8 +188,10 @@ def infer(found: Chain, potentials: Potentials) -> np.ndarray:
     A label moves one link a pass, so there are passes enough for the longest way.
     """
     size = len(KINDS) + 1
-    own = np.array([potentials.shapes.get(s, potentials.new_shape) for s in found.shapes])
-    own[found.labels > 0] = np.eye(size)[found.labels[found.labels > 0]]
+    own = np.array([potentials.shapes.get(s, potentials.new_shape) for s in found.shapes]) * found.possible
+    own /= own.sum(1, keepdims=True)
+    known = ~found.open
+    own[known] = np.eye(size)[found.labels[known]]
     pairs = np.concatenate([found.next_to, found.alike])
     tables = np.concatenate([np.repeat(potentials.next_to[None], len(found.next_to), 0), np.repeat(potentials.alike[None], len(found.alike), 0)])
     source, target = np.concatenate([pairs[:, 0], pairs[:, 1]]), np.concatenate([pairs[:, 1], pairs[:, 0]])
@@ -183,7 +202,7 @@ def infer(found: Chain, potentials: Potentials) -> np.ndarray:
         logs = np.log(sent + 1e-30)
         gathered = np.log(own + 1e-30)
         np.add.at(gathered, target, logs)
-        gathered[found.labels > 0] = np.log(own[found.labels > 0] + 1e-30)  # many messages do not outvote a match
+        gathered[known] = np.log(own[known] + 1e-30)  # many messages do not outvote what is known
         out = gathered[source] - logs[back]
         out = np.exp(out - out.max(1, keepdims=True))
         new = np.einsum("ei,eij->ej", out, tables)
@@ -201,7 +220,7 @@ def infer(found: Chain, potentials: Potentials) -> np.ndarray:
 def added_spans(text: str, spans: list[Span], potentials: Potentials) -> list[Span]:
     """What the field finds besides the given spans; neighbours of one kind form one span."""
     found = chain(text, spans)
-    if found is None or found.labels.all():
+    if found is None or not found.open.any():
         return []
     labels, out = infer(found, potentials), []
     joined = {b: a for a, b in found.next_to.tolist()}
