@@ -7,8 +7,10 @@ sample drawn by importance without replacement.
 
 Harmful texts are written like good ones but for a few words, which a mean over
 all features hides. They are told by those words alone: words and pairs that
-documents labelled toxic clearly hold more often than clean ones. A text that is
-more likely toxic than not is never kept.
+documents labelled toxic clearly hold more often than clean ones. As the other
+words of a toxic text that was copied often look just as telling, only words
+that explain texts which no better word explains are used. A text that is more
+likely toxic than not is never kept.
 
 A null text has no features and an importance of 0. Rows without an id share one
 noise value, as do rows that repeat an id. Without any good label the two models
@@ -33,7 +35,8 @@ from carryover.llm.text import whole_row
 BUCKETS = 1 << 15
 CELLS = 1024
 FEW = 20
-LEAST_HOLDERS = 5
+LEAST_HOLDERS = 5  # toxic documents that hold a telling word
+CLEARLY = 3  # times as often as in clean documents
 
 
 def hashed(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -159,8 +162,39 @@ def fit_toxic(docs: DataFrame, labels: DataFrame, most_labelled: int = 20_000) -
     others = np.array([clean.get(h, 0) for h in hashes.view(np.int64).tolist()])
     low = np.maximum(held - 3 * np.sqrt(held), 0) / n_toxic
     high = (others + 3 * np.sqrt(others) + 1) / (n_clean + 1)
-    telling = low > 2 * high
-    return Telling(hashes[telling], np.log(low[telling] / high[telling]), math.log(n_toxic / (n_clean + 1)))
+    telling = np.flatnonzero(low > CLEARLY * high)
+    candidates = hashes[telling]
+
+    def occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            h, rows = hashed(batch["text"])
+            at, known = _among(candidates, h)
+            for row in np.split(at[known][np.argsort(rows[known], kind="stable")], np.cumsum(np.bincount(rows[known], minlength=batch.num_rows))[:-1]):
+                yield pa.record_batch([pa.array([np.unique(row)], pa.list_(pa.int64()))], ["words"])
+
+    texts = texts_of(_is_toxic(labels)).mapInArrow(occurrences, "words array<long>").collect()  # at most most_labelled rows
+    chosen = telling[explaining([r["words"] for r in texts])]
+    return Telling(hashes[chosen], np.log(low[chosen] / high[chosen]), math.log(n_toxic / (n_clean + 1)))
+
+
+def explaining(texts: list[list[int]], least: int = 2) -> list[int]:
+    """The words that texts have in common for their own sake, not because they are copies of one another.
+
+    The word that most texts hold comes first; the texts that it explains are
+    then left out, and so on, while a word explains at least ``least`` texts.
+    The other words of a copied text have nothing left to explain.
+    """
+    row = np.repeat(np.arange(len(texts)), [len(t) for t in texts])
+    word, chosen = np.array([w for t in texts for w in t], np.int64), []
+    while len(word):
+        counts = np.bincount(word)
+        best = int(counts.argmax())
+        if counts[best] < least:
+            break
+        chosen.append(best)
+        left = ~np.isin(row, row[word == best])
+        row, word = row[left], word[left]
+    return sorted(chosen)
 
 
 def nth_largest(rows: DataFrame, value: str, n: int) -> float:

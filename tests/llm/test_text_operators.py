@@ -276,3 +276,13 @@ def test_tokens_equal_those_of_the_library(docs, none):
     for r in bpe.decode(encoded, path).join(encoded.select("doc_id", "ids"), "doc_id").collect():
         assert r.text == codec.tokenizer.decode(r.ids, skip_special_tokens=False)
     assert bpe.round_trip_report(docs, path).count() == len(odd_rows()) and bpe.round_trip_report(none, path).count() == 0
+
+
+def test_copies_of_a_toxic_text_do_not_make_its_words_toxic(spark):
+    # Invented texts; two made-up words stand for insults.
+    copied = " ".join(f"rare{k}" for k in range(60))
+    rows = [(i, f"{prose(i, 100)} {('zork', 'blarg')[i // 5 % 2]}" if i % 5 == 0 else prose(i, 100)) for i in range(600)]
+    rows += [(i, f"{copied} zork {i}") for i in range(600, 640)] + [(i, f"{prose(i, 100)} rare{i % 60} rare7") for i in range(700, 760)]
+    labels = spark.createDataFrame([(i, 1, int(i % 5 == 0 or i >= 600)) for i in range(640)], "doc_id long, quality int, toxic int")
+    found = importance_resampling.resample(spark.createDataFrame(rows, "doc_id long, text string"), labels, floor=-1e9).collect()
+    assert {r.doc_id for r in found if not r.kept} == {*range(0, 600, 5), *range(600, 640)}
