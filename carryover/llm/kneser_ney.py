@@ -32,7 +32,7 @@ from carryover.llm.staging import new_run_dir, staged
 
 END = np.int64(0x5E17D0FE)
 SHARD_TOKENS = 1_000_000
-SLICE_BYTES = 4 << 20  # text whose words or pairs are counted together before they are sent on
+SLICE_BYTES = 10 << 20  # text whose words or pairs are counted together before they are sent on
 SPREAD = 16
 PARTS = "first long, last long, rows long, path string"
 
