@@ -7,13 +7,16 @@ counted twice; the checkpoint records which batches are committed. The final
 answer is a batch query over the per-batch outputs, which are small partial
 aggregates or candidate rows, never the whole stream held in state.
 
-Copies of a line (same service_id, identical rows) are removed when the
-batches are folded, so they count once however far apart they arrive, and no
-line is ever dropped as late.
+Copies of a line (same service_id, identical rows) count once however far
+apart they arrive, and no line is ever dropped as late. The jobs that add up
+lines keep an index of the ids seen so far, in buckets of neighbouring ids: a
+delivery reads the buckets its own ids fall into, adds up the lines that are
+new, and leaves all earlier lines alone.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -75,17 +78,6 @@ def batch_writer(path: str, transform):
     return write
 
 
-def multi_writer(writers: list):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            for w in writers:
-                w(batch, batch_id)
-        finally:
-            batch.unpersist()
-    return write
-
-
 def run_to_end(stream: DataFrame, fn, checkpoint: str) -> StreamingQuery:
     """Process everything available now, then stop (restartable from the checkpoint)."""
     q = (stream.writeStream.foreachBatch(fn).option("checkpointLocation", checkpoint)
@@ -104,6 +96,47 @@ def read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
 
+# ------------------------------------------------------------------ lines seen before
+
+ID_BUCKETS = 1024
+IDS_PER_RANGE = 1 << 16
+
+
+def id_bucket(key: Column, ids_per_range: int = IDS_PER_RANGE) -> Column:
+    """Bucket of an id: neighbouring ids share one, so that a delivery of new lines touches few. NULL falls into the first."""
+    return F.coalesce(F.pmod(F.floor(key / ids_per_range), F.lit(ID_BUCKETS)), F.lit(0)).cast("int")
+
+
+def unseen_lines(batch: DataFrame, index: str, batch_id: int, key: str = "service_id", ids_per_range: int = IDS_PER_RANGE) -> DataFrame:
+    """One row per ``key`` of the batch that no earlier batch has brought, with its ``bucket``.
+
+    Only the index buckets that the batch touches are read, and only what
+    earlier batches wrote there, so a repeated batch finds the same lines again.
+    """
+    rows = batch.dropDuplicates([key]).withColumn("bucket", id_bucket(F.col(key), ids_per_range))
+    if batch_id == 0:
+        return rows
+    touched = [r["bucket"] for r in batch.select(id_bucket(F.col(key), ids_per_range).alias("bucket")).distinct().collect()]  # at most ID_BUCKETS
+    seen = (read_batches(batch.sparkSession, index, f"{key} bigint, batch_id bigint, bucket int")
+            .where((F.col("batch_id") < batch_id) & F.col("bucket").isin(touched)).select(F.col(key).alias("seen_key")))
+    return rows.join(seen, F.col(key).eqNullSafe(F.col("seen_key")), "left_anti")
+
+
+def unseen_writer(index: str, outputs: Mapping[str, Callable[[DataFrame], DataFrame]], key: str = "service_id",
+                  ids_per_range: int = IDS_PER_RANGE):
+    """``foreachBatch`` function that writes each output from the batch's new lines, and their ids to the index."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        rows = unseen_lines(batch, index, batch_id, key, ids_per_range).persist()
+        try:
+            for path, transform in outputs.items():
+                batch_writer(path, transform)(rows.drop("bucket"), batch_id)
+            (rows.select(key, "bucket").repartition("bucket").write.mode("overwrite").partitionBy("bucket")
+             .parquet(f"{index}/batch_id={batch_id}"))
+        finally:
+            rows.unpersist()
+    return write
+
+
 # ------------------------------------------------------------------ cohort
 
 
@@ -149,31 +182,29 @@ def is_late(created: Column, period: Column, days: int = LATE_AFTER_DAYS) -> Col
     return F.coalesce(created > deadline, F.lit(False))
 
 
-def stream_return_totals(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
-    """Running days and wages per return; very late lines go to a side table."""
+def stream_return_totals(spark: SparkSession, base: str, root: str | None = None, ids_per_range: int = IDS_PER_RANGE) -> DataFrame:
+    """Running days and wages per return; very late lines are counted apart and go to a side table.
+
+    Each batch adds up its new lines per return. The answer adds those sums,
+    so neither a large return nor a long history of lines is read again.
+    """
     run = run_for(spark, "return-totals", root)
-    lines = read_stream(spark, base, "service")
-    lines_path, late_path = run.output("lines"), run.output("late_lines")
+    sums = run.output("totals")
+
+    def late_lines(new: DataFrame) -> DataFrame:
+        return new.where(is_late(F.col("created_when"), F.col("period_end")))
 
-    def counted(batch: DataFrame) -> DataFrame:
+    def totals(new: DataFrame) -> DataFrame:
         late = is_late(F.col("created_when"), F.col("period_end"))
-        return batch.select("service_id", "wsr_id", "days_worked", "wages", late.alias("late")).dropDuplicates(["service_id"])
-
-    def write_late(batch: DataFrame, batch_id: int) -> None:
-        """Late lines that no earlier batch has written; a repeated batch compares with earlier ones only."""
-        rows = batch.where(is_late(F.col("created_when"), F.col("period_end"))).dropDuplicates(["service_id"])
-        written = (read_batches(spark, late_path, "service_id bigint, batch_id bigint")
-                   .where(F.col("batch_id") < batch_id).select("service_id"))
-        rows.join(written, "service_id", "left_anti").write.mode("overwrite").parquet(f"{late_path}/batch_id={batch_id}")
-    run_to_end(lines, multi_writer([batch_writer(lines_path, counted), write_late]), run.checkpoint)
-    # Copies of a line are equal, however far apart they arrive, so they are removed when the batches are folded.
-    seen = read_batches(spark, lines_path, "service_id bigint, wsr_id bigint, days_worked bigint, wages decimal(18,2), late boolean")
-    on_time = ~F.col("late")
-    return seen.dropDuplicates(["service_id"]).groupBy("wsr_id").agg(
-        F.count_if(on_time).alias("lines"),
-        F.coalesce(F.sum(F.when(on_time, F.col("days_worked"))), F.lit(0)).cast("bigint").alias("days"),
-        F.coalesce(F.sum(F.when(on_time, F.col("wages"))), F.lit(0)).cast("decimal(28,2)").alias("wages"),
-        F.count_if("late").alias("late_lines"))
+        return new.groupBy("wsr_id").agg(
+            F.count_if(~late).alias("lines"), F.sum(F.when(~late, F.col("days_worked"))).alias("days"),
+            F.sum(F.when(~late, F.col("wages"))).cast("decimal(28,2)").alias("wages"), F.count_if(late).alias("late_lines"))
+    outputs = {sums: totals, run.output("late_lines"): late_lines}
+    run_to_end(read_stream(spark, base, "service"), unseen_writer(run.output("seen"), outputs, ids_per_range=ids_per_range), run.checkpoint)
+    parts = read_batches(spark, sums, "wsr_id bigint, lines bigint, days bigint, wages decimal(28,2), late_lines bigint")
+    return parts.groupBy("wsr_id").agg(
+        F.sum("lines").alias("lines"), F.coalesce(F.sum("days"), F.lit(0)).cast("bigint").alias("days"),
+        F.coalesce(F.sum("wages"), F.lit(0)).cast("decimal(28,2)").alias("wages"), F.sum("late_lines").alias("late_lines"))
 
 
 # ------------------------------------------------------------------ arrivals by month
@@ -186,19 +217,19 @@ def months_back(ts: Column, months: int) -> Column:
 
 
 def stream_arrivals_by_month(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
-    """Service lines and wages per calendar month of arrival (tumbling monthly windows)."""
+    """Service lines and wages per calendar month of arrival, added up from each batch's new lines."""
     run = run_for(spark, "arrivals", root)
-    lines = read_stream(spark, base, "service")
-    path = run.output("lines")
+    path = run.output("months")
 
-    def arrived(batch: DataFrame) -> DataFrame:
+    def months(new: DataFrame) -> DataFrame:
         month = F.date_trunc("month", F.col("created_when")).cast("timestamp_ntz")
         back = F.coalesce(F.col("period_end") < months_back(F.col("created_when"), 12), F.lit(False))
-        return batch.select("service_id", month.alias("month_start"), "wages", back.alias("back")).dropDuplicates(["service_id"])
-    run_to_end(lines, batch_writer(path, arrived), run.checkpoint)
-    seen = read_batches(spark, path, "service_id bigint, month_start timestamp_ntz, wages decimal(18,2), back boolean")
-    return seen.dropDuplicates(["service_id"]).groupBy("month_start").agg(
-        F.count(F.lit(1)).alias("lines"), F.sum("wages").cast("decimal(28,2)").alias("wages"), F.count_if("back").alias("back_dated"))
+        return new.groupBy(month.alias("month_start")).agg(
+            F.count(F.lit(1)).alias("lines"), F.sum("wages").cast("decimal(28,2)").alias("wages"), F.count_if(back).alias("back_dated"))
+    run_to_end(read_stream(spark, base, "service"), unseen_writer(run.output("seen"), {path: months}), run.checkpoint)
+    parts = read_batches(spark, path, "month_start timestamp_ntz, lines bigint, wages decimal(28,2), back_dated bigint")
+    return parts.groupBy("month_start").agg(
+        F.sum("lines").alias("lines"), F.sum("wages").cast("decimal(28,2)").alias("wages"), F.sum("back_dated").alias("back_dated"))
 
 
 # ------------------------------------------------------------------ latest officer

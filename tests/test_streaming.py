@@ -1,5 +1,6 @@
 """Streaming jobs give the batch answer, and a restart never counts twice."""
 
+from decimal import Decimal
 from importlib import resources
 
 from carryover.plans import cohort, contacts
@@ -72,3 +73,20 @@ def test_resume_with_new_files_counts_each_line_once(spark, sf_small, tmp_path):
     assert_same(final, sf_small, sql("stream_return_totals"))
     again = S.stream_active_employers(spark, str(src), str(tmp_path / "active"))
     same_rows(again, cohort.active_employers(spark, sf_small))
+
+
+def test_a_delivery_reads_only_the_buckets_of_its_own_ids(spark, tmp_path):
+    def deliver(ids):
+        rows = [(i, i % 2, 1, 202401, 2, Decimal(i), None) for i in ids]
+        columns = "service_id long, wsr_id long, worker long, period_end int, days_worked long, wages decimal(18,2), created_when timestamp_ntz"
+        lines = spark.createDataFrame(rows, columns)
+        lines.coalesce(1).write.mode("append").parquet(str(tmp_path / "service.parquet"))
+        return {r.wsr_id: (r.lines, r.days, r.wages) for r in S.stream_return_totals(spark, str(tmp_path), str(tmp_path / "run"), ids_per_range=10).collect()}
+
+    deliver([1, 2, 2, 3, 25])
+    other = list((tmp_path / "run" / "seen" / "batch_id=0" / "bucket=2").glob("*.parquet"))
+    assert other
+    for f in other:  # damaged on purpose: a job that reads this bucket fails
+        f.write_bytes(b"not parquet")
+    found = deliver([3, 4, 11])
+    assert found == {0: (2, 4, Decimal(6)), 1: (4, 8, Decimal(40))}
