@@ -1,13 +1,18 @@
-"""Score texts with an interpolated modified Kneser-Ney model of word pairs.
+"""Score texts with an interpolated modified Kneser-Ney model of three words.
 
-Spark counts words and pairs. The counts are written to the shared checkpoint
-folder as arrays sorted by hash or number, and every worker maps them into
-memory: what a task needs is read from there, nothing passes the driver.
+Spark counts words and runs of three words. The counts are written to the
+shared checkpoint folder as arrays sorted by hash or number, and every worker
+maps them into memory: what a task needs is read from there, nothing passes
+the driver.
+
+Each run of three is counted in two places: with all others that begin with the
+same two words, for the chance of its last word there, and with all others that
+end with the same two, for how many different words come before those. Runs
+travel in packed blocks, one for each slice of text and place.
 
 Words are lower-cased in A-Z; each text ends with an end mark, which also
-stands before its first word. Every training word has a place of its own;
-unseen words share one. A larger ``min_count`` saves space by letting words
-that are seen less often share it too.
+stands twice before its first word. Every training word has a place of its own;
+unseen words share one.
 
 A null text has only its end mark. Rows without an id are learnt from. Repeated
 rows count as often as they occur.
@@ -19,6 +24,8 @@ import os
 import uuid
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import groupby
+from operator import itemgetter
 from typing import NamedTuple
 from urllib.parse import urlparse
 
@@ -32,8 +39,7 @@ from carryover.llm.staging import new_run_dir, staged
 
 END = np.int64(0x5E17D0FE)
 SHARD_TOKENS = 1_000_000
-SLICE_BYTES = 10 << 20  # text whose words or pairs are counted together before they are sent on
-SPREAD = 16
+SLICE_BYTES = 8 << 20  # text whose words or runs are counted together before they are sent on
 PARTS = "first long, last long, rows long, path string"
 
 
@@ -47,7 +53,7 @@ class Part(NamedTuple):
 
 
 def _shared_folder(spark) -> str:
-    where = urlparse(new_run_dir(spark, "word-pairs"))
+    where = urlparse(new_run_dir(spark, "language-model"))
     if where.scheme not in ("", "file"):
         raise ValueError(f"workers map the model into memory, so spark.checkpoint.dir must be mounted as a folder, not {where.scheme}://")
     os.makedirs(where.path)
@@ -58,13 +64,26 @@ def _save(folder: str, columns: dict[str, np.ndarray]) -> str:
     """Write columns to a file name of their own, so that a repeated task never touches another's file."""
     path = os.path.join(folder, uuid.uuid4().hex)
     for name, values in columns.items():
-        values.tofile(f"{path}.{name}")
+        np.save(f"{path}.{name}.npy", values)
     return path
 
 
-@lru_cache(4096)
-def _mapped(path: str, name: str, kind: str) -> np.ndarray:
-    return np.memmap(f"{path}.{name}", kind, "r")
+def _small(values: np.ndarray) -> np.ndarray:
+    """The same counts in the narrowest type that holds them."""
+    return values.astype(np.min_scalar_type(int(values.max(initial=0))))
+
+
+@lru_cache(16384)
+def _mapped(path: str, name: str) -> np.ndarray:
+    return np.load(f"{path}.{name}.npy", mmap_mode="r")
+
+
+def _find(path: str, name: str, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which of the wanted keys a file's sorted column holds, and where."""
+    known = _mapped(path, name)
+    at = np.minimum(np.searchsorted(known, wanted), len(known) - 1)
+    here = np.flatnonzero(known[at] == wanted)
+    return here, at[here]
 
 
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -84,11 +103,10 @@ def _parts(rows: list) -> list[Part]:
 
 
 class Vocabulary(NamedTuple):
-    """All training words in files sorted by hash. Number 0 stands for rare and unseen words."""
+    """All training words in files sorted by hash, numbered from 1. Number 0 stands for unseen words."""
 
     parts: list[Part]
-    starts: list[int]  # the number before that of each file's first word
-    min_count: int
+    starts: list[int]  # the number of each file's first word
 
     def look_up(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Count and number of each word."""
@@ -97,16 +115,13 @@ class Vocabulary(NamedTuple):
         for part, start in zip(self.parts, self.starts):
             a, b = np.searchsorted(own, part.first), np.searchsorted(own, part.last, "right")
             if a < b:
-                known = _mapped(part.path, "word", "<i8")
-                at = np.searchsorted(known, own[a:b])
-                same = known[at] == own[a:b]
-                counts[a:b] = np.where(same, _mapped(part.path, "count", "<i8")[at], 0)
-                numbers[a:b] = np.where(counts[a:b] >= self.min_count, _mapped(part.path, "number", "<i8")[at] + start, 0)
+                here, at = _find(part.path, "word", own[a:b])
+                counts[a + here], numbers[a + here] = _mapped(part.path, "count")[at], at + start
         return counts[back], numbers[back]
 
 
-def count_words(train: DataFrame, folder: str, min_count: int) -> tuple[Vocabulary, int, int, int]:
-    """The vocabulary, all tokens, distinct words, and distinct words that are rare."""
+def count_words(train: DataFrame, folder: str) -> tuple[Vocabulary, int, int]:
+    """The vocabulary, all tokens, and distinct words."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, most=SLICE_BYTES):
@@ -116,31 +131,82 @@ def count_words(train: DataFrame, folder: str, min_count: int) -> tuple[Vocabula
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if table := _gathered(batches):
             words, n = table["word"].to_numpy(), table["n"].to_numpy()
-            frequent = n >= min_count
-            path = _save(folder, {"word": words, "count": n, "number": np.cumsum(frequent)})
-            yield pa.RecordBatch.from_pylist([{"first": words[0], "last": words[-1], "rows": len(words), "path": path, "frequent": int(frequent.sum()), "tokens": int(n.sum())}])
+            path = _save(folder, {"word": words, "count": _small(n)})
+            yield pa.RecordBatch.from_pylist([{"first": words[0], "last": words[-1], "rows": len(words), "path": path, "tokens": int(n.sum())}])
 
     counts = train.select("text").mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    written = counts.repartitionByRange("word").sortWithinPartitions("word").mapInArrow(write, PARTS + ", frequent long, tokens long")
+    written = counts.repartitionByRange("word").sortWithinPartitions("word").mapInArrow(write, PARTS + ", tokens long")
     rows = sorted(written.collect(), key=lambda r: r["first"])  # one row per file
-    starts = np.cumsum([0] + [r["frequent"] for r in rows]).tolist()
-    distinct = sum(r["rows"] for r in rows)
+    starts = np.cumsum([1] + [r["rows"] for r in rows]).tolist()
     if starts[-1] >= 1 << 31:
-        raise ValueError("more than two billion frequent words; raise min_count")
-    return Vocabulary(_parts(rows), starts[:-1], min_count), sum(r["tokens"] for r in rows), distinct, distinct - starts[-1]
+        raise ValueError("more than two billion different words")
+    return Vocabulary(_parts(rows), starts[:-1]), sum(r["tokens"] for r in rows), starts[-1] - 1
+
+
+class Runs(NamedTuple):
+    """For each token the pair of words before it, the pair it ends (two numbers in one integer each), its count and its row."""
+
+    before: np.ndarray
+    ending: np.ndarray
+    counts: np.ndarray
+    rows: np.ndarray
 
 
-def _pairs(texts: pa.Array, vocabulary: Vocabulary) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each token's pair of numbers (the one before, its own) as one integer, its count, and its row."""
+def _runs(texts: pa.Array, vocabulary: Vocabulary) -> Runs:
     tokens, rows = _tokens(texts)
     counts, numbers = vocabulary.look_up(np.append(END, tokens))
-    return numbers[:-1] << 32 | numbers[1:], counts[1:], rows
+    first = np.append(True, rows[1:] != rows[:-1])[: len(tokens)]
+    last, word = numbers[:-1], numbers[1:]
+    earlier = np.where(first, last, np.append(numbers[:1], last[:-1])[: len(tokens)])  # nothing of the text before is seen
+    return Runs(earlier << 32 | last, last << 32 | word, counts[1:], rows)
 
 
 def _shard(pairs: np.ndarray, shards: int) -> np.ndarray:
-    """Pairs with one first word go to a few shards only, those of a very frequent one to several."""
-    group = (pairs >> 32) * SPREAD + pairs % SPREAD
-    return (mixed(group.view(np.uint64) + np.uint64(1)) % np.uint64(shards)).astype(np.int64)
+    return (mixed(pairs.view(np.uint64) + np.uint64(1)) % np.uint64(shards)).astype(np.int64)
+
+
+def _run_hash(before: np.ndarray, word: np.ndarray) -> np.ndarray:
+    return mixed(mixed(before.view(np.uint64) + np.uint64(1)) + word.astype(np.uint64)).view(np.int64)
+
+
+def _starts(*keys: np.ndarray) -> np.ndarray:
+    """Where a new combination of sorted keys begins."""
+    new = np.zeros(len(keys[0]), bool)
+    new[:1] = True
+    for key in keys:
+        new[1:] |= key[1:] != key[:-1]
+    return np.flatnonzero(new)
+
+
+def _packed(pairs: np.ndarray, *others: np.ndarray) -> bytes:
+    """Sorted pairs and what belongs to them: steps between first words, then byte by byte, compressed."""
+    table = np.stack([np.diff(pairs >> 32, prepend=0), pairs & 0xFFFFFFFF, *others]).astype("<i4")
+    planes = table.view(np.uint8).reshape(len(table), -1, 4).transpose(0, 2, 1)
+    return pa.compress(planes.tobytes(), codec="zstd", asbytes=True)
+
+
+def _unpacked(block: bytes, rows: int, columns: int) -> np.ndarray:
+    planes = np.frombuffer(pa.decompress(block, rows * columns * 4, codec="zstd"), np.uint8).reshape(columns, 4, rows)
+    table = np.ascontiguousarray(planes.transpose(0, 2, 1)).view("<i4")[..., 0].astype(np.int64)
+    return np.stack([np.cumsum(table[0]) << 32 | table[1], *table[2:]])
+
+
+def _blocks(runs: Runs, shards: int) -> Iterator[tuple[int, int, bytes]]:
+    """Shard, length and content of each block: runs by the pair they begin with, then, ``shards`` further on, by the pair they end with."""
+    word = runs.ending & 0xFFFFFFFF
+    order = np.lexsort((word, runs.before))
+    before, word = runs.before[order], word[order]
+    starts = _starts(before, word)
+    n = np.diff(np.append(starts, len(word)))
+    before, word = before[starts], word[starts]
+    ending = (before & 0xFFFFFFFF) << 32 | word
+    by_end = np.argsort(ending, kind="stable")
+    for base, pairs, others in ((0, before, (word, n)), (shards, ending[by_end], ((before >> 32)[by_end],))):
+        shard = _shard(pairs, shards)
+        order = np.argsort(shard, kind="stable")
+        for part in np.split(order, _starts(shard[order])[1:]):
+            if len(part):
+                yield base + int(shard[part[0]]), len(part), _packed(pairs[part], *[x[part] for x in others])
 
 
 def _discounts(n: np.ndarray) -> np.ndarray:
@@ -156,112 +222,146 @@ class Model(NamedTuple):
     vocabulary: Vocabulary
     tokens: int
     distinct: int
-    rare: int
-    shards: dict[int, str]
-    discounts: np.ndarray
-    words: list[Part]  # per word number: weight as a first word, share left to the lower order, lower-order probability
+    shards: int
+    files: dict[int, str]
+    discounts: np.ndarray  # of runs of three
+    lower: np.ndarray  # of pairs
+    words: list[Part]  # per word number: pairs it begins, share left to single words, chance as a single word
 
     def log10(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Per token: log probability, training count, row."""
-        pairs, counts, rows = _pairs(texts, self.vocabulary)
-        own, back = np.unique(pairs, return_inverse=True)
-        seen, shard = np.zeros(len(own)), _shard(own, max(len(self.shards), 1))
-        order = np.argsort(shard, kind="stable")
-        for part in np.split(order, np.flatnonzero(np.diff(shard[order])) + 1):
-            if len(part) and (path := self.shards.get(int(shard[part[0]]))):
-                known = _mapped(path, "pair", "<i8")
-                at = np.minimum(np.searchsorted(known, own[part]), len(known) - 1)
-                seen[part] = np.where(known[at] == own[part], _mapped(path, "count", "<u4")[at], 0)
+        runs = _runs(texts, self.vocabulary)
+        own, back = np.unique(runs.ending, return_inverse=True)
+        (kinds,) = self._stored(own, self.shards, "pair", ["kinds"])
         total, left, _ = self._of_words(own >> 32)
-        lower = self._of_words(own & 0xFFFFFFFF)[2]
-        kept = seen - self.discounts[np.minimum(seen, 3).astype(int)]
-        chance = np.where(total > 0, kept / np.maximum(total, 1) + left * lower, lower)
-        chance = np.where(own & 0xFFFFFFFF, chance, chance / (self.rare + 1))  # rare and unseen words share their place evenly
-        return np.log10(chance)[back], counts, rows
+        single = self._of_words(own & 0xFFFFFFFF)[2]
+        pair = np.where(total > 0, (kinds - _taken(self.lower, kinds)) / np.maximum(total, 1) + left * single, single)[back]
+
+        own, back = np.unique(runs.before, return_inverse=True)
+        total, *often = self._stored(own, 0, "before", ["total", "once", "twice", "more"])
+        left = sum(d * n for d, n in zip(self.discounts[1:], often)) / np.maximum(total, 1)
+        (seen,) = self._stored(runs.before, 0, "run", ["count"], _run_hash(runs.before, runs.ending & 0xFFFFFFFF))
+        total, left = total[back], left[back]
+        chance = np.where(total > 0, (seen - _taken(self.discounts, seen)) / np.maximum(total, 1) + left * pair, pair)
+        return np.log10(chance), runs.counts, runs.rows
+
+    def _stored(self, pairs: np.ndarray, base: int, key: str, names: list[str], wanted: np.ndarray | None = None) -> np.ndarray:
+        """Columns of the shards that hold the pairs, looked up by the pairs or other keys; 0 where there is nothing."""
+        wanted, out = pairs if wanted is None else wanted, np.zeros((len(names), len(pairs)))
+        shard = _shard(pairs, self.shards)
+        order = np.argsort(shard, kind="stable")
+        for part in np.split(order, _starts(shard[order])[1:]):
+            if len(part) and (path := self.files.get(base + int(shard[part[0]]))):
+                here, at = _find(path, key, wanted[part])
+                for i, name in enumerate(names):
+                    out[i, part[here]] = _mapped(path, name)[at]
+        return out
 
-    def _of_words(self, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def _of_words(self, numbers: np.ndarray) -> np.ndarray:
         out = np.zeros((3, len(numbers)))
         for part in self.words:
             here = np.flatnonzero((numbers >= part.first) & (numbers <= part.last))
             if len(here):
-                out[:, here] = _mapped(part.path, "values", "<f8").reshape(-1, 3)[numbers[here] - part.first].T
+                out[:, here] = _mapped(part.path, "values")[numbers[here] - part.first].T
         return out
 
 
-def train(docs: DataFrame, min_count: int = 1) -> Model:
+def _taken(discounts: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    return discounts[np.minimum(counts, 3).astype(int)]
+
+
+SUMS = ["word", "total", "once", "twice", "more", "before"]
+
+
+def _how_often(counts: np.ndarray, starts: np.ndarray) -> list[np.ndarray]:
+    """Per group of counts: their sum, and how many are 1, 2, and more."""
+    return [np.add.reduceat(x.astype(np.int64), starts) for x in (counts, counts == 1, counts == 2, counts > 2)]
+
+
+def _by_beginning(blocks: list[np.ndarray], folder: str) -> tuple[str, np.ndarray, list[np.ndarray]]:
+    """Write runs with their counts and what follows each first pair; return the counts."""
+    before, word, n = np.concatenate(blocks, 1)
+    order = np.lexsort((word, before))
+    before, word, n = before[order], word[order], n[order]
+    starts = _starts(before, word)
+    before, word, n = before[starts], word[starts], np.add.reduceat(n, starts)
+    starts, hashes = _starts(before), _run_hash(before, word)
+    order = np.argsort(hashes)
+    follow = dict(zip(SUMS[1:5], map(_small, _how_often(n, starts))))
+    return _save(folder, {"before": before[starts], "run": hashes[order], "count": _small(n[order]), **follow}), n, []
+
+
+def _by_end(blocks: list[np.ndarray], folder: str) -> tuple[str, np.ndarray, list[np.ndarray]]:
+    """Write how many different words come before each pair; return these numbers and their sums for single words."""
+    pairs, earlier = np.concatenate(blocks, 1)
+    order = np.lexsort((earlier, pairs))
+    pairs = pairs[order][_starts(pairs[order], earlier[order])]
+    starts = _starts(pairs)
+    kinds, pairs = np.diff(np.append(starts, len(pairs))), pairs[starts]
+    at = _starts(pairs >> 32)
+    second, before = np.unique(pairs & 0xFFFFFFFF, return_counts=True)
+    none = np.zeros(len(second), np.int64)
+    sums = [np.append(pairs[at] >> 32, second), *[np.append(x, none) for x in _how_often(kinds, at)], np.append(np.zeros(len(at), np.int64), before)]
+    return _save(folder, {"pair": pairs, "kinds": _small(kinds)}), kinds, sums
+
+
+def train(docs: DataFrame) -> Model:
     """Count and write the model of all texts in ``docs``."""
     spark = docs.sparkSession
     folder = _shared_folder(spark)
-    vocabulary, tokens, distinct, rare = count_words(docs, folder, min_count)
+    vocabulary, tokens, distinct = count_words(docs, folder)
     shards = -(-tokens // SHARD_TOKENS) or 1
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, most=SLICE_BYTES):
-            pairs, n = np.unique(_pairs(batch["text"], vocabulary)[0], return_counts=True)
-            yield pa.record_batch([pa.array(_shard(pairs, shards).astype(np.int32)), pa.array(pairs), pa.array(n.astype(np.int32))], ["shard", "pair", "n"])
+            for shard, rows, block in _blocks(_runs(batch["text"], vocabulary), shards):
+                yield pa.record_batch([pa.array([shard], pa.int32()), pa.array([rows]), pa.array([block])], ["shard", "rows", "block"])
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Write each shard that arrives, and pass on what its pairs tell about single words."""
-        held: list[pa.RecordBatch] = []
-        for batch in batches:
-            shard = batch["shard"].to_numpy()
-            for start, end in zip(*(lambda cuts: ([0, *cuts], [*cuts, len(shard)]))(np.flatnonzero(np.diff(shard)) + 1)):
-                piece = batch.slice(start, end - start)
-                if held and held[0]["shard"][0] != piece["shard"][0]:
-                    yield from summed(held)
-                    held = []
-                held.append(piece)
-        if held:
-            yield from summed(held)
-
-    def summed(batches: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = pa.Table.from_batches(batches)
-        pairs, n = table["pair"].to_numpy(), table["n"].to_numpy().astype(np.int64)
-        starts = np.flatnonzero(np.append(True, pairs[1:] != pairs[:-1]))
-        pairs, n = pairs[starts], np.add.reduceat(n, starts)
-        path = _save(folder, {"pair": pairs, "count": n.astype("<u4")})
-        first, at = np.unique(pairs >> 32, return_index=True)
-        second, before = np.unique(pairs & 0xFFFFFFFF, return_counts=True)
-        by_first = [np.add.reduceat(x.astype(np.int64), at) for x in (n, n == 1, n == 2, n > 2)]
-        none, columns = np.zeros(len(second), np.int64), ["word", "total", "once", "twice", "more", "before"]
-        yield pa.record_batch([pa.array(x) for x in (np.append(first, second), *[np.append(x, none) for x in by_first], np.append(np.zeros_like(first), before))] + [pa.nulls(len(first) + len(second), pa.string())], [*columns, "path"])
-        often = [int((n == i).sum()) for i in (1, 2, 3, 4)]
-        yield pa.record_batch([pa.array([x], pa.int64()) for x in (batches[0]["shard"][0].as_py(), *often, len(pairs))] + [pa.array([path])], [*columns, "path"])
-
-    schema = "word long, total long, once long, twice long, more long, before long, path string"
-    counted = docs.select("text").mapInArrow(count, "shard int, pair long, n int")
-    sums = staged(counted.repartition(shards, "shard").sortWithinPartitions("shard", "pair").mapInArrow(write, schema))
+        """Write each shard that arrives, and pass on what it tells about single words."""
+        arriving = ((s.as_py(), n.as_py(), b.as_py()) for batch in batches for s, n, b in zip(*batch.columns))
+        for shard, group in groupby(arriving, itemgetter(0)):
+            by_end = shard >= shards
+            blocks = [_unpacked(block, rows, 3 if by_end else 4) for _, rows, block in group]
+            path, n, sums = (_by_end if by_end else _by_beginning)(blocks, folder)
+            if sums:
+                yield pa.record_batch([*map(pa.array, sums), pa.nulls(len(sums[0]), pa.string())], [*SUMS, "path"])
+            often = [int((n == i).sum()) for i in (1, 2, 3, 4)]
+            yield pa.record_batch([pa.array([x], pa.int64()) for x in (shard, *often, len(n))] + [pa.array([path])], [*SUMS, "path"])
+
+    counted = docs.select("text").mapInArrow(count, "shard int, rows long, block binary")
+    schema = ", ".join(f"{c} long" for c in SUMS) + ", path string"
+    sums = staged(counted.repartition(2 * shards, "shard").sortWithinPartitions("shard").mapInArrow(write, schema))
     files = sums.where("path is not null").collect()  # one row per shard
-    discounts = _discounts(np.array([[r["total"], r["once"], r["twice"], r["more"]] for r in files]).reshape(-1, 4).sum(0))
-    kinds = max(1, sum(r["before"] for r in files))
+    discounts, lower = (_discounts(np.array([r[1:5] for r in files if (r["word"] >= shards) == by_end]).reshape(-1, 4).sum(0)) for by_end in (False, True))
+    kinds = max(1, sum(r["before"] for r in files if r["word"] >= shards))
 
-    numbers = ["total", "once", "twice", "more", "before"]
-    rare_word = spark.range(1).select(F.lit(0).cast("long").alias("word"), *[F.lit(0).cast("long").alias(c) for c in numbers])
-    words = staged(sums.where("path is null").select("word", *numbers).union(rare_word).groupBy("word").agg(*[F.sum(c).alias(c) for c in numbers]))
+    unseen = spark.range(1).select(*[F.lit(0).cast("long").alias(c) for c in SUMS])
+    words = staged(sums.where("path is null").select(*SUMS).union(unseen).groupBy("word").agg(*[F.sum(c).alias(c) for c in SUMS[1:]]))
     spread = words.agg(*[F.count_if(F.col("before") == i) for i in (1, 2, 3, 4)], F.count_if(F.col("before") > 2), F.count("*")).first()
-    lower = _discounts(np.array(spread[:4]))
-    shared = float(lower[1] * spread[0] + lower[2] * spread[1] + lower[3] * spread[4]) / kinds / spread[5]
+    lowest = _discounts(np.array(spread[:4]))
+    shared = float(lowest[1] * spread[0] + lowest[2] * spread[1] + lowest[3] * spread[4]) / kinds / spread[5]
 
     def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if table := _gathered(batches):
             word, total, once, twice, more, before = (table[c].to_numpy() for c in table.column_names)
-            left = (discounts[1] * once + discounts[2] * twice + discounts[3] * more) / np.maximum(total, 1)
-            chance = (before - lower[np.minimum(before, 3)]) / kinds + shared
+            left = (lower[1] * once + lower[2] * twice + lower[3] * more) / np.maximum(total, 1)
+            chance = (before - _taken(lowest, before)) / kinds + shared
             path = _save(folder, {"values": np.stack([total.astype(float), left, chance], 1)})
             yield pa.RecordBatch.from_pylist([{"first": word[0], "last": word[-1], "rows": len(word), "path": path}])
 
     parts = words.repartitionByRange("word").sortWithinPartitions("word").mapInArrow(finish, PARTS).collect()
-    return Model(vocabulary, tokens, distinct, rare, {r["word"]: r["path"] for r in files}, discounts, _parts(parts))
+    return Model(vocabulary, tokens, distinct, shards, {r["word"]: r["path"] for r in files}, discounts, lower, _parts(parts))
 
 
-def score(docs: DataFrame, held_out: Column, min_count: int = 1) -> DataFrame:
+def score(docs: DataFrame, held_out: Column) -> DataFrame:
     """Learn from all rows but those ``held_out``, and score every text.
 
     ``base_score`` comes from single words with one added to each count,
     ``score`` from the model; both are log10 of the text's probability.
     """
     marked = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.coalesce(held_out, F.lit(False)).alias("held_out"))
-    model = train(marked.where("not held_out"), min_count)
+    model = train(marked.where("not held_out"))
     size = model.tokens + model.distinct + 1
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -24,22 +24,26 @@ def test_scores_equal_a_plain_model(spark):
     table = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
     found = {r.doc_id: r.score for r in kneser_ney.score(table, F.col("doc_id") >= 180).collect()}
 
-    texts = {i: [None, *(t or "").lower().split(), None] for i, t in rows}
-    pairs = Counter(p for i, t in texts.items() if i < 180 for p in zip(t, t[1:]))
+    texts = {i: [None, None, *(t or "").lower().split(), None] for i, t in rows}
+    runs = Counter(r for i, t in texts.items() if i < 180 for r in zip(t, t[1:], t[2:]))
+    pairs = Counter((v, w) for _, v, w in runs)  # different words before each pair
     before = Counter(w for _, w in pairs)
-    total, after = Counter(), {}
-    for (v, _), n in pairs.items():
-        total[v] += n
-        after.setdefault(v, []).append(n)
-    d, low = discounts(list(pairs.values())), discounts(list(before.values()))
+    d, mid, low = (discounts(list(c.values())) for c in (runs, pairs, before))
     spare = sum(low[min(n, 3)] for n in before.values()) / len(pairs) / (len(before) + 1)  # unseen words count as one more
+    after_pair, after_word = {}, {}
+    for (u, v, _), n in runs.items():
+        after_pair.setdefault((u, v), []).append(n)
+    for (v, _), n in pairs.items():
+        after_word.setdefault(v, []).append(n)
 
-    def chance(v, w):
-        lower = (before[w] - low[min(before[w], 3)]) / len(pairs) + spare
-        if v not in total:
+    def mixed(n, after, d, lower):
+        if not after:
             return lower
-        n = pairs[v, w]
-        return (n - d[min(n, 3)]) / total[v] + sum(d[min(x, 3)] for x in after[v]) / total[v] * lower
+        return (n - d[min(n, 3)] + sum(d[min(x, 3)] for x in after) * lower) / sum(after)
+
+    def chance(u, v, w):
+        single = (before[w] - low[min(before[w], 3)]) / len(pairs) + spare
+        return mixed(runs[u, v, w], after_pair.get((u, v)), d, mixed(pairs[v, w], after_word.get(v), mid, single))
 
     for i, text in texts.items():
-        assert found[i] == pytest.approx(sum(math.log10(chance(v, w)) for v, w in zip(text, text[1:])))
+        assert found[i] == pytest.approx(sum(math.log10(chance(*r)) for r in zip(text, text[1:], text[2:])))
