@@ -35,7 +35,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carryover.llm.arrays import mixed, slices, words_of
-from carryover.llm.staging import new_run_dir, staged
+from carryover.llm.staging import new_run_dir
 
 END = np.int64(0x5E17D0FE)
 SHARD_TOKENS = 1_000_000
@@ -81,8 +81,9 @@ def _mapped(path: str, name: str) -> np.ndarray:
 def _find(path: str, name: str, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Which of the wanted keys a file's sorted column holds, and where."""
     known = _mapped(path, name)
-    at = np.minimum(np.searchsorted(known, wanted), len(known) - 1)
-    here = np.flatnonzero(known[at] == wanted)
+    at = np.searchsorted(known, wanted)
+    inside = np.flatnonzero(at < len(known))
+    here = inside[known[at[inside]] == wanted[inside]]
     return here, at[here]
 
 
@@ -103,20 +104,20 @@ def _parts(rows: list) -> list[Part]:
 
 
 class Vocabulary(NamedTuple):
-    """All training words in files sorted by hash, numbered from 1. Number 0 stands for unseen words."""
+    """All training words in files sorted by hash. Number 0 stands for unseen words, small ones for frequent words, which pack well."""
 
     parts: list[Part]
-    starts: list[int]  # the number of each file's first word
 
     def look_up(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Count and number of each word."""
         own, back = np.unique(hashes, return_inverse=True)
         counts, numbers = np.zeros(len(own), np.int64), np.zeros(len(own), np.int64)
-        for part, start in zip(self.parts, self.starts):
+        for i, part in enumerate(self.parts, 1):
             a, b = np.searchsorted(own, part.first), np.searchsorted(own, part.last, "right")
             if a < b:
                 here, at = _find(part.path, "word", own[a:b])
-                counts[a + here], numbers[a + here] = _mapped(part.path, "count")[at], at + start
+                counts[a + here] = _mapped(part.path, "count")[at]
+                numbers[a + here] = _mapped(part.path, "rank")[at].astype(np.int64) * len(self.parts) + i
         return counts[back], numbers[back]
 
 
@@ -131,16 +132,17 @@ def count_words(train: DataFrame, folder: str) -> tuple[Vocabulary, int, int]:
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if table := _gathered(batches):
             words, n = table["word"].to_numpy(), table["n"].to_numpy()
-            path = _save(folder, {"word": words, "count": _small(n)})
+            rank = np.empty(len(n), np.int64)
+            rank[np.argsort(-n, kind="stable")] = np.arange(len(n))
+            path = _save(folder, {"word": words, "count": _small(n), "rank": _small(rank)})
             yield pa.RecordBatch.from_pylist([{"first": words[0], "last": words[-1], "rows": len(words), "path": path, "tokens": int(n.sum())}])
 
     counts = train.select("text").mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
     written = counts.repartitionByRange("word").sortWithinPartitions("word").mapInArrow(write, PARTS + ", tokens long")
-    rows = sorted(written.collect(), key=lambda r: r["first"])  # one row per file
-    starts = np.cumsum([1] + [r["rows"] for r in rows]).tolist()
-    if starts[-1] >= 1 << 31:
+    rows = written.collect()  # one row per file
+    if max((r["rows"] for r in rows), default=0) * len(rows) >= 1 << 31:
         raise ValueError("more than two billion different words")
-    return Vocabulary(_parts(rows), starts[:-1]), sum(r["tokens"] for r in rows), starts[-1] - 1
+    return Vocabulary(_parts(rows)), sum(r["tokens"] for r in rows), sum(r["rows"] for r in rows)
 
 
 class Runs(NamedTuple):
@@ -191,8 +193,8 @@ def _unpacked(block: bytes, rows: int, columns: int) -> np.ndarray:
     return np.stack([np.cumsum(table[0]) << 32 | table[1], *table[2:]])
 
 
-def _blocks(runs: Runs, shards: int) -> Iterator[tuple[int, int, bytes]]:
-    """Shard, length and content of each block: runs by the pair they begin with, then, ``shards`` further on, by the pair they end with."""
+def _blocks(runs: Runs, shards: int) -> Iterator[tuple[int, int, int, bytes]]:
+    """Shard, columns, length and content of each block: runs by the pair they begin with (4 columns), and by the pair they end with (3)."""
     word = runs.ending & 0xFFFFFFFF
     order = np.lexsort((word, runs.before))
     before, word = runs.before[order], word[order]
@@ -201,12 +203,12 @@ def _blocks(runs: Runs, shards: int) -> Iterator[tuple[int, int, bytes]]:
     before, word = before[starts], word[starts]
     ending = (before & 0xFFFFFFFF) << 32 | word
     by_end = np.argsort(ending, kind="stable")
-    for base, pairs, others in ((0, before, (word, n)), (shards, ending[by_end], ((before >> 32)[by_end],))):
+    for pairs, others in ((before, (word, n)), (ending[by_end], ((before >> 32)[by_end],))):
         shard = _shard(pairs, shards)
         order = np.argsort(shard, kind="stable")
         for part in np.split(order, _starts(shard[order])[1:]):
             if len(part):
-                yield base + int(shard[part[0]]), len(part), _packed(pairs[part], *[x[part] for x in others])
+                yield int(shard[part[0]]), 2 + len(others), len(part), _packed(pairs[part], *[x[part] for x in others])
 
 
 def _discounts(n: np.ndarray) -> np.ndarray:
@@ -223,7 +225,7 @@ class Model(NamedTuple):
     tokens: int
     distinct: int
     shards: int
-    files: dict[int, str]
+    files: dict[int, str]  # what is stored for each shard of pairs
     discounts: np.ndarray  # of runs of three
     lower: np.ndarray  # of pairs
     words: list[Part]  # per word number: pairs it begins, share left to single words, chance as a single word
@@ -232,26 +234,26 @@ class Model(NamedTuple):
         """Per token: log probability, training count, row."""
         runs = _runs(texts, self.vocabulary)
         own, back = np.unique(runs.ending, return_inverse=True)
-        (kinds,) = self._stored(own, self.shards, "pair", ["kinds"])
+        (kinds,) = self._stored(own, "pair", ["kinds"])
         total, left, _ = self._of_words(own >> 32)
         single = self._of_words(own & 0xFFFFFFFF)[2]
         pair = np.where(total > 0, (kinds - _taken(self.lower, kinds)) / np.maximum(total, 1) + left * single, single)[back]
 
         own, back = np.unique(runs.before, return_inverse=True)
-        total, *often = self._stored(own, 0, "before", ["total", "once", "twice", "more"])
+        total, *often = self._stored(own, "pair", ["total", "once", "twice", "more"])
         left = sum(d * n for d, n in zip(self.discounts[1:], often)) / np.maximum(total, 1)
-        (seen,) = self._stored(runs.before, 0, "run", ["count"], _run_hash(runs.before, runs.ending & 0xFFFFFFFF))
+        (seen,) = self._stored(runs.before, "run", ["count"], _run_hash(runs.before, runs.ending & 0xFFFFFFFF))
         total, left = total[back], left[back]
         chance = np.where(total > 0, (seen - _taken(self.discounts, seen)) / np.maximum(total, 1) + left * pair, pair)
         return np.log10(chance), runs.counts, runs.rows
 
-    def _stored(self, pairs: np.ndarray, base: int, key: str, names: list[str], wanted: np.ndarray | None = None) -> np.ndarray:
+    def _stored(self, pairs: np.ndarray, key: str, names: list[str], wanted: np.ndarray | None = None) -> np.ndarray:
         """Columns of the shards that hold the pairs, looked up by the pairs or other keys; 0 where there is nothing."""
         wanted, out = pairs if wanted is None else wanted, np.zeros((len(names), len(pairs)))
         shard = _shard(pairs, self.shards)
         order = np.argsort(shard, kind="stable")
         for part in np.split(order, _starts(shard[order])[1:]):
-            if len(part) and (path := self.files.get(base + int(shard[part[0]]))):
+            if len(part) and (path := self.files.get(int(shard[part[0]]))):
                 here, at = _find(path, key, wanted[part])
                 for i, name in enumerate(names):
                     out[i, part[here]] = _mapped(path, name)[at]
@@ -260,9 +262,10 @@ class Model(NamedTuple):
     def _of_words(self, numbers: np.ndarray) -> np.ndarray:
         out = np.zeros((3, len(numbers)))
         for part in self.words:
-            here = np.flatnonzero((numbers >= part.first) & (numbers <= part.last))
-            if len(here):
-                out[:, here] = _mapped(part.path, "values")[numbers[here] - part.first].T
+            inside = np.flatnonzero((numbers >= part.first) & (numbers <= part.last))
+            if len(inside):
+                here, at = _find(part.path, "word", numbers[inside])
+                out[:, inside[here]] = _mapped(part.path, "values")[at].T
         return out
 
 
@@ -275,34 +278,46 @@ SUMS = ["word", "total", "once", "twice", "more", "before"]
 
 def _how_often(counts: np.ndarray, starts: np.ndarray) -> list[np.ndarray]:
     """Per group of counts: their sum, and how many are 1, 2, and more."""
-    return [np.add.reduceat(x.astype(np.int64), starts) for x in (counts, counts == 1, counts == 2, counts > 2)]
+    return [np.add.reduceat(x.astype(np.int64), starts) if len(starts) else np.zeros(0, np.int64) for x in (counts, counts == 1, counts == 2, counts > 2)]
 
 
-def _by_beginning(blocks: list[np.ndarray], folder: str) -> tuple[str, np.ndarray, list[np.ndarray]]:
-    """Write runs with their counts and what follows each first pair; return the counts."""
-    before, word, n = np.concatenate(blocks, 1)
+def _write_shard(beginning: np.ndarray, ending: np.ndarray, folder: str) -> tuple[str, np.ndarray, np.ndarray, list[np.ndarray]]:
+    """Write a shard's runs with their counts, and per pair what follows it and how many different words come before it.
+
+    Returns the file, all counts of runs and of words before a pair, and the sums of the latter for single words.
+    """
+    before, word, n = beginning
     order = np.lexsort((word, before))
     before, word, n = before[order], word[order], n[order]
     starts = _starts(before, word)
-    before, word, n = before[starts], word[starts], np.add.reduceat(n, starts)
-    starts, hashes = _starts(before), _run_hash(before, word)
+    before, word, n = before[starts], word[starts], np.add.reduceat(n, starts) if len(starts) else n
+    hashes = _run_hash(before, word)
     order = np.argsort(hashes)
-    follow = dict(zip(SUMS[1:5], map(_small, _how_often(n, starts))))
-    return _save(folder, {"before": before[starts], "run": hashes[order], "count": _small(n[order]), **follow}), n, []
-
+    columns = {"run": hashes[order], "count": _small(n[order])}
 
-def _by_end(blocks: list[np.ndarray], folder: str) -> tuple[str, np.ndarray, list[np.ndarray]]:
-    """Write how many different words come before each pair; return these numbers and their sums for single words."""
-    pairs, earlier = np.concatenate(blocks, 1)
+    pairs, earlier = ending
     order = np.lexsort((earlier, pairs))
     pairs = pairs[order][_starts(pairs[order], earlier[order])]
-    starts = _starts(pairs)
-    kinds, pairs = np.diff(np.append(starts, len(pairs))), pairs[starts]
+    pairs, kinds = np.unique(pairs, return_counts=True)
+    columns["pair"] = own = np.union1d(before, pairs)
+    starts = _starts(before)
+    for name, values in [("kinds", (pairs, kinds)), *[(c, (before[starts], x)) for c, x in zip(SUMS[1:5], _how_often(n, starts))]]:
+        full = np.zeros(len(own), np.int64)
+        full[np.searchsorted(own, values[0])] = values[1]
+        columns[name] = _small(full)
+
     at = _starts(pairs >> 32)
-    second, before = np.unique(pairs & 0xFFFFFFFF, return_counts=True)
+    second, often = np.unique(pairs & 0xFFFFFFFF, return_counts=True)
     none = np.zeros(len(second), np.int64)
-    sums = [np.append(pairs[at] >> 32, second), *[np.append(x, none) for x in _how_often(kinds, at)], np.append(np.zeros(len(at), np.int64), before)]
-    return _save(folder, {"pair": pairs, "kinds": _small(kinds)}), kinds, sums
+    sums = [np.append(pairs[at] >> 32, second), *[np.append(x, none) for x in _how_often(kinds, at)], np.append(np.zeros(len(at), np.int64), often)]
+    return _save(folder, columns), n, kinds, sums
+
+
+def _written(df: DataFrame, name: str) -> DataFrame:
+    """Write rows once to the shared folder, packed, and go on from there."""
+    path = new_run_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def train(docs: DataFrame) -> Model:
@@ -314,30 +329,30 @@ def train(docs: DataFrame) -> Model:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, most=SLICE_BYTES):
-            for shard, rows, block in _blocks(_runs(batch["text"], vocabulary), shards):
-                yield pa.record_batch([pa.array([shard], pa.int32()), pa.array([rows]), pa.array([block])], ["shard", "rows", "block"])
+            for shard, width, rows, block in _blocks(_runs(batch["text"], vocabulary), shards):
+                yield pa.record_batch([pa.array([x], t) for x, t in ((shard, pa.int32()), (width, pa.int32()), (rows, pa.int64()), (block, pa.binary()))], ["shard", "width", "rows", "block"])
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Write each shard that arrives, and pass on what it tells about single words."""
-        arriving = ((s.as_py(), n.as_py(), b.as_py()) for batch in batches for s, n, b in zip(*batch.columns))
+        arriving = ([x.as_py() for x in row] for batch in batches for row in zip(*batch.columns))
         for shard, group in groupby(arriving, itemgetter(0)):
-            by_end = shard >= shards
-            blocks = [_unpacked(block, rows, 3 if by_end else 4) for _, rows, block in group]
-            path, n, sums = (_by_end if by_end else _by_beginning)(blocks, folder)
-            if sums:
-                yield pa.record_batch([*map(pa.array, sums), pa.nulls(len(sums[0]), pa.string())], [*SUMS, "path"])
-            often = [int((n == i).sum()) for i in (1, 2, 3, 4)]
-            yield pa.record_batch([pa.array([x], pa.int64()) for x in (shard, *often, len(n))] + [pa.array([path])], [*SUMS, "path"])
-
-    counted = docs.select("text").mapInArrow(count, "shard int, rows long, block binary")
-    schema = ", ".join(f"{c} long" for c in SUMS) + ", path string"
-    sums = staged(counted.repartition(2 * shards, "shard").sortWithinPartitions("shard").mapInArrow(write, schema))
+            held = {4: [np.zeros((3, 0), np.int64)], 3: [np.zeros((2, 0), np.int64)]}
+            for _, width, rows, block in group:
+                held[width].append(_unpacked(block, rows, width))
+            path, runs, kinds, sums = _write_shard(np.concatenate(held.pop(4), 1), np.concatenate(held.pop(3), 1), folder)
+            yield pa.record_batch([*map(pa.array, sums), pa.nulls(len(sums[0]), pa.string()), pa.nulls(len(sums[0]), pa.list_(pa.int64()))], [*SUMS, "path", "often"])
+            often = [int((n == i).sum()) for n in (runs, kinds) for i in (1, 2, 3, 4)]
+            yield pa.record_batch([pa.array([x], pa.int64()) for x in (shard, 0, 0, 0, 0, len(kinds))] + [pa.array([path]), pa.array([often])], [*SUMS, "path", "often"])
+
+    counted = docs.select("text").mapInArrow(count, "shard int, width int, rows long, block binary")
+    schema = ", ".join(f"{c} long" for c in SUMS) + ", path string, often array<long>"
+    sums = _written(counted.repartition(shards, "shard").sortWithinPartitions("shard").mapInArrow(write, schema), "word-sums")
     files = sums.where("path is not null").collect()  # one row per shard
-    discounts, lower = (_discounts(np.array([r[1:5] for r in files if (r["word"] >= shards) == by_end]).reshape(-1, 4).sum(0)) for by_end in (False, True))
-    kinds = max(1, sum(r["before"] for r in files if r["word"] >= shards))
+    discounts, lower = map(_discounts, np.array([r["often"] for r in files]).reshape(-1, 2, 4).sum(0))
+    kinds = max(1, sum(r["before"] for r in files))
 
     unseen = spark.range(1).select(*[F.lit(0).cast("long").alias(c) for c in SUMS])
-    words = staged(sums.where("path is null").select(*SUMS).union(unseen).groupBy("word").agg(*[F.sum(c).alias(c) for c in SUMS[1:]]))
+    words = _written(sums.where("path is null").select(*SUMS).union(unseen).groupBy("word").agg(*[F.sum(c).alias(c) for c in SUMS[1:]]), "word-totals")
     spread = words.agg(*[F.count_if(F.col("before") == i) for i in (1, 2, 3, 4)], F.count_if(F.col("before") > 2), F.count("*")).first()
     lowest = _discounts(np.array(spread[:4]))
     shared = float(lowest[1] * spread[0] + lowest[2] * spread[1] + lowest[3] * spread[4]) / kinds / spread[5]
@@ -347,7 +362,7 @@ def train(docs: DataFrame) -> Model:
             word, total, once, twice, more, before = (table[c].to_numpy() for c in table.column_names)
             left = (lower[1] * once + lower[2] * twice + lower[3] * more) / np.maximum(total, 1)
             chance = (before - _taken(lowest, before)) / kinds + shared
-            path = _save(folder, {"values": np.stack([total.astype(float), left, chance], 1)})
+            path = _save(folder, {"word": word, "values": np.stack([total.astype(float), left, chance], 1)})
             yield pa.RecordBatch.from_pylist([{"first": word[0], "last": word[-1], "rows": len(word), "path": path}])
 
     parts = words.repartitionByRange("word").sortWithinPartitions("word").mapInArrow(finish, PARTS).collect()
