@@ -8,6 +8,9 @@ checks, so every report describes exactly the rows that are loaded.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,6 +25,7 @@ from carryover.operators.delivery import assign_batches
 from carryover.operators.joins import code_values, join_roles, resolve_code_set, top_per_key
 from carryover.operators.target import TableVersions, compare_changes, delete_where, unique_changes, update_by_id
 from carryover.plans.cohort import CUTOFF, active_headcount
+from carryover.plans.keyed_load import deliver_rows
 from carryover.session import cut_lineage
 from carryover.sources.files import sink_csv
 from carryover.sources.tables import Sources
@@ -335,6 +339,12 @@ def load_accounts_dev(spark: SparkSession, base: str) -> DataFrame:
         yn_to_bool("owner_perform_tradework").alias("owners_perform"))
 
 
+def run_account_load_dev(spark: SparkSession, base: str, target_root: str, run_root: str, batch_size: int = 200,
+                         send: Callable[[pd.DataFrame], pd.DataFrame] | None = None) -> DataFrame:
+    """Deliver the development accounts; one outcome for each, as in :func:`deliver_rows`."""
+    return deliver_rows(load_accounts_dev(spark, base), target_root, run_root, batch_size, send)
+
+
 # ---------------------------------------------------------------- register backfill
 
 # Register status for the backfill: the two known values are translated and

@@ -19,12 +19,11 @@ from carryover.functions.columns import (
 from carryover.operators.aggregates import attach
 from carryover.operators import reconcile as rec
 from carryover.operators import validate as val
-from carryover.operators.delivery import assign_batches, deliver_batches
 from carryover.operators.joins import code_values, decode, join_roles, resolve_code_set, top_per_key
 from carryover.operators.target import TableVersions, clear_fields, derive_relations as relations_of
 from carryover.plans.cohort import CUTOFF, active_headcount
+from carryover.plans.keyed_load import deliver_rows, require_external_key
 from carryover.session import cut_lineage
-from carryover.sources.files import sink_csv
 from carryover.sources.tables import Sources
 
 # Code sets of the decoded contact fields.
@@ -358,39 +357,6 @@ def validate_contacts(spark: SparkSession, base: str) -> DataFrame:
 # ---------------------------------------------------------------- the load
 
 
-class KeyNotExternal(RuntimeError):
-    """Raised when the target's key field is missing or not an external id."""
-
-
-def deliver_contacts(rows: DataFrame, target_root: str, run_root: str, batch_size: int = 500,
-                     send: Callable[[pd.DataFrame], pd.DataFrame] | None = None) -> DataFrame:
-    """Deliver contacts in batches and record exactly one outcome for each row.
-
-    ``send`` receives a batch and tells which rows the target took, as in
-    :func:`deliver_batches`; without it every row is taken. Rows without a key
-    or with a repeated one are not sent. Rows that were taken are upserted;
-    failed ones leave the target as it was and are written to
-    ``run_root/rejects``, the totals per batch to ``run_root/summary``.
-    """
-    key = [val.required("external_id")], [val.Unique("external_id", val.CRITICAL, F.col("external_id"))]
-    placed = val.critical_error(assign_batches(rows, "external_id", batch_size, text_order=True).drop("batch_size"), *key)
-    valid, invalid = placed.where(F.col("error").isNull()).drop("error"), placed.where(F.col("error").isNotNull())
-    answered = deliver_batches(valid, send) if send else valid.withColumns(
-        {"ok": F.lit(True), "error": F.lit(None).cast("string")})
-    results = cut_lineage(answered.unionByName(invalid.withColumn("ok", F.lit(False))))
-    table = TableVersions(rows.sparkSession, target_root)
-    known = (table.read_or_empty(rows.schema).select(F.col("external_id").alias("__k"))
-             .where(F.col("__k").isNotNull()))
-    outcomes = results.join(known, results["external_id"] == known["__k"], "left").select(
-        "external_id", "batch", "idx",
-        F.when(~F.col("ok"), "failed").when(F.col("__k").isNotNull(), "updated").otherwise("created").alias("outcome"),
-        F.when(~F.col("ok"), F.coalesce("error", F.lit("Unknown error"))).alias("error"))
-    table.upsert(results.where("ok").select(*rows.columns))
-    sink_csv(rec.reject_log(results), f"{run_root}/rejects")
-    sink_csv(rec.load_summary(results), f"{run_root}/summary")
-    return outcomes
-
-
 def run_contact_load(spark: SparkSession, base: str, target_root: str, run_root: str,
                      target_fields: DataFrame, key_field: str = "external_id", cutoff: int = CUTOFF,
                      batch_size: int = 500, send: Callable[[pd.DataFrame], pd.DataFrame] | None = None) -> DataFrame:
@@ -400,16 +366,21 @@ def run_contact_load(spark: SparkSession, base: str, target_root: str, run_root:
     Account links that do not resolve stay NULL. Returns the reconciliation
     report over every key.
     """
-    expected = spark.createDataFrame([(key_field,)], "field string")
-    ok = val.check_contract(target_fields, expected, key_field).agg(F.bool_and("ok").alias("ok")).first()["ok"]
-    if not ok:
-        raise KeyNotExternal(f"{key_field} is not an external id field of the target")
+    require_external_key(target_fields, key_field)
     rows = cut_lineage(build_contacts(Sources(spark, base), cutoff))
-    deliver_contacts(rows, target_root, run_root, batch_size, send)
+    deliver_rows(rows, target_root, run_root, batch_size, send)
     loaded = TableVersions(spark, target_root).read()
     return reconcile_contacts_report(rows, loaded, relations_of(loaded, "account_external_id", "external_id"))
 
 
+def run_contact_load_dev(spark: SparkSession, base: str, target_root: str, run_root: str, target_fields: DataFrame,
+                         key_field: str = "external_id", batch_size: int = 200,
+                         send: Callable[[pd.DataFrame], pd.DataFrame] | None = None) -> DataFrame:
+    """Check the key field and deliver the development contacts; one outcome for each, as in :func:`deliver_rows`."""
+    require_external_key(target_fields, key_field)
+    return deliver_rows(load_contacts_dev(spark, base), target_root, run_root, batch_size, send)
+
+
 ADDRESS_FIELDS = [f"{role}_{part}" for role in ("mailing", "other") for part in ("street", "city", "state", "postcode", "country")]
 
 

@@ -16,7 +16,8 @@ from carryover.functions.columns import make_alias, make_username, strip_ws
 from carryover.operators import reconcile as rec
 from carryover.operators.joins import match_by_substring
 from carryover.plans.cohort import CUTOFF
-from carryover.operators.target import TableVersions, merge_crosswalk
+from carryover.operators.target import TableVersions, insert_rows, merge_crosswalk
+from carryover.session import cut_lineage, new_run_dir
 from carryover.sources.tables import Sources
 
 # Domain appended to generated usernames.
@@ -204,6 +205,37 @@ def get_or_create(wanted: DataFrame, mapped: DataFrame, existing: DataFrame) ->
     return out.select("code", name.alias("username"), status.alias("status"))
 
 
+USERS = "user_id bigint, username string, first_name string, last_name string, alias string, is_active boolean"
+CROSSWALK = "code string, user_id bigint, username string, status string, is_active boolean"
+
+
+def run_provisioning(visits: DataFrame, staff: DataFrame, users: TableVersions, crosswalk: TableVersions) -> DataFrame:
+    """Create the users that assigned officers lack, and publish users and crosswalk with their ids.
+
+    A code that has a user in the crosswalk keeps its row. Codes without a staff
+    record are listed without a user and tried again by the next run, which
+    otherwise changes nothing. Returns the crosswalk.
+    """
+    wanted = cut_lineage(wanted_identities(visits, staff).withColumn("username", F.concat("base_username", F.lit(USER_DOMAIN))))
+    existing = users.read_or_empty(USERS)
+    mapped = crosswalk.read_or_empty(CROSSWALK).where(F.col("user_id").isNotNull())
+    outcomes = cut_lineage(get_or_create(wanted.select("code", "found", "username"), mapped, existing)
+                           .where(F.col("status") != "Already Mapped").join(wanted.drop("username"), "code"))
+    created = outcomes.where(F.col("status").startswith("Created")).select(
+        "username", "first_name", "last_name", make_alias(F.col("code")).alias("alias"), "is_active")
+    users.publish(insert_rows(existing, created, "username", "user_id").state)
+    ids = users.read().select("user_id", F.col("username").alias("__n"))
+    run_crosswalk_update(crosswalk, outcomes.join(ids, F.col("username") == F.col("__n"), "left")
+                         .select("code", "user_id", "username", "status", "is_active"))
+    return crosswalk.read()
+
+
+def officer_provisioning_run(spark: SparkSession, base: str) -> DataFrame:
+    """Users and crosswalk for all officers assigned in visits, in two new tables."""
+    root, src = new_run_dir(spark, "officers"), Sources(spark, base)
+    return run_provisioning(src.visit_member, src.staff, TableVersions(spark, f"{root}/users"), TableVersions(spark, f"{root}/crosswalk"))
+
+
 def retry_officers(rejects: DataFrame, visits: DataFrame, crosswalk: DataFrame) -> DataFrame:
     """Recompute the officer for failed contacts and label each Mapped or Not Found.
 

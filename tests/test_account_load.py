@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from carryover.operators.target import TableVersions
-from carryover.plans import accounts
+from carryover.plans import accounts, contacts, keyed_load
 
 
 def ordered(df):
@@ -80,7 +80,6 @@ def test_restart_sends_each_staged_row_once(spark, tmp_path):
 
 
 def test_each_contact_has_one_outcome(spark, tmp_path):
-    from carryover.plans import contacts
     rows = spark.createDataFrame([("1", "a@x"), ("2", "bad"), ("3", None), ("4", "d@x"), (None, "e@x")],
                                  "external_id string, email string")
     target = TableVersions(spark, str(tmp_path / "t"))
@@ -92,7 +91,7 @@ def test_each_contact_has_one_outcome(spark, tmp_path):
             raise ValueError("no answer")
         ok = [e is None or "@" in e for e in batch["email"]]
         return pd.DataFrame({"ok": ok, "error": [None if o else "invalid email" for o in ok]})
-    got = contacts.deliver_contacts(rows, target.root, str(tmp_path / "run"), batch_size=4, send=send)
+    got = keyed_load.deliver_rows(rows, target.root, str(tmp_path / "run"), batch_size=4, send=send)
     assert {r["external_id"]: (r["outcome"], r["error"]) for r in got.collect()} == {
         "1": ("updated", None), "2": ("failed", "invalid email"), "3": ("created", None),
         "4": ("failed", "batch failed: no answer"), None: ("failed", "required external_id")}
@@ -101,14 +100,13 @@ def test_each_contact_has_one_outcome(spark, tmp_path):
 
 
 def test_contact_load_checks_key_and_reconciles(spark, sf_small, tmp_path):
-    from carryover.plans import contacts
     good = spark.createDataFrame([("external_id", True)], "field string, external_id boolean")
     report = contacts.run_contact_load(spark, sf_small, str(tmp_path / "contact"), str(tmp_path / "rej"), good)
     got = {r["metric"]: (r["count"], r["status"]) for r in report.collect()}
     assert got["missing_in_target"] == (0, "PASS")
     assert got["target_managed_rows"][1] == "PASS"
     bad = spark.createDataFrame([("external_id", False)], "field string, external_id boolean")
-    with pytest.raises(contacts.KeyNotExternal):
+    with pytest.raises(keyed_load.KeyNotExternal):
         contacts.run_contact_load(spark, sf_small, str(tmp_path / "c2"), str(tmp_path / "r2"), bad)
 
 
@@ -120,3 +118,16 @@ def test_return_load_sets_aside_unknown_employers(spark, odd_dir, tmp_path):
     loaded = TableVersions(spark, str(tmp_path / "ret")).read()
     assert loaded.count() == rows.where(F.col("accepted")).select("external_id").distinct().count()
     assert {r["column_name"] for r in warnings.collect()} == {"employer_total_wages", "contribution_amount"}
+
+
+def test_development_loads_change_nothing_when_repeated(spark, sf_small, tmp_path):
+    fields = spark.createDataFrame([("external_id", True)], "field string, external_id boolean")
+    for name, load in {"account": lambda *to: accounts.run_account_load_dev(spark, sf_small, *to),
+                       "contact": lambda *to: contacts.run_contact_load_dev(spark, sf_small, *to, fields)}.items():
+        target = TableVersions(spark, str(tmp_path / name))
+        first = load(target.root, str(tmp_path / f"{name}-1")).collect()
+        assert {r.outcome for r in first} == {"created"} and max(r.idx for r in first) == len(first) - 1
+        assert {r.outcome for r in load(target.root, str(tmp_path / f"{name}-2")).collect()} == {"updated"}
+        assert ordered(target.read(1)) == ordered(target.read(2))
+    with pytest.raises(keyed_load.KeyNotExternal):
+        contacts.run_contact_load_dev(spark, sf_small, target.root, str(tmp_path / "none"), fields, key_field="id")
