@@ -155,7 +155,8 @@ def union_delegate_counts(spark: SparkSession, base: str, set_pattern: str = "un
 
 def wage_summary(spark: SparkSession, base: str) -> DataFrame:
     """Min, max, mean, exact median and sample stddev of wages and days per year."""
-    svc = Sources(spark, base).service.dropDuplicates()
+    service = Sources(spark, base).service
+    svc = agg.distinct_rows(service, agg.parts_for(service))
     long = svc.select(period_year("period_end").alias("year"), F.inline(F.array(
         F.struct(F.lit("wages").alias("measure"), F.col("wages").cast("double").alias("v")),
         F.struct(F.lit("days_worked").alias("measure"), F.col("days_worked").cast("double").alias("v")))))

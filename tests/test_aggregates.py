@@ -5,6 +5,7 @@ import statistics
 
 from carryover.operators import aggregates as A
 from carryover.plans.profiling import approx_distinct
+from tests.plan_nodes import name, walk
 
 
 def test_exact_median_matches_statistics(spark):
@@ -40,6 +41,21 @@ def test_exact_median_large_group_with_ties(spark):
     assert got == statistics.median(vals)
 
 
+def test_exact_median_leaves_large_groups_where_they_are(spark, static_plans):
+    df = spark.range(10_000_000).selectExpr("id % 2 as g", "double(id) as v")
+    plan = A.exact_median(df, ["g"], "v")._jdf.queryExecution().executedPlan()
+    joins = [name(n) for n in walk(plan) if "Join" in name(n)]
+    assert joins[-2:] == ["BroadcastHashJoin"] * 2  # those that meet the values; the others join counts
+
+
+def test_distinct_rows_go_to_more_tasks_as_the_table_grows(spark):
+    df = spark.range(20_000).selectExpr("id % 5000 as k", "if(id % 5000 = 7, null, id % 5000) as v")
+    assert A.parts_for(df, rows_per_part=1000) == 20
+    found = A.distinct_rows(df, 20)
+    sizes = found.rdd.mapPartitions(lambda rows: [sum(1 for _ in rows)]).collect()
+    assert len(sizes) == 20 and sum(sizes) == 5000 and max(sizes) < 500
+
+
 def test_distinct_estimates_are_exact_for_small_groups(spark):
     df = spark.range(60_000).selectExpr("id % 2 as g", "if(id % 2 = 0, id % 1000, id) as v", "if(id % 3 = 0, '', string(id % 50)) as t").repartition(6)
     got = {r["g"]: (r["n"], r["t"]) for r in df.groupBy("g").agg(
