@@ -201,18 +201,22 @@ def follow_path(df: DataFrame, path: Sequence[tuple[str, DataFrame, str]], field
     return df.join(keyed, df[path[0][0]] == keyed["__key"], "left").drop("__key").withColumnRenamed("__field", out)
 
 
-def join_spread(rows: DataFrame, lookup: DataFrame, key: str, how: str = "left", rows_per_part: int = 1_000_000) -> DataFrame:
+def join_spread(rows: DataFrame, lookup: DataFrame, key: str, how: str = "left", rows_per_part: int = 1_000_000,
+                tasks: int | None = None, sizes: DataFrame | None = None) -> DataFrame:
     """Join ``rows`` to ``lookup`` by a key that may belong to a large share of all rows.
 
     Keys with more than ``rows_per_part`` rows are cut into parts by a hash of
     the row, and their lookup rows are repeated once for each part, so that no
     task gets all rows of a key. All other keys are joined as they are. ``how``
     is 'left' or 'inner'; rows without a key match nothing.
+
+    ``tasks`` fixes the number of shuffle partitions. ``sizes`` may hold the
+    same keys at least as often as ``rows``, if it is quicker to count.
     """
     if how not in ("left", "inner"):
         raise ValueError("lookup rows are repeated, so only left and inner joins are possible")
     parts = F.ceil(F.count(F.lit(1)) / rows_per_part).cast("bigint")
-    heavy = rows.groupBy(F.col(key).alias("__heavy")).agg(parts.alias("__parts")).where("__parts > 1 and __heavy is not null")
+    heavy = (sizes or rows).groupBy(F.col(key).alias("__heavy")).agg(parts.alias("__parts")).where("__parts > 1 and __heavy is not null")
     heavy = F.broadcast(heavy)  # at most one key for every rows_per_part rows
     row_hash = F.xxhash64(*[F.col(c) for c in rows.columns])
     part = F.when(F.col(key).isNull(), row_hash).otherwise(F.pmod(row_hash, F.coalesce("__parts", F.lit(1))))
@@ -220,4 +224,6 @@ def join_spread(rows: DataFrame, lookup: DataFrame, key: str, how: str = "left",
     repeated = (lookup.join(heavy, F.col(key) == F.col("__heavy"), "left")
                 .withColumn("__part", F.explode(F.sequence(F.lit(0).cast("bigint"), F.coalesce("__parts", F.lit(1)) - 1)))
                 .drop("__heavy", "__parts"))
+    if tasks:
+        dealt, repeated = (side.repartition(tasks, key, "__part") for side in (dealt, repeated))
     return dealt.join(repeated, [key, "__part"], how).drop("__part")

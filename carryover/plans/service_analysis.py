@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from carryover.functions.columns import clean_text, period_month, period_year
+from carryover.operators.aggregates import distinct_rows, parts_for
 from carryover.operators.joins import follow_path, join_spread
 from carryover.plans.cohort import CREDITS_ACCOUNT
 from carryover.sources.tables import Sources
@@ -61,18 +62,18 @@ def return_period_gaps(spark: SparkSession, base: str, exclude: int = CREDITS_AC
 def service_outside_spells(spark: SparkSession, base: str) -> DataFrame:
     """Per employer, service lines with and without an employment spell in the month of service.
 
-    Lines are counted per return, worker and month before they meet their
-    employer, and a return with very many of them is joined in parts. Spells
-    are met by worker, so a large employer is spread over its workers.
+    A return with very many lines is joined in parts. Lines are counted per
+    employer, worker and month before they meet the spells; those are met by
+    worker, so a large employer is spread over its workers.
     """
     src = Sources(spark, base)
-    lines = src.service.where(F.col("worker").isNotNull() & is_month("period_end")).dropDuplicates()
+    parts = parts_for(src.service)
+    service = src.service.where(F.col("worker").isNotNull() & is_month("period_end"))
+    lines = distinct_rows(service, parts).select("service_id", "wsr_id", "worker", "wages", month_number("period_end").alias("__month"))
     owners = src.wsr.where(F.col("employer_id").isNotNull()).select("wsr_id", "employer_id")
-    counted = (lines.groupBy("wsr_id", "worker", month_number("period_end").alias("__month"))
-               .agg(F.count(F.lit(1)).alias("__lines"), F.sum("wages").alias("__wages")))
-    worked = (join_spread(counted, owners, "wsr_id", "inner")
-              .groupBy("employer_id", "worker", "__month")
-              .agg(F.sum("__lines").alias("__lines"), F.sum("__wages").alias("__wages")))
+    worked = (join_spread(lines, owners, "wsr_id", "inner", tasks=parts, sizes=service)
+              .repartition(parts, "worker", "employer_id").groupBy("employer_id", "worker", "__month")
+              .agg(F.count(F.lit(1)).alias("__lines"), F.sum("wages").alias("__wages")))
     spells = src.employment_period.select(
         F.col("worker_id").alias("worker"), "employer_id", month_of("effective_from_date").alias("__from"),
         month_of("effective_to_date").alias("__to"), F.lit(True).alias("__spell"))
@@ -99,13 +100,16 @@ def service_by_parent(lines: DataFrame, path: Sequence[tuple[str, DataFrame, str
     :func:`follow_path`. Values are compared without outer whitespace and in
     upper case; lines without a value are counted under NULL.
     """
-    link = path[0][0]
-    distinct = lines.select("service_id", link, "worker", "wages").dropDuplicates(["service_id"])
-    counted = distinct.groupBy(link, "worker").agg(F.count(F.lit(1)).alias("__lines"), F.sum("wages").alias("__wages"))
-    # the path is followed once for each parent, and a parent with very many workers is joined in parts
-    values = follow_path(distinct.select(link).where(F.col(link).isNotNull()).distinct(), path, field, "__value")
-    found = join_spread(counted, values.select(link, F.upper(clean_text("__value")).alias(field)), link)
-    per_worker = found.groupBy(field, "worker").agg(F.sum("__lines").alias("__lines"), F.sum("__wages").alias("__wages"))
+    link, parts = path[0][0], parts_for(lines)
+    distinct = distinct_rows(lines.select("service_id", link, "worker", "wages"), parts, ["service_id"])
+    # the path is followed once for each parent, and a parent with very many lines is joined in parts
+    values = follow_path(lines.select(link).where(F.col(link).isNotNull()).distinct(), path, field, "__value")
+    found = join_spread(distinct, values.select(link, F.upper(clean_text("__value")).alias(field)), link, tasks=parts, sizes=lines)
+    # lines without a worker are no group that must stay together
+    spread = F.when(F.col("worker").isNull(), F.pmod(F.xxhash64("service_id"), F.lit(parts)))
+    group = [field, "worker", "__spread"]
+    per_worker = (found.withColumn("__spread", spread).repartition(parts, *group).groupBy(*group)
+                  .agg(F.count(F.lit(1)).alias("__lines"), F.sum("wages").alias("__wages")))
     return per_worker.groupBy(field).agg(
         F.sum("__lines").cast("bigint").alias("lines"), F.count("worker").alias("workers"),
         F.coalesce(F.sum("__wages"), F.lit(0)).cast("decimal(28,2)").alias("wages"))

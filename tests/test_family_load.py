@@ -104,5 +104,8 @@ def test_a_heavy_key_is_joined_in_parts(spark, static_plans, how):
         assert sorted(map(tuple, joined.collect()), key=str) == sorted(map(tuple, plain.collect()), key=str)
         sizes = joined.groupBy(F.spark_partition_id()).count().collect()
         assert max(r["count"] for r in sizes) < 0.5 * joined.count()
+        dealt = join_spread(rows, lookup, "k", how, rows_per_part=100, tasks=9, sizes=rows.union(rows))
+        assert sorted(map(tuple, dealt.collect()), key=str) == sorted(map(tuple, plain.collect()), key=str)
+        assert dealt.rdd.getNumPartitions() == 9
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
