@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from carryover.llm import token_files
-from carryover.llm.token_files import Segment, TokenFile, Writer, chunk_widths, pack
+from carryover.llm.token_files import Segment, TokenFile, Writer, chunk_widths, neighbours, pack
 
 
 @pytest.mark.parametrize("ids", [
@@ -49,6 +49,12 @@ def test_files_hold_several_segments(tmp_path, monkeypatch):
         file[1234]
 
 
+def test_neighbours_are_read_together():
+    files, n = ["a"] * 4 + ["b"] * 3, [3, 4, 90, 2, 5, 1, 1]
+    first = [0, 3, 7, 97, 0, 5, 8]  # the last one doesn't follow the one before
+    assert list(neighbours(files, first, n, most=10)) == [(0, 2), (2, 3), (3, 4), (4, 6), (6, 7)]
+
+
 @pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="TOKENIZER_DIR is not set")
 def test_documents_are_read_back_in_order(spark):
     from tokenizers import Tokenizer
