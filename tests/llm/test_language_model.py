@@ -2,12 +2,15 @@
 
 import math
 import random
+import re
 from collections import Counter
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from carryover.llm import kneser_ney
+from carryover.session import shared_dir
 
 
 def discounts(counts: list[int]) -> list[float]:
@@ -17,7 +20,9 @@ def discounts(counts: list[int]) -> list[float]:
     return [0, *(min(max(d, 0.05), top) for d, top in zip(raw, (0.95, 1.9, 2.9)))]
 
 
-def test_scores_equal_a_plain_model(spark):
+@pytest.mark.parametrize("shard_tokens", [kneser_ney.SHARD_TOKENS, 300])  # all runs in one place; many places, and words too frequent for one
+def test_scores_equal_a_plain_model(spark, monkeypatch, shard_tokens):
+    monkeypatch.setattr(kneser_ney, "SHARD_TOKENS", shard_tokens)
     pick = random.Random(6)
     words = [f"w{int(pick.paretovariate(0.6)) % 400}" for _ in range(4000)]
     rows = [(i, " ".join(words[i * 20 : i * 20 + 20])) for i in range(200)] + [(200, "never w1 Seen w2"), (201, None), (202, "")]
@@ -47,3 +52,16 @@ def test_scores_equal_a_plain_model(spark):
 
     for i, text in texts.items():
         assert found[i] == pytest.approx(sum(math.log10(chance(*r)) for r in zip(text, text[1:], text[2:])))
+
+
+def test_files_take_less_room_than_the_texts(spark):
+    pick = random.Random(7)
+    rows = [(i, " ".join(f"w{int(pick.paretovariate(0.5)) % 5000}" for _ in range(1000))) for i in range(200)]  # nearly every run occurs once
+    folder = Path(re.sub("^file:", "", shared_dir(spark)))
+
+    def written():
+        return sum(f.stat().st_size for f in folder.rglob("*") if f.is_file())
+
+    before = written()
+    assert kneser_ney.score(spark.createDataFrame(rows, "doc_id long, text string"), kneser_ney.by_checksum()).count() == 200
+    assert written() - before < sum(len(text) for _, text in rows)
