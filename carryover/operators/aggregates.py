migration_run: shuffle keys instead of whole rows to find repeats in an upsert

Symptom: loading six target tables wrote 615 MB of shuffle for 0.10 GB of input.
Evidence: over half of it came from the upserts. Each one shuffled its full rows by all columns and again by key to find repeated keys, once for the new version and once more for its rejects. A join with the still empty target kept both sides shuffled.
Fix: an upsert into a stored table first counts its keys alone and stores those found on several rows; only their rows are compared with each other, and the planner broadcasts the keys if the stored file is small. A table without a version is now known to be empty when the join is planned.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1080 -> 867 s, shuffle 6.00 -> 2.48 GB, spill 0.00 -> 0.00 GB, read 1.51 -> 1.51 GB, longest task 7 -> 10 s, peak JVM execution memory of a task 789 -> 789 MB; at 6 GB of input CPU 4411 -> 2681 s, shuffle 41.20 -> 19.19 GB, spill 0.59 -> 0.52 GB, read 9.07 -> 9.07 GB, longest task 34 -> 32 s, peak JVM execution memory of a task 1175 -> 806 MB; with hot keys, at 1 GB of input CPU 944 -> 707 s, shuffle 5.61 -> 2.41 GB, spill 0.00 -> 0.00 GB, read 1.48 -> 1.48 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 654 -> 654 MB.

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from carryover.functions.columns import percent
+from carryover.session import new_run_dir
 
 
 def parts_for(df: DataFrame, rows_per_part: int = 500_000) -> int:
@@ -44,6 +45,20 @@ def count_keys(df: DataFrame, key: Column | str) -> DataFrame:
     )
 
 
+def repeated_keys(df: DataFrame, key: str) -> DataFrame:
+    """Keys held by more than one row; NULL is no key.
+
+    The keys are stored in the shared folder and read back. The planner takes
+    the size of a stored table from its files, so it broadcasts the keys in
+    later joins if they are few and shuffles them if they are many.
+    """
+    found = (df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("__n"))
+             .where(F.col("__n") > 1).select(key))
+    path = new_run_dir(df.sparkSession, "repeated-keys")
+    found.write.parquet(path)
+    return df.sparkSession.read.schema(found.schema).parquet(path)
+
+
 def headcount(links: DataFrame, group: str, member: str, active: Column | None = None) -> DataFrame:
     """Distinct members and link rows per group, optionally active members too."""
     aggs = [F.count_distinct(member).alias("workers"), F.count(F.lit(1)).alias("spells")]

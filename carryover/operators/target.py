@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from carryover.operators.aggregates import attach
+from carryover.operators.aggregates import attach, repeated_keys
 from carryover.operators.delivery import number_rows
 
 
@@ -35,20 +35,29 @@ def split_managed(target: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
     return target.where(F.col(key).isNotNull()), target.where(F.col(key).isNull())
 
 
-def unique_changes(changes: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+def unique_changes(changes: DataFrame, key: str, repeated: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """Identical repeats collapse; a key with conflicting rows is rejected whole.
 
     Returns (accepted, rejects) where rejects carry an ``error`` column.
+    ``repeated`` may give the keys held by several rows, as found by
+    :func:`repeated_keys`. Then only their rows are compared with each other,
+    and all other rows are accepted where they are.
     """
-    distinct = changes.dropDuplicates()
-    tagged = distinct.where(F.col(key).isNotNull()).withColumn("__n", F.count(F.lit(1)).over(Window.partitionBy(key)))
+    missing, rows = changes.where(F.col(key).isNull()), changes.where(F.col(key).isNotNull())
+    single = None
+    if repeated is not None:
+        keys = repeated.select(F.col(key).alias("__rk"))
+        single, rows = (rows.join(keys, F.col(key) == F.col("__rk"), how) for how in ("left_anti", "left_semi"))
+    tagged = rows.dropDuplicates().withColumn("__n", F.count(F.lit(1)).over(Window.partitionBy(key)))
     accepted = tagged.where(F.col("__n") == 1).drop("__n")
-    rejects = (distinct.where(F.col(key).isNull()).withColumn("error", F.lit("missing key"))
+    rejects = (missing.dropDuplicates().withColumn("error", F.lit("missing key"))
                .unionByName(tagged.where(F.col("__n") > 1).drop("__n").withColumn("error", F.lit("repeated key in changes"))))
+    if single is not None:
+        accepted = single.unionByName(accepted)
     return accepted, rejects
 
 
-def upsert(target: DataFrame, changes: DataFrame, key: str = "external_id") -> Mutation:
+def upsert(target: DataFrame, changes: DataFrame, key: str = "external_id", repeated: DataFrame | None = None) -> Mutation:
     """Insert new keys and update matched ones; a NULL never overwrites.
 
     Columns present only in the target keep their values; columns present
@@ -58,9 +67,10 @@ def upsert(target: DataFrame, changes: DataFrame, key: str = "external_id") -> M
     The target is split by the change keys: rows whose key is not changed
     pass through an anti-join untouched, and only the touched rows are
     merged with the changes. When the change set is small the planner
-    broadcasts its keys, so the target itself is never shuffled.
+    broadcasts its keys, so the target itself is never shuffled. ``repeated``
+    is handed to :func:`unique_changes`.
     """
-    accepted, rejects = unique_changes(changes, key)
+    accepted, rejects = unique_changes(changes, key, repeated)
     managed, unmanaged = split_managed(target, key)
     t_cols = [c for c in target.columns if c != key]
     c_cols = [c for c in accepted.columns if c != key]
@@ -269,11 +279,12 @@ class TableVersions:
     def read_or_empty(self, schema, part: str | None = None) -> DataFrame:
         """The current version (or ``part`` of it), or no rows of ``schema`` before the first one."""
         current = self.read(part=part)
-        return self.spark.createDataFrame([], schema) if current is None else current
+        # limit(0) tells the planner that there are no rows, so that nothing is shuffled to meet them
+        return self.spark.createDataFrame([], schema).limit(0) if current is None else current
 
     def upsert(self, changes: DataFrame, key: str = "external_id") -> int:
         """Publish a version with ``changes`` merged in; :meth:`rejects` has those that could not be applied."""
-        result = upsert(self.read_or_empty(changes.schema), changes, key)
+        result = upsert(self.read_or_empty(changes.schema), changes, key, repeated_keys(changes, key))
         version = self.publish(result.state)
         result.rejects.write.mode("errorifexists").parquet(f"{self.root}/rejects/v{version}")
         return version

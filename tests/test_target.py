@@ -3,6 +3,8 @@
 from pyspark.sql import functions as F
 
 from carryover.operators import target as T
+from carryover.operators.aggregates import repeated_keys
+from tests.plan_nodes import name, walk
 
 DDL = "external_id string, name string, email string"
 
@@ -90,3 +92,29 @@ def test_versions_never_overwrite(spark, tmp_path):
     v2 = table.publish(T.upsert(table.read(), spark.createDataFrame([("2", "b", None)], DDL)).state)
     assert (v1, v2) == (1, 2)
     assert table.read(1).count() == 1 and table.read().count() == 2
+
+
+def test_stored_upsert_of_odd_rows(spark, tmp_path):
+    table = T.TableVersions(spark, str(tmp_path / "t"))
+    changes = spark.createDataFrame(
+        [("1", "a", None), ("2", "b", None), ("2", "b", None), ("3", "x", None), ("3", "y", None), ("3", "y", None),
+         (None, "z", None), (None, "z", None), (None, "w", None), ("", None, None)], DDL)
+    for _ in range(2):
+        table.upsert(changes)
+        assert rows(table.read()) == [("", None, None), ("1", "a", None), ("2", "b", None)]
+        assert rows(table.rejects().select("external_id", "name", "error")) == [
+            ("3", "x", "repeated key in changes"), ("3", "y", "repeated key in changes"),
+            (None, "w", "missing key"), (None, "z", "missing key")]
+    table.upsert(changes.limit(0))
+    assert table.read().count() == 3 and table.rejects().isEmpty()
+
+
+def test_first_upsert_shuffles_only_rows_of_repeated_keys(spark, tmp_path, static_plans):
+    changes = spark.createDataFrame([("1", "a", None), ("2", "b", None), ("2", "b", None)], DDL)
+    empty = T.TableVersions(spark, str(tmp_path / "t")).read_or_empty(changes.schema)
+    repeated = repeated_keys(changes, "external_id")
+    assert rows(repeated) == [("2",)]
+    state = T.upsert(empty, changes, repeated=repeated).state
+    joins = [n for n in walk(state._jdf.queryExecution().executedPlan()) if "Join" in name(n)]
+    assert sorted(name(n) for n in joins) == ["BroadcastHashJoin", "BroadcastHashJoin"]
+    assert not any(name(n) == "Exchange" for join in joins for n in walk(join))
