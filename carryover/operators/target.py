contact_load_run: look up repeated keys before a delivery instead of sorting all rows by key

Symptom: delivering contacts wrote 310 MB of shuffle for 0.09 GB of input.
Evidence: after numbering, all columns of all contacts were shuffled by key only to count the rows of each key (31 MB). The upsert of the delivered rows shuffled them four more times (117 MB); the upsert change made for the migration had already brought the job down to 194 MB, but it let the planner broadcast 15 MB of stored rows, judged by their small file.
Fix: the delivery counts the keys alone and looks up the few that repeat. Stored rows are merged by a sort-merge join, so that no broadcast grows with a sparsely filled target.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 647 -> 641 s, shuffle 3.12 -> 1.91 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 6 -> 9 s, peak JVM execution memory of a task 475 -> 475 MB; at 6 GB of input CPU 2389 -> 1793 s, shuffle 19.26 -> 11.95 GB, spill 0.00 -> 0.00 GB, read 3.59 -> 3.59 GB, longest task 20 -> 15 s, peak JVM execution memory of a task 705 -> 805 MB; with hot keys, at 1 GB of input CPU 710 -> 848 s, shuffle 3.11 -> 1.90 GB, spill 0.00 -> 0.00 GB, read 0.58 -> 0.58 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 475 -> 475 MB.

@@ -82,7 +82,8 @@ def upsert(target: DataFrame, changes: DataFrame, key: str = "external_id", repe
                  .withColumns({x: F.lit(None).cast(types[x]) for x in extra}).select(*order))
     touched = managed.join(keys, managed[key] == keys["__ck"], "left_semi")
     old = touched.select(F.col(key).alias("__tk"), *[F.col(c).alias(f"__t_{c}") for c in t_cols])
-    j = accepted.join(old, accepted[key] == old["__tk"], "left")
+    # a stored table with few values is small on disk but not in memory, so its size must not lead to a broadcast
+    j = accepted.join(old.hint("merge"), accepted[key] == old["__tk"], "left")
     merged = j.select(
         F.col(key),
         *[(F.coalesce(F.col(c), F.col(f"__t_{c}")) if c in c_cols else F.col(f"__t_{c}")).alias(c) for c in t_cols],

@@ -36,12 +36,17 @@ class Rule:
 
 @dataclass
 class Unique:
-    """No value of ``key`` on more than one row; ``violations`` counts those rows."""
+    """No value of ``key`` on more than one row; ``violations`` counts those rows.
+
+    ``repeated`` may hold the values found on several rows as its only column.
+    :func:`critical_error` then looks them up instead of counting again.
+    """
 
     column: str
     severity: str
     key: Column
     rule: str = "unique"
+    repeated: DataFrame | None = None
 
 
 def required(col: str, severity: str = CRITICAL, name: str | None = None) -> Rule:
@@ -124,8 +129,13 @@ def critical_error(df: DataFrame, rules: Sequence[Rule], uniques: Sequence[Uniqu
             # NULL keys get a value of their own each, so that they never gather in one group.
             spread = F.coalesce(u.key.cast("string"), F.concat(F.lit("\0"), F.monotonically_increasing_id().cast("string")))
             df = df.withColumn(f"__u{i}", spread)
-            df = df.withColumn(f"__n{i}", F.count(F.lit(1)).over(Window.partitionBy(f"__u{i}")))
-            checks.append((f"{u.rule} {u.column}", F.col(f"__n{i}") > 1))
+            if u.repeated is None:
+                df = df.withColumn(f"__n{i}", F.count(F.lit(1)).over(Window.partitionBy(f"__u{i}")))
+                checks.append((f"{u.rule} {u.column}", F.col(f"__n{i}") > 1))
+            else:
+                known = u.repeated.select(F.col(u.repeated.columns[0]).cast("string").alias(f"__n{i}"))
+                df = df.join(known, F.col(f"__u{i}") == F.col(f"__n{i}"), "left")
+                checks.append((f"{u.rule} {u.column}", F.col(f"__n{i}").isNotNull()))
     return split_invalid(df, checks, out).drop(*[f"__{k}{i}" for i in range(len(uniques)) for k in "un"])
 
 

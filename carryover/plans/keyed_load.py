@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from carryover.operators import reconcile as rec
 from carryover.operators import validate as val
+from carryover.operators.aggregates import repeated_keys
 from carryover.operators.delivery import assign_batches, deliver_batches
 from carryover.operators.target import TableVersions
 from carryover.session import cut_lineage
@@ -37,8 +38,9 @@ def deliver_rows(rows: DataFrame, target_root: str, run_root: str, batch_size: i
     failed ones leave the target as it was and are written to
     ``run_root/rejects``, the totals per batch to ``run_root/summary``.
     """
-    key = [val.required("external_id")], [val.Unique("external_id", val.CRITICAL, F.col("external_id"))]
-    placed = val.critical_error(assign_batches(rows, "external_id", batch_size, text_order=True).drop("batch_size"), *key)
+    numbered = assign_batches(rows, "external_id", batch_size, text_order=True).drop("batch_size")
+    unique = val.Unique("external_id", val.CRITICAL, F.col("external_id"), repeated=repeated_keys(numbered, "external_id"))
+    placed = val.critical_error(numbered, [val.required("external_id")], [unique])
     valid, invalid = placed.where(F.col("error").isNull()).drop("error"), placed.where(F.col("error").isNotNull())
     answered = deliver_batches(valid, send) if send else valid.withColumns(
         {"ok": F.lit(True), "error": F.lit(None).cast("string")})

@@ -99,6 +99,17 @@ def test_each_contact_has_one_outcome(spark, tmp_path):
     assert len(read_csv(spark, str(tmp_path / "run" / "rejects"))) == 3
 
 
+def test_rows_without_a_key_of_their_own_are_not_sent(spark, tmp_path):
+    rows = spark.createDataFrame([("1", "a"), ("2", "b"), ("2", "b"), ("3", "c"), ("3", "d"), (None, "e"), (None, "e"), ("", "f")],
+                                 "external_id string, name string")
+    target = TableVersions(spark, str(tmp_path / "t"))
+    got = keyed_load.deliver_rows(rows, target.root, str(tmp_path / "run"), batch_size=3)
+    assert ordered(got.select("external_id", "outcome", "error")) == ordered(spark.createDataFrame(
+        [("1", "created", None)] + [(k, "failed", "unique external_id") for k in "2233"]
+        + [(k, "failed", "required external_id") for k in (None, None, "")], "a string, b string, c string"))
+    assert ordered(target.read()) == [("1", "a")]
+
+
 def test_contact_load_checks_key_and_reconciles(spark, sf_small, tmp_path):
     good = spark.createDataFrame([("external_id", True)], "field string, external_id boolean")
     report = contacts.run_contact_load(spark, sf_small, str(tmp_path / "contact"), str(tmp_path / "rej"), good)

@@ -3,7 +3,10 @@
 import random
 import statistics
 
+from pyspark.sql import functions as F
+
 from carryover.operators import aggregates as A
+from carryover.operators import validate as V
 from carryover.plans.profiling import approx_distinct
 from tests.plan_nodes import name, walk
 
@@ -48,6 +51,15 @@ def test_exact_median_leaves_large_groups_where_they_are(spark, static_plans):
     assert joins[-2:] == ["BroadcastHashJoin"] * 2  # those that meet the values; the others join counts
 
 
+def test_rows_stay_where_they_are_when_repeated_keys_are_known(spark, static_plans):
+    df = spark.createDataFrame([("1", 1), ("2", 2), ("2", 3), (None, 4), (None, 5)], "k string, v int")
+    unique = V.Unique("k", V.CRITICAL, F.col("k"), repeated=A.repeated_keys(df, "k"))
+    found = V.critical_error(df, [], [unique])
+    assert {r["v"]: r["error"] for r in found.collect()} == {1: None, 2: "unique k", 3: "unique k", 4: None, 5: None}
+    assert found.columns == ["k", "v", "error"]
+    assert not any(name(n) in ("Exchange", "Window") for n in walk(found._jdf.queryExecution().executedPlan()))
+
+
 def test_distinct_rows_go_to_more_tasks_as_the_table_grows(spark):
     df = spark.range(20_000).selectExpr("id % 5000 as k", "if(id % 5000 = 7, null, id % 5000) as v")
     assert A.parts_for(df, rows_per_part=1000) == 20
