@@ -218,10 +218,12 @@ LINE_FIELDS = ["service_id", "worker", "period_end", "days_worked", "wages"]
 
 
 def nest_lines(wsr: DataFrame, service: DataFrame) -> DataFrame:
-    """Ordered list of distinct service lines per return; empty for returns without lines."""
-    lines = service.select("wsr_id", *LINE_FIELDS).dropDuplicates()
-    nested = lines.groupBy(F.col("wsr_id").alias("__w")).agg(
-        F.array_sort(F.collect_list(F.struct(*LINE_FIELDS))).alias("lines"))
+    """Ordered list of distinct service lines per return; empty for returns without lines.
+
+    Repeated lines collapse while they are collected, so lines are shuffled once, by return.
+    """
+    lines = service.select(F.col("wsr_id").alias("__w"), F.struct(*LINE_FIELDS).alias("line"))
+    nested = lines.groupBy("__w").agg(F.array_sort(F.collect_set("line")).alias("lines"))
     empty = F.array().cast(T.ArrayType(nested.schema["lines"].dataType.elementType))
     return (wsr.select("wsr_id").join(nested, F.col("wsr_id") == F.col("__w"), "left")
             .select("wsr_id", F.coalesce(F.col("lines"), empty).alias("lines")))

@@ -12,6 +12,7 @@ from carryover.operators.joins import join_spread
 from carryover.operators.target import TableVersions
 from carryover.plans import returns
 from carryover.sources.tables import Sources
+from tests.plan_nodes import name, walk
 
 
 @pytest.mark.parametrize("folder", ["sf_small", "odd_dir"])
@@ -109,3 +110,17 @@ def test_a_heavy_key_is_joined_in_parts(spark, static_plans, how):
         assert dealt.rdd.getNumPartitions() == 9
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_lines_are_nested_with_one_shuffle(spark, static_plans):
+    wsr = spark.createDataFrame([(1,), (1,), (2,), (None,)], "wsr_id bigint")
+    a, b, c = (1, 5, 202301, 3, None), (1, 5, 202301, 4, None), (None, None, None, None, None)
+    lines = [(1, *b), (1, *a), (1, *c), (None, *a), (3, *a)] * 3
+    service = spark.createDataFrame(lines, "wsr_id bigint, service_id bigint, worker bigint, period_end int, "
+                                           "days_worked bigint, wages decimal(18,2)").repartition(5)
+    nested = returns.nest_lines(wsr, service)
+    assert sorted(((r["wsr_id"], [tuple(x) for x in r["lines"]]) for r in nested.collect()), key=str) == [
+        (1, [c, a, b]), (1, [c, a, b]), (2, []), (None, [])]
+    few = spark.range(9).selectExpr("id % 3 as wsr_id", "id as service_id", "id as worker", "1 as period_end", "id as days_worked", "id as wages")
+    plan = returns.nest_lines(few.select("wsr_id"), few)._jdf.queryExecution().executedPlan()
+    assert [name(n) for n in walk(plan)].count("Exchange") == 1
